@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltframe.operators.features import DIFF_LAGS, LAGS, TARGET, WINDOWS
+from voltframe.session import ship_by_value
 
 KEYS = ("meter_id",)
+ship_by_value(__name__)
 
 
 def with_split_position(prepared: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,3 +53,22 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/voltframe/{job}/{uuid.uuid4().hex}"
+
+
+def ship_by_value(*module_names: str) -> None:
+    """Serialize functions of these modules by value into Python tasks.
+
+    Grouped pandas functions call helpers of this package; shipping them by
+    value means executors need only PySpark, pandas and NumPy installed, not
+    this package.
+    """
+    from pyspark import cloudpickle
+
+    for name in module_names:
+        module = sys.modules.get(name)
+        if module is not None and name not in _SHIPPED:
+            cloudpickle.register_pickle_by_value(module)
+            _SHIPPED.add(name)
+
+
+_SHIPPED: set[str] = set()
