@@ -13,7 +13,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltframe.functions.stats import safe_corr
 from voltframe.operators.readings import LOAD_COLUMNS
 
 KEYS = ("meter_id",)
@@ -203,26 +202,33 @@ def histogram(df: DataFrame, value: str, bins: int = 40, keys: Sequence[str] = K
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS, keys: Sequence[str] = KEYS) -> DataFrame:
     """Pearson correlation per series for every ordered pair of the present columns,
-    on pairwise-complete rows; null for fewer than two rows or a constant column."""
+    on pairwise-complete rows; null for fewer than two rows or a constant column.
+
+    Each row is expanded to one (a, b, x, y) record per unordered pair, so the
+    grouped aggregate needs only four numerically stable moments per pair; the
+    mirror pairs are added after aggregation.
+    """
     keys = list(keys)
     present = [c for c in cols if c in df.columns]
-    d = df.select(*keys, *[F.col(c).cast("double").alias(c) for c in present])
-    aggs = []
     pairs = [(a, b) for i, a in enumerate(present) for b in present[i:]]
-    for i, (a, b) in enumerate(pairs):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        aggs += [F.count_if(both).alias(f"_n{i}"), safe_corr(F.col(a), F.col(b)).alias(f"_r{i}")]
-    wide = d.groupBy(*keys).agg(*aggs)
-    entries = []
-    for i, (a, b) in enumerate(pairs):
-        r = F.when(F.col(f"_n{i}") >= 2, F.col(f"_r{i}"))
-        entries.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"_n{i}").alias("n"), r.alias("r")))
-        if a != b:
-            entries.append(F.struct(F.lit(b).alias("a"), F.lit(a).alias("b"), F.col(f"_n{i}").alias("n"), r.alias("r")))
-    return (wide.select(*keys, F.explode(F.array(*entries)).alias("_e"))
-            .select(*keys, "_e.a", "_e.b", F.col("_e.n").cast("long").alias("n"),
-                    F.when(F.col("_e.a") == F.col("_e.b"), F.when(F.col("_e.r").isNotNull(), F.lit(1.0)))
-                    .otherwise(F.col("_e.r")).alias("r")))
+    long = df.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
+                 F.col(b).cast("double").alias("y")) for a, b in pairs])).alias("_p"))
+    long = long.select(*keys, "_p.*").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
+    g = long.groupBy(*keys, "a", "b").agg(
+        F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("_cxy"),
+        F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"))
+    ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
+    r = F.when(ok, F.when(F.col("a") == F.col("b"), F.lit(1.0))
+               .otherwise(F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy"))))
+    half = g.select(*keys, "a", "b", F.col("n").cast("long").alias("n"), r.alias("r"))
+    mirror = half.filter(F.col("a") != F.col("b")).select(*keys, F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
+    # Pairs with no complete row still get a row (n = 0, r null).
+    all_pairs = df.select(*keys).distinct().select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in present for b in present])).alias("_q"))
+    all_pairs = all_pairs.select(*keys, "_q.a", "_q.b")
+    return (all_pairs.join(half.unionByName(mirror), [*keys, "a", "b"], "left")
+            .select(*keys, "a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r"))
 
 
 def peak_valley_by_month(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

@@ -12,7 +12,9 @@ from voltframe.operators.merge import (
 from voltframe.operators.profile import null_counts
 from voltframe.plans.daily import daily_load
 from voltframe.plans.ingest import meter_catalog, station_weather
-from voltframe.plans.storage import store_for_job
+from voltframe.plans.storage import stage_table
+
+MERGED_INPUTS = ["meter_readings", "meters", "weather_stations", "weather_payloads"]
 
 
 def merged_before_drop(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -24,7 +26,8 @@ def merged_before_drop(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def merged_daily_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """The modelling table per meter and day, stored; sparse columns dropped."""
-    filled = store_for_job(spark, "merged_daily", {"filled": merged_before_drop(spark, base_dir)})["filled"]
+    filled = stage_table(spark, "merged_daily", base_dir, MERGED_INPUTS,
+                         lambda: merged_before_drop(spark, base_dir))
     return drop_sparse_columns(filled)
 
 

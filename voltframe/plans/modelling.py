@@ -5,9 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.operators import features as ft
-from voltframe.plans.merged import merged_daily_dataset
-from voltframe.plans.storage import store_for_job
-from voltframe.session import new_run_dir
+from voltframe.plans.merged import MERGED_INPUTS, merged_daily_dataset
+from voltframe.plans.storage import stage_table
 
 
 def feature_frame_build(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -50,26 +49,20 @@ class PreparedData:
 
 
 def prepare(spark: SparkSession, base_dir: str) -> PreparedData:
-    """Build and store the prepared dataset (by split), the wide scaler table and
-    the ordered feature list; later model jobs read the stored copy."""
+    """The stored prepared dataset (partitioned by split), the wide scaler table
+    and the ordered feature list; written once per version of the inputs and
+    read back by every model job."""
     rows = split_features(spark, base_dir)
-    wide, feats = _scalers(rows)
-    root = new_run_dir(spark, "prepared_dataset")
-    wide = wide.cache()
-    prepared = ft.prepare_dataset(rows, wide, feats)
-    prepared.write.partitionBy("split").parquet(f"{root}/rows")
-    wide.write.parquet(f"{root}/scalers")
-    spark.createDataFrame([(i, f) for i, f in enumerate(feats)], "position int, feature string") \
-        .coalesce(1).write.parquet(f"{root}/features")
-    wide.unpersist()
-    return load_prepared(spark, root)
-
-
-def load_prepared(spark: SparkSession, root: str) -> PreparedData:
-    feats = [r["feature"] for r in spark.read.parquet(f"{root}/features").orderBy("position").collect()]
-    rows = spark.read.parquet(f"{root}/rows")
-    cols = ["meter_id", "date", "split", "position", "truth", "prev", "target_scaled", *feats]
-    return PreparedData(rows.select(*cols), spark.read.parquet(f"{root}/scalers"), feats, root)
+    feats = ft.model_features(rows)
+    scalers = stage_table(spark, "training_scalers", base_dir, MERGED_INPUTS, lambda: _scalers(rows)[0])
+    prepared = stage_table(spark, "prepared_rows", base_dir, MERGED_INPUTS,
+                           lambda: ft.prepare_dataset(rows, scalers, feats), partition_by=["split"])
+    order = stage_table(spark, "feature_order", base_dir, MERGED_INPUTS,
+                        lambda: spark.createDataFrame([(i, f) for i, f in enumerate(feats)],
+                                                      "position int, feature string").coalesce(1))
+    stored = [r["feature"] for r in order.orderBy("position").collect()]
+    cols = ["meter_id", "date", "split", "position", "truth", "prev", "target_scaled", *stored]
+    return PreparedData(prepared.select(*cols), scalers, stored, base_dir)
 
 
 def prepared_dataset_store(spark: SparkSession, base_dir: str) -> DataFrame:

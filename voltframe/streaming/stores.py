@@ -41,6 +41,15 @@ class _Files:
         fs, p = self._fs(path)
         fs.create(p, True).close()
 
+    def rename(self, src: str, dst: str) -> bool:
+        """Move ``src`` to ``dst`` unless ``dst`` exists (first writer wins)."""
+        fs, s = self._fs(src)
+        _, d = self._fs(dst)
+        if fs.exists(d):
+            return False
+        fs.mkdirs(d.getParent())
+        return bool(fs.rename(s, d))
+
     def names(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
