@@ -1,0 +1,80 @@
+import datetime as dt
+
+import numpy as np
+import pandas as pd
+import pytest
+
+from voltframe.operators import networks as nw
+from voltframe.operators import sequence as sq
+
+
+@pytest.mark.parametrize("kind,size", [("bilstm", 96065), ("bigru", 72833), ("cnn_lstm", 98369)])
+def test_parameter_counts_at_46_inputs(kind, size):
+    assert nw.Network(kind, 46, seed=0).n_params() == size
+
+
+@pytest.mark.parametrize("kind", ["bilstm", "bigru", "cnn_lstm"])
+def test_gradients_match_finite_differences(kind):
+    rng = np.random.default_rng(3)
+    net = nw.Network(kind, 5, seed=1, hidden=4, head=3, dropout=0.0, channels=3)
+    x, y = rng.normal(size=(6, 7, 5)), rng.normal(size=6)
+    train = kind == "cnn_lstm"  # batch statistics make the loss a function of the batch
+
+    def loss():
+        out, _ = net.forward(x, train=train)
+        return float(((out - y) ** 2).mean())
+
+    out, caches = net.forward(x, train=train)
+    grads = net.backward(2 * (out - y) / len(y), caches)
+    for name, p in net.p.items():
+        idx = tuple(rng.integers(0, s) for s in p.shape)
+        old = p[idx]
+        p[idx] = old + 1e-6
+        up = loss()
+        p[idx] = old - 1e-6
+        down = loss()
+        p[idx] = old
+        num = (up - down) / 2e-6
+        assert abs(num - grads[name][idx]) <= 1e-4 * max(1.0, abs(num)), name
+
+
+def test_schedule_restarts():
+    assert nw.cosine_restart_lr(0) == pytest.approx(1e-3)
+    assert nw.cosine_restart_lr(20) == pytest.approx(1e-3)
+    assert nw.cosine_restart_lr(60) == pytest.approx(1e-3)
+    assert nw.cosine_restart_lr(19) < 1e-4
+
+
+def test_training_reduces_loss_and_keeps_best():
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(64, 6, 3))
+    y = x[:, -1, 0] - 0.5 * x[:, -2, 1]
+    net = nw.Network("bigru", 3, seed=0, hidden=6, head=4)
+    hist = nw.fit(net, x[:48], y[:48], x[48:], y[48:], epochs=30, patience=5, batch=16)
+    assert hist["train_loss"][-1] < hist["train_loss"][0]
+    best = int(np.argmin(hist["val_loss"])) + 1
+    assert hist["best_epoch"] == best
+    assert len(hist["val_loss"]) in (30, best + 5)
+
+
+def test_windows_are_the_rows_before():
+    frame = np.arange(40, dtype=float).reshape(10, 4)
+    w = sq.windows(frame, 3)
+    assert w.shape == (7, 3, 4)
+    assert (w[0] == frame[0:3]).all() and (w[-1] == frame[6:9]).all()
+
+
+def test_fleet_task_on_a_small_series(spark):
+    # A made-up series: 3 features and a target that depends on them.
+    rng = np.random.default_rng(5)
+    rows = []
+    for i in range(120):
+        split = "train" if i < 80 else ("val" if i < 100 else "test")
+        f = rng.normal(size=3)
+        rows.append((9, dt.date(2020, 1, 1) + dt.timedelta(days=i), split, float(f.sum()), *map(float, f)))
+    df = spark.createDataFrame(pd.DataFrame(rows, columns=["meter_id", "date", "split", "target_scaled", "a", "b", "c"]))
+    models = sq.fit_fleet(df, ["a", "b", "c"], "bilstm", length=5, epochs=3, patience=2, batch=16).collect()
+    m = models[0]
+    assert m["n_params"] > 0 and 1 <= len(m["train_loss"]) <= 3
+    assert m["out_split"].count("test") == 15 and m["out_split"].count("val") == 15
+    assert np.isfinite(m["out_scaled"]).all()

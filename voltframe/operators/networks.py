@@ -1,0 +1,364 @@
+"""Sequence regressors for per-series fleets: bidirectional LSTM, bidirectional GRU
+and convolution + bidirectional LSTM, with the forward and backward passes in NumPy.
+
+A fleet is trained with one grouped pandas task per series (see
+``operators.sequence``); this module holds only the network arithmetic:
+initialisation, forward pass, gradients, Adam with L2 weight decay, gradient-norm
+clipping and a cosine schedule with warm restarts.
+
+Shapes: inputs ``x`` are (batch, steps, features); recurrent layers return
+(batch, steps, 2*hidden) with the forward and the time-reversed backward
+direction side by side, and the head reads the last step.
+"""
+
+from __future__ import annotations
+
+import io
+import math
+
+import numpy as np
+
+HIDDEN = 48
+LAYERS = 2
+DROPOUT = 0.25
+HEAD = 32
+CNN_CHANNELS = 32
+KERNEL = 3
+
+
+def _sigmoid(z):
+    return 0.5 * (1.0 + np.tanh(0.5 * z))
+
+
+class Network:
+    """One of the three architectures, with named parameters and gradients."""
+
+    def __init__(self, kind: str, n_inputs: int, seed: int, hidden: int = HIDDEN, head: int = HEAD,
+                 dropout: float = DROPOUT, channels: int = CNN_CHANNELS):
+        if kind not in ("bilstm", "bigru", "cnn_lstm"):
+            raise ValueError(f"unknown network kind {kind!r}")
+        self.kind, self.hidden, self.dropout = kind, hidden, dropout
+        self.rng = np.random.default_rng(seed)
+        self.p: dict[str, np.ndarray] = {}
+        self.bn_stats: dict[str, np.ndarray] = {}
+        cell = "gru" if kind == "bigru" else "lstm"
+        self.cell = cell
+        gates = 3 if cell == "gru" else 4
+        rec_in = n_inputs
+        if kind == "cnn_lstm":
+            for i, c_in in enumerate([n_inputs, channels]):
+                bound = 1.0 / math.sqrt(c_in * KERNEL)
+                self.p[f"conv{i}_w"] = self.rng.uniform(-bound, bound, (KERNEL * c_in, channels))
+                self.p[f"conv{i}_b"] = self.rng.uniform(-bound, bound, channels)
+                self.p[f"bn{i}_g"] = np.ones(channels)
+                self.p[f"bn{i}_b"] = np.zeros(channels)
+                self.bn_stats[f"bn{i}_mean"] = np.zeros(channels)
+                self.bn_stats[f"bn{i}_var"] = np.ones(channels)
+            rec_in = channels
+        bound = 1.0 / math.sqrt(hidden)
+        for layer in range(LAYERS):
+            d_in = rec_in if layer == 0 else 2 * hidden
+            for direction in ("f", "b"):
+                k = f"l{layer}{direction}"
+                self.p[f"{k}_wih"] = self.rng.uniform(-bound, bound, (gates * hidden, d_in))
+                self.p[f"{k}_whh"] = self.rng.uniform(-bound, bound, (gates * hidden, hidden))
+                self.p[f"{k}_bih"] = self.rng.uniform(-bound, bound, gates * hidden)
+                self.p[f"{k}_bhh"] = self.rng.uniform(-bound, bound, gates * hidden)
+        for name, (fan_in, fan_out) in {"fc1": (2 * hidden, head), "fc2": (head, 1)}.items():
+            b = 1.0 / math.sqrt(fan_in)
+            self.p[f"{name}_w"] = self.rng.uniform(-b, b, (fan_in, fan_out))
+            self.p[f"{name}_b"] = self.rng.uniform(-b, b, fan_out)
+
+    def n_params(self) -> int:
+        return int(sum(v.size for v in self.p.values()))
+
+    # ----- recurrent cells -------------------------------------------------
+    def _lstm(self, x, k):
+        wih, whh = self.p[f"{k}_wih"], self.p[f"{k}_whh"]
+        b = self.p[f"{k}_bih"] + self.p[f"{k}_bhh"]
+        n, t_len, _ = x.shape
+        h_dim = self.hidden
+        zx = x @ wih.T + b
+        h = np.zeros((n, h_dim))
+        c = np.zeros((n, h_dim))
+        hs = np.empty((n, t_len, h_dim))
+        cache = []
+        for t in range(t_len):
+            z = zx[:, t] + h @ whh.T
+            i = _sigmoid(z[:, :h_dim])
+            f = _sigmoid(z[:, h_dim:2 * h_dim])
+            g = np.tanh(z[:, 2 * h_dim:3 * h_dim])
+            o = _sigmoid(z[:, 3 * h_dim:])
+            c_prev, h_prev = c, h
+            c = f * c + i * g
+            tc = np.tanh(c)
+            h = o * tc
+            hs[:, t] = h
+            cache.append((i, f, g, o, c_prev, tc, h_prev))
+        return hs, (x, cache)
+
+    def _lstm_back(self, dhs, saved, k, grads):
+        x, cache = saved
+        whh, wih = self.p[f"{k}_whh"], self.p[f"{k}_wih"]
+        n, t_len, h_dim = dhs.shape
+        dzx = np.empty((n, t_len, 4 * h_dim))
+        dwhh = np.zeros_like(whh)
+        dh_next = np.zeros((n, h_dim))
+        dc_next = np.zeros((n, h_dim))
+        for t in reversed(range(t_len)):
+            i, f, g, o, c_prev, tc, h_prev = cache[t]
+            dh = dhs[:, t] + dh_next
+            do = dh * tc
+            dc = dh * o * (1 - tc * tc) + dc_next
+            di, dg, df = dc * g, dc * i, dc * c_prev
+            dc_next = dc * f
+            dz = np.concatenate([di * i * (1 - i), df * f * (1 - f), dg * (1 - g * g), do * o * (1 - o)], axis=1)
+            dwhh += dz.T @ h_prev
+            dh_next = dz @ whh
+            dzx[:, t] = dz
+        flat = dzx.reshape(-1, 4 * h_dim)
+        grads[f"{k}_wih"] = flat.T @ x.reshape(-1, x.shape[2])
+        grads[f"{k}_whh"] = dwhh
+        grads[f"{k}_bih"] = flat.sum(axis=0)
+        grads[f"{k}_bhh"] = grads[f"{k}_bih"].copy()
+        return (flat @ wih).reshape(x.shape)
+
+    def _gru(self, x, k):
+        wih, whh = self.p[f"{k}_wih"], self.p[f"{k}_whh"]
+        bih, bhh = self.p[f"{k}_bih"], self.p[f"{k}_bhh"]
+        n, t_len, _ = x.shape
+        h_dim = self.hidden
+        zx = x @ wih.T + bih
+        h = np.zeros((n, h_dim))
+        hs = np.empty((n, t_len, h_dim))
+        cache = []
+        for t in range(t_len):
+            zh = h @ whh.T + bhh
+            r = _sigmoid(zx[:, t, :h_dim] + zh[:, :h_dim])
+            z = _sigmoid(zx[:, t, h_dim:2 * h_dim] + zh[:, h_dim:2 * h_dim])
+            hn = zh[:, 2 * h_dim:]
+            nn_ = np.tanh(zx[:, t, 2 * h_dim:] + r * hn)
+            h_prev = h
+            h = (1 - z) * nn_ + z * h
+            hs[:, t] = h
+            cache.append((r, z, nn_, hn, h_prev))
+        return hs, (x, cache)
+
+    def _gru_back(self, dhs, saved, k, grads):
+        x, cache = saved
+        whh, wih = self.p[f"{k}_whh"], self.p[f"{k}_wih"]
+        n, t_len, h_dim = dhs.shape
+        dzx = np.empty((n, t_len, 3 * h_dim))
+        dwhh = np.zeros_like(whh)
+        dbhh = np.zeros(3 * h_dim)
+        dh_next = np.zeros((n, h_dim))
+        for t in reversed(range(t_len)):
+            r, z, nn_, hn, h_prev = cache[t]
+            dh = dhs[:, t] + dh_next
+            dn = dh * (1 - z)
+            dz = dh * (h_prev - nn_)
+            dn_pre = dn * (1 - nn_ * nn_)
+            dr_pre = dn_pre * hn * r * (1 - r)
+            dz_pre = dz * z * (1 - z)
+            dzh = np.concatenate([dr_pre, dz_pre, dn_pre * r], axis=1)
+            dzx[:, t] = np.concatenate([dr_pre, dz_pre, dn_pre], axis=1)
+            dwhh += dzh.T @ h_prev
+            dbhh += dzh.sum(axis=0)
+            dh_next = dh * z + dzh @ whh
+        flat = dzx.reshape(-1, 3 * h_dim)
+        grads[f"{k}_wih"] = flat.T @ x.reshape(-1, x.shape[2])
+        grads[f"{k}_whh"] = dwhh
+        grads[f"{k}_bih"] = flat.sum(axis=0)
+        grads[f"{k}_bhh"] = dbhh
+        return (flat @ wih).reshape(x.shape)
+
+    # ----- layers -------------------------------------------------------------
+    def _dropout(self, a, train):
+        if not train or self.dropout <= 0:
+            return a, None
+        mask = (self.rng.random(a.shape) >= self.dropout) / (1 - self.dropout)
+        return a * mask, mask
+
+    def _conv_block(self, x, i, train, caches):
+        n, t_len, c_in = x.shape
+        pad = np.concatenate([np.zeros((n, 1, c_in)), x, np.zeros((n, 1, c_in))], axis=1)
+        cols = np.concatenate([pad[:, j:j + t_len] for j in range(KERNEL)], axis=2)
+        y = cols @ self.p[f"conv{i}_w"] + self.p[f"conv{i}_b"]
+        a = np.maximum(y, 0)
+        g, b = self.p[f"bn{i}_g"], self.p[f"bn{i}_b"]
+        if train:
+            mu = a.mean(axis=(0, 1))
+            var = a.var(axis=(0, 1))
+            cnt = n * t_len
+            self.bn_stats[f"bn{i}_mean"] = 0.9 * self.bn_stats[f"bn{i}_mean"] + 0.1 * mu
+            self.bn_stats[f"bn{i}_var"] = 0.9 * self.bn_stats[f"bn{i}_var"] + 0.1 * var * cnt / max(cnt - 1, 1)
+        else:
+            mu, var = self.bn_stats[f"bn{i}_mean"], self.bn_stats[f"bn{i}_var"]
+        inv = 1.0 / np.sqrt(var + 1e-5)
+        xhat = (a - mu) * inv
+        caches[f"conv{i}"] = (cols, y, xhat, inv, c_in)
+        return g * xhat + b
+
+    def _conv_back(self, dout, i, caches, grads):
+        cols, y, xhat, inv, c_in = caches[f"conv{i}"]
+        n, t_len, ch = dout.shape
+        g = self.p[f"bn{i}_g"]
+        grads[f"bn{i}_g"] = (dout * xhat).sum(axis=(0, 1))
+        grads[f"bn{i}_b"] = dout.sum(axis=(0, 1))
+        dxhat = dout * g
+        m = n * t_len
+        da = inv / m * (m * dxhat - dxhat.sum(axis=(0, 1)) - xhat * (dxhat * xhat).sum(axis=(0, 1)))
+        dy = da * (y > 0)
+        flat = dy.reshape(-1, ch)
+        grads[f"conv{i}_w"] = cols.reshape(-1, cols.shape[2]).T @ flat
+        grads[f"conv{i}_b"] = flat.sum(axis=0)
+        dcols = (flat @ self.p[f"conv{i}_w"].T).reshape(n, t_len, KERNEL * c_in)
+        dpad = np.zeros((n, t_len + 2, c_in))
+        for j in range(KERNEL):
+            dpad[:, j:j + t_len] += dcols[:, :, j * c_in:(j + 1) * c_in]
+        return dpad[:, 1:-1]
+
+    def forward(self, x: np.ndarray, train: bool = False):
+        caches: dict = {}
+        h = x
+        if self.kind == "cnn_lstm":
+            h = self._conv_block(h, 0, train, caches)
+            h = self._conv_block(h, 1, train, caches)
+            h, caches["drop_cnn"] = self._dropout(h, train)
+        run = self._gru if self.cell == "gru" else self._lstm
+        for layer in range(LAYERS):
+            hf, cf = run(h, f"l{layer}f")
+            hb, cb = run(h[:, ::-1], f"l{layer}b")
+            caches[f"rec{layer}"] = (cf, cb)
+            h = np.concatenate([hf, hb[:, ::-1]], axis=2)
+            if layer < LAYERS - 1:
+                h, caches[f"drop{layer}"] = self._dropout(h, train)
+        last = h[:, -1]
+        z1 = last @ self.p["fc1_w"] + self.p["fc1_b"]
+        a1 = np.maximum(z1, 0)
+        a1d, caches["drop_head"] = self._dropout(a1, train)
+        out = (a1d @ self.p["fc2_w"] + self.p["fc2_b"])[:, 0]
+        caches["head"] = (last, z1, a1d, h.shape)
+        return out, caches
+
+    def backward(self, dout: np.ndarray, caches) -> dict[str, np.ndarray]:
+        grads: dict[str, np.ndarray] = {}
+        last, z1, a1d, h_shape = caches["head"]
+        d2 = dout[:, None]
+        grads["fc2_w"] = a1d.T @ d2
+        grads["fc2_b"] = d2.sum(axis=0)
+        da1 = d2 @ self.p["fc2_w"].T
+        if caches["drop_head"] is not None:
+            da1 = da1 * caches["drop_head"]
+        dz1 = da1 * (z1 > 0)
+        grads["fc1_w"] = last.T @ dz1
+        grads["fc1_b"] = dz1.sum(axis=0)
+        dh = np.zeros(h_shape)
+        dh[:, -1] = dz1 @ self.p["fc1_w"].T
+        back = self._gru_back if self.cell == "gru" else self._lstm_back
+        h_dim = self.hidden
+        for layer in reversed(range(LAYERS)):
+            if layer < LAYERS - 1 and caches[f"drop{layer}"] is not None:
+                dh = dh * caches[f"drop{layer}"]
+            cf, cb = caches[f"rec{layer}"]
+            dxf = back(dh[:, :, :h_dim], cf, f"l{layer}f", grads)
+            dxb = back(dh[:, ::-1, h_dim:], cb, f"l{layer}b", grads)
+            dh = dxf + dxb[:, ::-1]
+        if self.kind == "cnn_lstm":
+            if caches["drop_cnn"] is not None:
+                dh = dh * caches["drop_cnn"]
+            dh = self._conv_back(dh, 1, caches, grads)
+            self._conv_back(dh, 0, caches, grads)
+        return grads
+
+    def predict(self, x: np.ndarray, batch: int = 1024) -> np.ndarray:
+        if len(x) == 0:
+            return np.zeros(0)
+        return np.concatenate([self.forward(x[i:i + batch], train=False)[0] for i in range(0, len(x), batch)])
+
+    # ----- persistence --------------------------------------------------------
+    def to_bytes(self) -> bytes:
+        buf = io.BytesIO()
+        np.savez(buf, **{f"p__{k}": v for k, v in self.p.items()},
+                 **{f"s__{k}": v for k, v in self.bn_stats.items()})
+        return buf.getvalue()
+
+    def load_bytes(self, blob: bytes) -> "Network":
+        with np.load(io.BytesIO(blob)) as z:
+            for name in z.files:
+                kind, key = name.split("__", 1)
+                (self.p if kind == "p" else self.bn_stats)[key] = z[name]
+        return self
+
+
+class Adam:
+    """Adam with L2 weight decay added to the gradient and global-norm clipping."""
+
+    def __init__(self, params: dict[str, np.ndarray], lr: float = 1e-3, weight_decay: float = 1e-5,
+                 clip: float = 1.0, betas=(0.9, 0.999), eps: float = 1e-8):
+        self.lr, self.wd, self.clip, self.b1, self.b2, self.eps = lr, weight_decay, clip, betas[0], betas[1], eps
+        self.m = {k: np.zeros_like(v) for k, v in params.items()}
+        self.v = {k: np.zeros_like(v) for k, v in params.items()}
+        self.t = 0
+
+    def step(self, params: dict[str, np.ndarray], grads: dict[str, np.ndarray]) -> None:
+        norm = math.sqrt(sum(float((g * g).sum()) for g in grads.values()))
+        factor = min(1.0, self.clip / (norm + 1e-6)) if self.clip else 1.0
+        self.t += 1
+        for k, p in params.items():
+            g = grads[k] * factor + self.wd * p
+            self.m[k] = self.b1 * self.m[k] + (1 - self.b1) * g
+            self.v[k] = self.b2 * self.v[k] + (1 - self.b2) * g * g
+            mh = self.m[k] / (1 - self.b1 ** self.t)
+            vh = self.v[k] / (1 - self.b2 ** self.t)
+            p -= self.lr * mh / (np.sqrt(vh) + self.eps)
+
+
+def cosine_restart_lr(epoch: int, base: float = 1e-3, first: int = 20, mult: int = 2, floor: float = 1e-5) -> float:
+    """Learning rate at ``epoch`` (0-based) of a cosine schedule with warm restarts."""
+    t_i, t_cur = first, epoch
+    while t_cur >= t_i:
+        t_cur -= t_i
+        t_i *= mult
+    return floor + (base - floor) * (1 + math.cos(math.pi * t_cur / t_i)) / 2
+
+
+def fit(net: Network, x_tr, y_tr, x_va, y_va, epochs: int = 200, patience: int = 40, batch: int = 32,
+        lr: float = 1e-3) -> dict:
+    """Train on (x_tr, y_tr) with MSE, stop on validation loss, restore the best weights.
+
+    Returns the per-epoch history and the best epoch (1-based).
+    """
+    opt = Adam(net.p, lr=lr)
+    best, best_epoch, wait = math.inf, 0, 0
+    best_p = {k: v.copy() for k, v in net.p.items()}
+    best_s = {k: v.copy() for k, v in net.bn_stats.items()}
+    hist_tr, hist_va = [], []
+    n = len(x_tr)
+    for epoch in range(epochs):
+        opt.lr = cosine_restart_lr(epoch, lr)
+        order = net.rng.permutation(n)
+        total = 0.0
+        for s in range(0, n, batch):
+            idx = order[s:s + batch]
+            out, caches = net.forward(x_tr[idx], train=True)
+            err = out - y_tr[idx]
+            total += float((err * err).sum())
+            grads = net.backward(2.0 * err / len(idx), caches)
+            opt.step(net.p, grads)
+        train_loss = total / max(n, 1)
+        va_out = net.predict(x_va)
+        val_loss = float(((va_out - y_va) ** 2).mean()) if len(y_va) else train_loss
+        hist_tr.append(train_loss)
+        hist_va.append(val_loss)
+        if val_loss < best:
+            best, best_epoch, wait = val_loss, epoch + 1, 0
+            best_p = {k: v.copy() for k, v in net.p.items()}
+            best_s = {k: v.copy() for k, v in net.bn_stats.items()}
+        else:
+            wait += 1
+            if wait >= patience:
+                break
+    net.p.update(best_p)
+    net.bn_stats.update(best_s)
+    return {"train_loss": hist_tr, "val_loss": hist_va, "best_epoch": best_epoch}

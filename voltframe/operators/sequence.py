@@ -1,0 +1,99 @@
+"""Per-series fleets of sequence regressors trained inside grouped pandas tasks.
+
+Each task receives one series' prepared daily rows (not windows: windowing
+inside the task avoids shipping every row 28 times), builds the 28-row input
+windows per split, trains the network on 'train' windows with 'val' windows for
+early stopping, and returns one model row: weights, loss history, training
+time, size and the scaled outputs for the validation and test windows.  The
+seed comes from a stable hash of the series key, so a retried task trains the
+same model.
+"""
+
+from __future__ import annotations
+
+import time
+import zlib
+from collections.abc import Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from voltframe.operators.networks import Network, fit
+from voltframe.session import ship_by_value
+
+ship_by_value(__name__, "voltframe.operators.networks")
+
+MODEL_SCHEMA = T.StructType([
+    T.StructField("meter_id", T.LongType()), T.StructField("model", T.StringType()),
+    T.StructField("weights", T.BinaryType()), T.StructField("n_params", T.LongType()),
+    T.StructField("training_seconds", T.DoubleType()), T.StructField("best_epoch", T.IntegerType()),
+    T.StructField("train_loss", T.ArrayType(T.DoubleType())), T.StructField("val_loss", T.ArrayType(T.DoubleType())),
+    T.StructField("out_dates", T.ArrayType(T.DateType())), T.StructField("out_split", T.ArrayType(T.StringType())),
+    T.StructField("out_scaled", T.ArrayType(T.DoubleType())),
+])
+
+
+def windows(frame: np.ndarray, length: int) -> np.ndarray:
+    """(n - length) windows of the ``length`` rows before each row, oldest first."""
+    if len(frame) <= length:
+        return np.zeros((0, length, frame.shape[1]))
+    view = np.lib.stride_tricks.sliding_window_view(frame, (length, frame.shape[1]))[:, 0]
+    return np.ascontiguousarray(view[:-1])
+
+
+def fit_fleet(prepared: DataFrame, features: Sequence[str], kind: str, label: str = "target_scaled",
+              length: int = 28, epochs: int = 200, patience: int = 40, batch: int = 32) -> DataFrame:
+    """Train one ``kind`` network per meter; returns the model table."""
+    features = list(features)
+
+    def train(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        meter = int(pdf["meter_id"].iloc[0])
+        parts = {}
+        for split in ("train", "val", "test"):
+            s = pdf[pdf["split"] == split]
+            x = s[features].to_numpy(dtype=np.float32).astype(np.float64)
+            parts[split] = (windows(x, length), s[label].to_numpy(dtype=np.float64)[length:],
+                            s["date"].to_numpy()[length:])
+        net = Network(kind, len(features), seed=zlib.crc32(f"{kind}:{meter}".encode()))
+        start = time.time()
+        hist = fit(net, parts["train"][0], parts["train"][1], parts["val"][0], parts["val"][1],
+                   epochs=epochs, patience=patience, batch=batch)
+        seconds = time.time() - start
+        out_dates, out_split, out_scaled = [], [], []
+        for split in ("val", "test"):
+            xs, _, dates = parts[split]
+            out = net.predict(xs)
+            out_dates += list(dates)
+            out_split += [split] * len(out)
+            out_scaled += [float(v) for v in out]
+        return pd.DataFrame([{
+            "meter_id": meter, "model": kind, "weights": net.to_bytes(), "n_params": net.n_params(),
+            "training_seconds": seconds, "best_epoch": hist["best_epoch"],
+            "train_loss": hist["train_loss"], "val_loss": hist["val_loss"],
+            "out_dates": out_dates, "out_split": out_split, "out_scaled": out_scaled}])
+
+    return (prepared.select("meter_id", "date", "split", label, *features)
+            .groupBy("meter_id").applyInPandas(train, MODEL_SCHEMA))
+
+
+def fleet_predictions(models: DataFrame, prepared: DataFrame, scalers: DataFrame, split: str = "test",
+                      target_col: str = "target_diff") -> DataFrame:
+    """Predicted load per window of ``split``: previous load plus the unscaled output."""
+    out = models.select("meter_id", "model", F.explode(F.arrays_zip("out_dates", "out_split", "out_scaled")).alias("o"))
+    out = out.select("meter_id", "model", F.col("o.out_dates").alias("date"), F.col("o.out_split").alias("split"),
+                     F.col("o.out_scaled").alias("out")).filter(F.col("split") == split)
+    j = (out.join(prepared.select("meter_id", "date", "truth", "prev"), ["meter_id", "date"])
+         .join(scalers.select("meter_id", f"{target_col}__mean", f"{target_col}__scale"), "meter_id"))
+    pred = F.col("prev") + F.col("out") * F.col(f"{target_col}__scale") + F.col(f"{target_col}__mean")
+    return j.select("meter_id", "model", "date", "truth", "prev", pred.alias("pred"))
+
+
+def loss_history(models: DataFrame) -> DataFrame:
+    """One row per meter, model and epoch with training and validation loss."""
+    return models.select("meter_id", "model", F.posexplode(F.arrays_zip("train_loss", "val_loss")).alias("i", "l")) \
+        .select("meter_id", "model", (F.col("i") + 1).cast("int").alias("epoch"),
+                F.col("l.train_loss").alias("train_loss"), F.col("l.val_loss").alias("val_loss"))
