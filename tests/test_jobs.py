@@ -4,7 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_frame_matches, duck
-from voltframe.plans import daily, forecasting, incremental, ingest, merged, modelling, reference_sql
+from voltframe.plans import (
+    daily, forecasting, incremental, ingest, merged, modelling, profiles, reference_sql, temperature,
+)
 
 
 @pytest.mark.parametrize("name,job,keys", [
@@ -12,6 +14,16 @@ from voltframe.plans import daily, forecasting, incremental, ingest, merged, mod
     ("meter_catalog_clean", ingest.meter_catalog_clean, ["meter_id"]),
     ("zone_daily_rollup", ingest.zone_daily_rollup, ["zone_code", "date"]),
     ("date_spine", merged.date_spine, ["meter_id", "date"]),
+    ("weather_payload_ingest", ingest.weather_payload_ingest, ["station_id", "date"]),
+    ("merged_daily_dataset", merged.merged_daily_dataset, ["meter_id", "date"]),
+    ("monthly_profile", profiles.monthly_profile, ["meter_id", "year", "month"]),
+    ("peak_valley_by_month", profiles.peak_valley_by_month, ["meter_id", "month"]),
+    ("series_summary", profiles.series_summary, ["meter_id"]),
+    ("extreme_days", profiles.extreme_days, ["meter_id"]),
+    ("weekend_holiday_effect", profiles.weekend_holiday_effect, ["meter_id", "flag"]),
+    ("moving_average_30", profiles.moving_average_30, ["meter_id", "date"]),
+    ("describe_stats", profiles.describe_stats, ["meter_id", "column_name"]),
+    ("temperature_linear_fit", temperature.temperature_linear_fit, ["meter_id"]),
     ("readings_ingest_validate", ingest.readings_ingest_validate,
      ["meter_id", "reading_ts", "received_at", "quality", "load_mw", "reject_reason"]),
 ])

@@ -89,7 +89,8 @@ class _MonthPartitionedStore:
         return None if cur is None else cur.filter(F.col(MONTH).isin(months))
 
     def _commit(self, staged_path: str, batch_id: int) -> None:
-        staged = self.spark.read.parquet(staged_path)
+        # One writer per month: a month's rows land in one file instead of one per task.
+        staged = self.spark.read.parquet(staged_path).repartition(MONTH)
         (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(MONTH).parquet(self.table))
         self.files.touch(f"{self.root}/commits/{batch_id}")
@@ -129,8 +130,9 @@ class DailyStore(_MonthPartitionedStore):
             return
         staged = f"{self.root}/staging/{batch_id}"
         if not self.files.exists(f"{staged}/_SUCCESS"):
+            # The store already holds only current versions: roll them up directly.
             cur = readings.read().filter(F.col(MONTH).isin(months)).select(*READING_COLUMNS)
-            fresh = daily_rollup(current_readings(cur), with_last_received=True)
+            fresh = daily_rollup(cur, with_last_received=True)
             arrivals = (batch.groupBy("meter_id", reading_day().alias("date"))
                         .agg(F.max("received_at").alias("_batch_last")))
             old = self._old(months)
