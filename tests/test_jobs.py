@@ -24,6 +24,18 @@ from voltframe.plans import (
     ("moving_average_30", profiles.moving_average_30, ["meter_id", "date"]),
     ("describe_stats", profiles.describe_stats, ["meter_id", "column_name"]),
     ("temperature_linear_fit", temperature.temperature_linear_fit, ["meter_id"]),
+    ("holiday_season_profile", profiles.holiday_season_profile, ["meter_id", "grouping", "group_value"]),
+    ("month_year_pivot", profiles.month_year_pivot, ["meter_id", "month"]),
+    ("null_report", merged.null_report, ["meter_id", "column_name"]),
+    ("value_histogram", profiles.value_histogram, ["meter_id", "bin"]),
+    ("day_completeness", ingest.day_completeness, ["meter_id", "date"]),
+    ("streaming_late_arrivals", incremental.streaming_late_arrivals, ["meter_id", "date"]),
+    ("feature_frame_build", modelling.feature_frame_build, ["meter_id", "date"]),
+    ("time_split_assign", modelling.time_split_assign, ["meter_id", "date"]),
+    ("persistence_forecast", forecasting.persistence_forecast, ["meter_id", "date"]),
+    ("seasonal_naive_forecast", forecasting.seasonal_naive_forecast, ["meter_id", "date"]),
+    ("legacy_export_parse", ingest.legacy_export_parse, ["export_id", "reading_ts", "load_mw"]),
+    ("history_backfill_merge", ingest.history_backfill_merge, ["meter_id", "reading_ts", "source", "load_mw"]),
     ("readings_ingest_validate", ingest.readings_ingest_validate,
      ["meter_id", "reading_ts", "received_at", "quality", "load_mw", "reject_reason"]),
 ])

@@ -30,7 +30,8 @@ def split_label(position, n, train: float = 0.70, val: float = 0.15):
     """'train' / 'val' / 'test' for a row position; cuts int(n*0.70), int(n*0.85) in doubles."""
     n = n.cast("double")
     cut_train = F.floor(n * F.lit(train)).cast("int")
-    cut_val = F.floor(n * F.lit(train + val)).cast("int")
+    # round: 0.70 + 0.15 is 0.8499999999999999 in binary floating point.
+    cut_val = F.floor(n * F.lit(round(train + val, 12))).cast("int")
     return (F.when(position < cut_train, "train")
             .when(position < cut_val, "val")
             .otherwise("test"))

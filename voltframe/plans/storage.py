@@ -50,6 +50,25 @@ def _file_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     return h.hexdigest()[:20]
 
 
+def _code_fingerprint() -> str:
+    """Hash of this package's source, so a code change never reuses an old stage."""
+    import hashlib
+    from pathlib import Path
+
+    global _CODE_KEY
+    if _CODE_KEY is None:
+        root = Path(__file__).resolve().parents[1]
+        h = hashlib.sha1()
+        for f in sorted(root.rglob("*.py")) + sorted(root.rglob("*.sql")):
+            h.update(str(f.relative_to(root)).encode())
+            h.update(f.read_bytes())
+        _CODE_KEY = h.hexdigest()[:12]
+    return _CODE_KEY
+
+
+_CODE_KEY: str | None = None
+
+
 def stage_table(spark: SparkSession, name: str, base_dir: str, inputs: Sequence[str],
                 build, partition_by: Sequence[str] | None = None) -> DataFrame:
     """A stored intermediate table, written once per version of its inputs.
@@ -68,7 +87,7 @@ def stage_table(spark: SparkSession, name: str, base_dir: str, inputs: Sequence[
         return store(build(), f"{new_run_dir(spark, name)}/table", partition_by)
     files = _Files(spark)
     key = _file_fingerprint(spark, [f"{base_dir.rstrip('/')}/{t}.parquet" for t in inputs])
-    final = f"{shared_dir(spark)}/voltframe/stages/{name}/{__version__}-{key}"
+    final = f"{shared_dir(spark)}/voltframe/stages/{name}/{__version__}-{_code_fingerprint()}-{key}"
     if not files.exists(f"{final}/_SUCCESS"):
         tmp = f"{new_run_dir(spark, name)}/table"
         store(build(), tmp, partition_by)

@@ -60,10 +60,10 @@ def parse_exports(exports: DataFrame, meters: DataFrame) -> DataFrame:
             .select("export_id", "file_name", "meter_id", "_line")
             .dropDuplicates(["export_id", "_line"]))
     parts = F.split(F.col("_line"), ",", 2)
-    raw_value = F.trim(F.element_at(parts, 2))
+    raw_value = F.trim(F.try_element_at(parts, F.lit(2)))
     value = (F.when(raw_value.isNull() | (raw_value == "") | (F.lower(raw_value) == "nan"), None)
              .otherwise(raw_value.try_cast("double")))
-    stamp = F.trim(F.element_at(parts, 1))
+    stamp = F.trim(F.try_element_at(parts, F.lit(1)))
 
     def piece(i):
         return F.regexp_extract(stamp, TIMESTAMP_PATTERN, i).try_cast("int")
