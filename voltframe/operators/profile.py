@@ -211,24 +211,32 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS,
     keys = list(keys)
     present = [c for c in cols if c in df.columns]
     pairs = [(a, b) for i, a in enumerate(present) for b in present[i:]]
-    long = df.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(a).cast("double").alias("x"),
-                 F.col(b).cast("double").alias("y")) for a, b in pairs])).alias("_p"))
-    long = long.select(*keys, "_p.*").filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    g = long.groupBy(*keys, "a", "b").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_pop("x", "y").alias("_cxy"),
-        F.var_pop("x").alias("_vx"), F.var_pop("y").alias("_vy"))
+    # Cluster by series before the expansion: the expansion and the partial
+    # aggregate then run in parallel, and the final aggregate reuses this
+    # partitioning instead of shuffling the expanded rows.
+    d = df.select(*keys, *present).repartition(*keys)
+    long = d.select(*keys, F.explode(F.array(*[
+        F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for i, (a, b) in enumerate(pairs)])).alias("_p")).select(*keys, "_p.*")
+    both = F.col("x").isNotNull() & F.col("y").isNotNull()
+    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
+    names_a = F.array(*[F.lit(a) for a, _ in pairs])
+    names_b = F.array(*[F.lit(b) for _, b in pairs])
+    g = long.groupBy(*keys, "pair").agg(
+        F.count_if(both).alias("n"), F.covar_pop(x, y).alias("_cxy"),
+        F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"))
+    g = (g.withColumn("a", F.element_at(names_a, F.col("pair") + 1))
+         .withColumn("b", F.element_at(names_b, F.col("pair") + 1)))
     ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
     r = F.when(ok, F.when(F.col("a") == F.col("b"), F.lit(1.0))
                .otherwise(F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy"))))
     half = g.select(*keys, "a", "b", F.col("n").cast("long").alias("n"), r.alias("r"))
-    mirror = half.filter(F.col("a") != F.col("b")).select(*keys, F.col("b").alias("a"), F.col("a").alias("b"), "n", "r")
-    # Pairs with no complete row still get a row (n = 0, r null).
-    all_pairs = df.select(*keys).distinct().select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in present for b in present])).alias("_q"))
-    all_pairs = all_pairs.select(*keys, "_q.a", "_q.b")
-    return (all_pairs.join(half.unionByName(mirror), [*keys, "a", "b"], "left")
-            .select(*keys, "a", "b", F.coalesce("n", F.lit(0)).cast("long").alias("n"), "r"))
+    # Emit (a, b) and, for off-diagonal pairs, (b, a) from the same aggregate row.
+    orient = F.array(F.struct(F.col("a").alias("a"), F.col("b").alias("b")),
+                     F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return (half.select(*keys, "n", "r", F.explode(F.when(F.col("a") == F.col("b"), F.slice(orient, 1, 1))
+                                                    .otherwise(orient)).alias("_o"))
+            .select(*keys, "_o.a", "_o.b", "n", "r"))
 
 
 def peak_valley_by_month(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
