@@ -119,3 +119,19 @@ def test_correlation_constant_column_is_null(spark):
     r = {(x["a"], x["b"]): x["r"] for x in profile.correlation_matrix(df).collect()}
     assert r[("electricity_total", "tavg")] == pytest.approx(1.0)
     assert r[("tmax", "tmax")] is None and r[("tavg", "tmax")] is None
+
+
+def test_labels_and_combinations(spark):
+    from voltframe.functions.labels import WEEKDAY_LABELS, map_labels
+    from voltframe.operators.combine import align_predictions, flag_members, stack_results
+    days = spark.createDataFrame([(1, dt.date(2020, 1, d), 0) for d in (1, 2, 3)], "meter_id long, date date, dow int")
+    assert days.select(map_labels("dow", WEEKDAY_LABELS)).first()[0] == "Monday"
+    hol = spark.createDataFrame([(dt.date(2020, 1, 1),), (dt.date(2020, 1, 1),)], "date date")
+    flagged = {r["date"]: r["is_holiday"] for r in flag_members(days, hol, "date", "is_holiday").collect()}
+    assert flagged == {dt.date(2020, 1, 1): 1, dt.date(2020, 1, 2): 0, dt.date(2020, 1, 3): 0}
+    a = spark.createDataFrame([(1, dt.date(2020, 1, 1), 10.0, 11.0), (1, dt.date(2020, 1, 2), 12.0, 12.5)],
+                              "meter_id long, date date, truth double, pred double")
+    b = spark.createDataFrame([(1, dt.date(2020, 1, 2), 99.0, 13.0)], "meter_id long, date date, truth double, pred double")
+    al = align_predictions({"x": a, "y": b}).collect()
+    assert len(al) == 1 and al[0]["truth"] == 12.0 and al[0]["y_pred"] == 13.0
+    assert stack_results([a, b.drop("truth")]).count() == 3

@@ -93,3 +93,15 @@ def stage_table(spark: SparkSession, name: str, base_dir: str, inputs: Sequence[
         store(build(), tmp, partition_by)
         files.rename(tmp, final)
     return spark.read.parquet(final)
+
+
+def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] | None = None,
+                mode: str = "errorifexists") -> None:
+    """Write a stage or result table; CSV exports carry a header row."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    if fmt == "csv":
+        writer.option("header", True).csv(path)
+    else:
+        writer.format(fmt).save(path)
