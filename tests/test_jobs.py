@@ -36,6 +36,11 @@ from voltframe.plans import (
     ("seasonal_naive_forecast", forecasting.seasonal_naive_forecast, ["meter_id", "date"]),
     ("legacy_export_parse", ingest.legacy_export_parse, ["export_id", "reading_ts", "load_mw"]),
     ("history_backfill_merge", ingest.history_backfill_merge, ["meter_id", "reading_ts", "source", "load_mw"]),
+    ("weather_gap_fill", ingest.weather_gap_fill, ["station_id", "date"]),
+    ("training_scaler_fit", modelling.training_scaler_fit, ["meter_id", "feature"]),
+    ("rolling_origin_folds", modelling.rolling_origin_folds, ["meter_id", "fold", "date"]),
+    ("box_stats_by_group", profiles.box_stats_by_group, ["meter_id", "grouping", "group_value"]),
+    ("temperature_quadratic_fit", temperature.temperature_quadratic_fit, ["meter_id"]),
     ("readings_ingest_validate", ingest.readings_ingest_validate,
      ["meter_id", "reading_ts", "received_at", "quality", "load_mw", "reject_reason"]),
 ])

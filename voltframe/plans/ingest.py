@@ -9,21 +9,31 @@ from voltframe.operators import readings as rd
 from voltframe.operators.catalog import clean_meters
 from voltframe.plans.daily import current_readings, daily_load
 from voltframe.plans.storage import store_for_job
+from voltframe.session import new_run_dir
 from voltframe.sources import exports, tables, weather
 from voltframe.operators.merge import station_weather_filled, zone_rollup
 
 
 def readings_ingest_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate every raw reading; store accepted rows by reading date and the
-    quarantined rows with their reason.  Returns all rows with ``reject_reason``."""
+    quarantined rows with their reason.  Returns all rows with ``reject_reason``.
+
+    The checked rows are kept (memory, spilling to disk) while both tables are
+    written and are returned from there, rather than re-listing one folder per
+    reading date.
+    """
+    from pyspark import StorageLevel
+
     checked = rd.validate_readings(tables.readings(spark, base_dir), tables.meters(spark, base_dir))
-    accepted = (checked.filter(F.col("reject_reason").isNull())
-                .withColumn("reading_date", rd.reading_day()))
-    rejected = checked.filter(F.col("reject_reason").isNotNull())
-    out = store_for_job(spark, "readings_ingest", {"accepted": accepted, "quarantine": rejected},
-                        partition_by={"accepted": ["reading_date"]})
-    cols = ["meter_id", "reading_ts", "load_mw", "quality", "received_at", "reject_reason"]
-    return out["accepted"].select(*cols).unionByName(out["quarantine"].select(*cols))
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    root = new_run_dir(spark, "readings_ingest")
+    # Cluster by date so each date folder gets one file instead of one per task.
+    (checked.filter(F.col("reject_reason").isNull())
+     .withColumn("reading_date", rd.reading_day())
+     .repartition("reading_date")
+     .write.partitionBy("reading_date").parquet(f"{root}/accepted"))
+    checked.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{root}/quarantine")
+    return checked
 
 
 def weather_payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
