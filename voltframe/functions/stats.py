@@ -25,7 +25,8 @@ def forecast_metrics(truth: str = "truth", pred: str = "pred") -> list[Column]:
         F.count(F.lit(1)).alias("n_scored"),
         F.sqrt(F.avg(e * e)).alias("rmse"),
         F.avg(F.abs(e)).alias("mae"),
-        F.when(zero_truth == 0, F.avg(F.abs(e) / F.abs(t)) * 100.0).alias("mape"),
+        # The division runs per row inside the aggregate, before the outer guard.
+        F.when(zero_truth == 0, F.avg(F.try_divide(F.abs(e), F.abs(t))) * 100.0).alias("mape"),
         F.when(sst > 0, F.lit(1.0) - F.avg(e * e) / sst).alias("r2"),
     ]
 
