@@ -115,3 +115,18 @@ def test_odd_tables_run(spark, data_root):
     assert ingest.legacy_export_parse(spark, odd).count() > 0
     assert ingest.weather_payload_ingest(spark, odd).count() > 0
     assert merged.merged_daily_dataset(spark, odd).count() > 0
+
+
+def test_approx_quantiles_within_rank_error(spark, small_dir):
+    import numpy as np
+    out = ingest.approx_load_quantiles(spark, small_dir).toPandas()
+    cur = daily.current_readings(spark, small_dir).select("meter_id", "load_mw").toPandas().dropna()
+    for meter, g in cur.groupby("meter_id"):
+        values = np.sort(g["load_mw"].to_numpy())
+        n = len(values)
+        for _, row in out[out["meter_id"] == meter].iterrows():
+            p = row["p"]
+            lo = max(int(np.floor((p - 0.01) * n)), 1)
+            hi = min(int(np.ceil((p + 0.01) * n)), n)
+            ranks = np.flatnonzero(values == row["value"]) + 1
+            assert len(ranks) > 0 and ranks.min() <= hi and ranks.max() >= lo, (meter, p)
