@@ -41,6 +41,14 @@ from voltframe.plans import (
     ("rolling_origin_folds", modelling.rolling_origin_folds, ["meter_id", "fold", "date"]),
     ("box_stats_by_group", profiles.box_stats_by_group, ["meter_id", "grouping", "group_value"]),
     ("temperature_quadratic_fit", temperature.temperature_quadratic_fit, ["meter_id"]),
+    ("temperature_binned_load", profiles.temperature_binned_load, ["meter_id", "bin"]),
+    ("sparse_column_drop", merged.sparse_column_drop, ["column_name"]),
+    ("correlation_matrix", profiles.correlation_matrix, ["meter_id", "a", "b"]),
+    ("seasonal_decomposition", profiles.seasonal_decomposition, ["meter_id", "date"]),
+    ("weekday_weekend_density", profiles.weekday_weekend_density, ["meter_id", "day_type", "point"]),
+    ("balance_point_search", temperature.balance_point_search, ["meter_id"]),
+    ("temperature_response_report", temperature.temperature_response_report, ["meter_id", "model"]),
+    ("temperature_curves", temperature.temperature_curves, ["meter_id", "model", "point"]),
     ("readings_ingest_validate", ingest.readings_ingest_validate,
      ["meter_id", "reading_ts", "received_at", "quality", "load_mw", "reject_reason"]),
 ])
