@@ -11,7 +11,7 @@ from voltframe.operators import evaluate as ev
 from voltframe.operators import features as ft
 from voltframe.operators import forecast as fc
 from voltframe.plans.merged import merged_daily_dataset
-from voltframe.plans.modelling import PreparedData, prepare
+from voltframe.plans.modelling import PreparedData, feature_frame_build, prepare
 from voltframe.plans.storage import store_for_job
 from voltframe.session import new_run_dir
 
@@ -140,7 +140,7 @@ def recursive_linear_forecast(spark: SparkSession, base_dir: str, horizon: int =
     merged = merged_daily_dataset(spark, base_dir)
     p = prepare(spark, base_dir)
     models = fit_linear_models(spark, p)
-    split_rows = ft.assign_splits(ft.build_features(merged))
+    split_rows = ft.assign_splits(feature_frame_build(spark, base_dir))
     tail = _recursive_tail(merged, split_rows, models, p.scalers, p.features, horizon)
     out = fc.recursive_linear(tail, p.features)
     stored = store_for_job(spark, "recursive_forecast", {"forecast": out})["forecast"]
@@ -175,7 +175,7 @@ def _fold_linear_scores(features: DataFrame, warmup: int = 28) -> tuple[DataFram
 
 def rolling_origin_cv(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per-fold metrics of the refitted linear model; stores fold metrics and scalers."""
-    features = ft.build_features(merged_daily_dataset(spark, base_dir))
+    features = feature_frame_build(spark, base_dir)
     preds, scalers = _fold_linear_scores(features)
     scores = ev.score(preds, ["meter_id", "fold", "model"])
     out = store_for_job(spark, "rolling_origin_cv", {"metrics": scores, "scalers": scalers})

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from voltframe.operators import features as ft
 from voltframe.operators import forecast as fc
-from voltframe.plans.merged import merged_daily_dataset
-from voltframe.plans.modelling import prepare
+from voltframe.plans.modelling import feature_frame_build, prepare
 from voltframe.session import new_run_dir
 
 
@@ -36,7 +35,7 @@ def model_store_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
     holdout_train = p.rows.filter("split = 'train'").withColumn("fold", F.lit(-1))
     hold_scalers = p.scalers.withColumn("fold", F.lit(-1))
 
-    features = ft.build_features(merged_daily_dataset(spark, base_dir))
+    features = feature_frame_build(spark, base_dir)
     w = Window.partitionBy("meter_id").orderBy("date")
     folds = ft.rolling_origin_folds(features.withColumn(
         "prev", F.coalesce(F.lag("electricity_total").over(w), F.col("electricity_total"))))

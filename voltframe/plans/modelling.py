@@ -10,7 +10,9 @@ from voltframe.plans.storage import stage_table
 
 
 def feature_frame_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return ft.build_features(merged_daily_dataset(spark, base_dir))
+    """The 46 model inputs per meter and day, stored once per version of the inputs."""
+    return stage_table(spark, "feature_frame", base_dir, MERGED_INPUTS,
+                       lambda: ft.build_features(merged_daily_dataset(spark, base_dir)))
 
 
 def split_features(spark: SparkSession, base_dir: str) -> DataFrame:
