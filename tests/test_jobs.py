@@ -50,6 +50,7 @@ from voltframe.plans import (
     ("temperature_response_report", temperature.temperature_response_report, ["meter_id", "model"]),
     ("temperature_curves", temperature.temperature_curves, ["meter_id", "model", "point"]),
     ("prepared_dataset_store", modelling.prepared_dataset_store, ["meter_id", "date"]),
+    ("hourly_load_shape", ingest.hourly_load_shape, ["meter_id", "season", "day_type", "hour"]),
     ("readings_ingest_validate", ingest.readings_ingest_validate,
      ["meter_id", "reading_ts", "received_at", "quality", "load_mw", "reject_reason"]),
 ])

@@ -230,3 +230,21 @@ def late_arrivals(readings: DataFrame, late_hours: float = 48.0) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("late_rows"),
                  F.max("_lateness").alias("max_lateness_hours"),
                  F.min("received_at").alias("first_late_received_at")))
+
+
+def hourly_load_shape(current: DataFrame, keys: Sequence[str] = ("meter_id",)) -> DataFrame:
+    """Mean load per series, season, day type and wall-clock hour over current readings.
+
+    The intraday profile behind the daily totals.  Grouping keys include the
+    hour, and the aggregate is partial per task, so a series holding a large
+    share of readings does not land in one task.
+    """
+    from voltframe.functions.calendar import season
+
+    keys = list(keys)
+    day = reading_day()
+    day_type = F.when(F.weekday(day) >= 5, "weekend").otherwise("weekday")
+    return (current.filter(F.col("load_mw").isNotNull())
+            .groupBy(*keys, season(F.month(day)).alias("season"), day_type.alias("day_type"),
+                     F.hour("reading_ts").alias("hour"))
+            .agg(F.avg("load_mw").alias("mean_load"), F.count(F.lit(1)).alias("n_readings")))

@@ -99,3 +99,8 @@ def approx_load_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def zone_daily_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return zone_rollup(daily_load(spark, base_dir), meter_catalog(spark, base_dir))
+
+
+def hourly_load_shape(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Intraday load profile per meter, season, day type and hour."""
+    return rd.hourly_load_shape(current_readings(spark, base_dir))
