@@ -10,7 +10,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from voltframe.session import local_session  # noqa: E402
+from voltframe.session import ensure_shared_dir, local_session  # noqa: E402
 
 TABLE_NAMES = ["meter_readings", "meters", "weather_stations", "weather_payloads", "load_exports"]
 
@@ -18,8 +18,7 @@ TABLE_NAMES = ["meter_readings", "meters", "weather_stations", "weather_payloads
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     s = local_session(cores=4, shuffle_partitions=4, app="voltframe-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
+    ensure_shared_dir(s, str(tmp_path_factory.mktemp("shared")))
     s.conf.set("spark.sql.shuffle.partitions", "4")
     yield s
 

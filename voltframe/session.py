@@ -50,6 +50,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def ensure_shared_dir(spark: SparkSession, fallback: str) -> str:
+    """Use ``fallback`` as the shared folder only when the session names none
+    (``spark.checkpoint.dir`` cannot be changed on a running session, so the
+    fallback is set on the SparkContext)."""
+    sc = spark.sparkContext
+    if not spark.conf.get("spark.checkpoint.dir", None) and sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(fallback)
+    return shared_dir(spark)
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder below the shared folder for one run of ``job``."""
     return f"{shared_dir(spark)}/voltframe/{job}/{uuid.uuid4().hex}"
