@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import sys
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,13 +40,15 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs that store tables, checkpoints or streaming state write below it, so
     every executor sees the same files and lost executors can be recomputed.
+    Where the setting is missing, a session on one machine gets a new temporary
+    folder; on a cluster the jobs stop, since executors share no such folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not path:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        path = tempfile.mkdtemp(prefix="voltframe-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
     return path.rstrip("/")
