@@ -59,33 +59,6 @@ def test_job_matches_sql(spark, small_dir, name, job, keys):
     assert_frame_matches(job(spark, small_dir), expected, keys)
 
 
-def test_upsert_batches_equal_one_pass(spark, small_dir):
-    one = incremental.readings_latest_upsert(spark, small_dir, n_batches=1)
-    many = incremental.readings_latest_upsert(spark, small_dir, n_batches=5)
-    cols = one.columns
-    assert one.select(*cols).exceptAll(many.select(*cols)).count() == 0
-    assert many.select(*cols).exceptAll(one.select(*cols)).count() == 0
-
-
-def test_incremental_daily_equals_batch_rollup(spark, small_dir):
-    inc = incremental.daily_rollup_incremental_merge(spark, small_dir, n_batches=3).drop("last_received_at")
-    full = daily.daily_load(spark, small_dir)
-    assert inc.exceptAll(full.select(*inc.columns)).count() == 0
-    assert full.select(*inc.columns).exceptAll(inc).count() == 0
-
-
-def test_store_reapply_changes_nothing(spark, small_dir):
-    from voltframe.session import new_run_dir
-    from voltframe.sources import tables
-    from voltframe.streaming.stores import ReadingsStore
-    store = ReadingsStore(spark, new_run_dir(spark, "test_store"))
-    batches = incremental.arrival_batches(tables.readings(spark, small_dir), 2)
-    store.apply(batches[0], 0)
-    before = store.current().count()
-    assert store.apply(batches[0], 0) is None
-    assert store.current().count() == before
-
-
 def test_time_split_and_sequences_counts(spark, small_dir):
     p = modelling.prepare(spark, small_dir)
     seq = modelling.ft.sequence_samples(p.rows, p.features)

@@ -9,6 +9,7 @@ linear combinations of others (season indicators, degree days, differences).
 
 from __future__ import annotations
 
+import time
 from collections.abc import Sequence
 
 import numpy as np
@@ -55,7 +56,7 @@ def _schema_of(df: DataFrame, cols: Sequence[str]) -> list[T.StructField]:
 
 def fit_linear(train: DataFrame, features: Sequence[str], group: Sequence[str] = KEYS,
                target: str = "target_scaled") -> DataFrame:
-    """One least-squares model per group: (group..., intercept, coef array, n_train).
+    """One least-squares model per group: (group..., intercept, coef array, n_train, training_seconds).
 
     Each group's training rows go to one pandas call; a group is one series'
     training days, bounded by the calendar.
@@ -63,15 +64,17 @@ def fit_linear(train: DataFrame, features: Sequence[str], group: Sequence[str] =
     group, features = list(group), list(features)
     out_schema = T.StructType(_schema_of(train, group) + [
         T.StructField("intercept", T.DoubleType()), T.StructField("coef", T.ArrayType(T.DoubleType())),
-        T.StructField("n_train", T.LongType())])
+        T.StructField("n_train", T.LongType()), T.StructField("training_seconds", T.DoubleType())])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        start = time.perf_counter()
         x = pdf[features].to_numpy(dtype=float)
         y = pdf[target].to_numpy(dtype=float)
         xm, ym = x.mean(axis=0), y.mean()
         coef = np.linalg.lstsq(x - xm, y - ym, rcond=None)[0]
         row = {g: pdf[g].iloc[0] for g in group}
-        row.update(intercept=float(ym - xm @ coef), coef=[float(c) for c in coef], n_train=len(y))
+        row.update(intercept=float(ym - xm @ coef), coef=[float(c) for c in coef], n_train=len(y),
+                   training_seconds=time.perf_counter() - start)
         return pd.DataFrame([row])
 
     return train.select(*group, target, *features).groupBy(*group).applyInPandas(fit, out_schema)

@@ -37,19 +37,21 @@ def feature_category(name: Column) -> Column:
 
 
 def forest_importance(spark: SparkSession, train: DataFrame, features: Sequence[str], target: str = "target_scaled",
-                      trees: int = 200, depth: int = 10, seed: int = 42, max_bins: int = 32) -> DataFrame:
+                      trees: int = 200, depth: int = 10, seed: int = 42, max_bins: int = 32,
+                      partitions: int = 32, keys: Sequence[str] = ("meter_id", "date")) -> DataFrame:
     """Random-forest impurity importance (normalised to sum 1) of each input.
 
     MLlib trains the trees distributed over the rows; every feature is a split
     candidate at every node.  Returns (feature, importance, rank, category) with
     rank 1 for the largest importance, ties by feature order.
+
+    Trees draw their rows partition by partition, so rows are always dealt into
+    ``partitions`` parts by ``keys`` and ordered: the same rows and seed give the
+    same forest on a cluster of any size.
     """
     features = list(features)
-    vec = VectorAssembler(inputCols=features, outputCol="_features").transform(train.select(*features, target))
-    # Spread the rows over every core: each tree level is one pass over them.
-    parallelism = spark.sparkContext.defaultParallelism
-    if vec.rdd.getNumPartitions() < parallelism:
-        vec = vec.repartition(parallelism)
+    dealt = train.select(*keys, *features, target).repartition(partitions, *keys).sortWithinPartitions(*keys)
+    vec = VectorAssembler(inputCols=features, outputCol="_features").transform(dealt)
     model = RandomForestRegressor(featuresCol="_features", labelCol=target, numTrees=trees, maxDepth=depth,
                                   featureSubsetStrategy="all", seed=seed, maxBins=max_bins,
                                   cacheNodeIds=True).fit(vec)

@@ -26,12 +26,12 @@ def reading_day(ts: str = "reading_ts"):
 
 
 def seconds_after_day_end(received_at: str = "received_at", ts: str = "reading_ts"):
-    """Seconds from midnight after date(ts), read as UTC, to ``received_at``.
+    """Seconds, with fractions, from midnight after date(ts), read as UTC, to ``received_at``.
 
     Uses epoch arithmetic so the result does not depend on the session zone.
     """
     day_end = (F.unix_date(reading_day(ts)) + 1).cast("long") * 86400
-    return F.unix_seconds(F.col(received_at)) - day_end
+    return F.unix_micros(F.col(received_at)) / 1e6 - day_end
 
 
 def utc_date(col: str):

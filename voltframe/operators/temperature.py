@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltframe.operators.merge import fill_gaps
+
 KEYS = ("meter_id",)
 BASES = [5.0 + 0.5 * i for i in range(40)]
 
@@ -40,14 +42,15 @@ def _two_regressor(u: str, v: str, y: str):
 
 
 def _solve(df: DataFrame) -> DataFrame:
-    """Closed-form coefficients; a regressor that is constant is left out (coefficient 0)."""
+    """Closed-form coefficients; a regressor that is constant, or a multiple of the first up to a
+    constant, is left out (coefficient 0)."""
     suu, svv, suv, suy, svy = (F.col(c) for c in ("_suu", "_svv", "_suv", "_suy", "_svy"))
     det = suu * svv - suv * suv
-    both = (suu > 0) & (svv > 0) & (det > 0)
+    both = (suu > 0) & (svv > 0) & (det > 1e-12 * suu * svv)
     bu = (F.when(both, (svv * suy - suv * svy) / det)
           .when(suu > 0, suy / suu).otherwise(F.lit(0.0)))
     bv = (F.when(both, (suu * svy - suv * suy) / det)
-          .when(svv > 0, svy / svv).otherwise(F.lit(0.0)))
+          .when((svv > 0) & (suu == 0), svy / svv).otherwise(F.lit(0.0)))
     df = df.withColumn("_bu", bu).withColumn("_bv", bv)
     a = F.col("_my") - F.col("_bu") * F.col("_mu") - F.col("_bv") * F.col("_mv")
     r2 = F.when(F.col("_syy") > 0, (F.col("_bu") * suy + F.col("_bv") * svy) / F.col("_syy"))
@@ -89,6 +92,31 @@ def balance_point(df: DataFrame, y: str = "electricity_total", t: str = "tavg",
                        F.col("_r2").alias("r2"))
 
 
+def zone_stations(meters: DataFrame) -> DataFrame:
+    """The station that most meters of a zone name (ties: the lowest id); a null zone is a zone."""
+    votes = meters.filter("station_id IS NOT NULL").groupBy("zone_code", "station_id").count()
+    most = F.min_by("station_id", F.struct(-F.col("count"), F.col("station_id")))
+    return votes.groupBy("zone_code").agg(most.alias("station_id"))
+
+
+def zone_balance_point(zones: DataFrame, meters: DataFrame, weather: DataFrame) -> DataFrame:
+    """``balance_point`` of each zone's daily total against its station's mean temperature.
+
+    Temperature gaps are filled over the zone's days first.  Zones with fewer than
+    three different temperatures are left out.
+    """
+    # Joins and windows by zone need a value for the zone without a code.
+    named = F.coalesce("zone_code", F.lit("\0"))
+    stations = zone_stations(meters).withColumn("zone_code", named)
+    days = (zones.withColumn("zone_code", named).join(stations, "zone_code")
+            .join(weather.select("station_id", "date", "tavg"), ["station_id", "date"], "left"))
+    days = fill_gaps(days, ["tavg"], ["zone_code"])
+    known = _pairs(days, "zone_total", "tavg")
+    varied = known.groupBy("zone_code").agg(F.count_distinct("tavg").alias("n")).filter("n >= 3").select("zone_code")
+    fits = balance_point(known.join(varied, "zone_code", "left_semi"), "zone_total", keys=["zone_code", "station_id"])
+    return fits.withColumn("zone_code", F.nullif("zone_code", F.lit("\0")))
+
+
 def temperature_curves(df: DataFrame, linear: DataFrame, quadratic: DataFrame, degree_day: DataFrame,
                        points: int = 100, y: str = "electricity_total", t: str = "tavg",
                        keys: Sequence[str] = KEYS) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.operators import readings as rd
 from voltframe.operators.series import naive_scorecard
+from voltframe.plans.storage import stage_table
 from voltframe.sources import tables
 
 
@@ -22,6 +23,11 @@ def daily_load(spark: SparkSession, base_dir: str, start: str | None = None,
     return rd.daily_rollup(cur, start=start, end=end)
 
 
+def daily_load_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The daily load table, stored."""
+    return stage_table(spark, "daily_load", base_dir, ["meter_readings"], lambda: daily_load(spark, base_dir))
+
+
 def fleet_naive_scorecard(spark: SparkSession, base_dir: str) -> DataFrame:
     """How well yesterday and last week's same weekday predict each meter's daily total."""
     return naive_scorecard(daily_load(spark, base_dir))

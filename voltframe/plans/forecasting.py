@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -101,10 +99,8 @@ def residual_diagnostics(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, base_dir: str) -> DataFrame:
     p = prepare(spark, base_dir)
-    start = time.time()
     models = fit_linear_models(spark, p)
-    seconds = time.time() - start
-    fits = models.select("meter_id", F.lit("linear").alias("model"), F.lit(seconds).alias("training_seconds"),
+    fits = models.select("meter_id", F.lit("linear").alias("model"), "training_seconds",
                          (F.size("coef") + 1).cast("long").alias("n_params"))
     preds = _naive(p).unionByName(_linear_preds(p, models).withColumn("model", F.lit("linear")))
     return ev.leaderboard(ev.score(preds), fits)

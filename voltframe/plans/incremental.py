@@ -1,97 +1,73 @@
 """Incremental and streaming jobs over the readings feed.
 
-Each job replays the readings table as an ordered feed of batches (by arrival
-time) into stores below the shared folder and returns the resulting table.
+Each job keeps its tables below ``root``.  Called again with the same ``root``,
+it goes on after the last finished batch; without one it starts in a new folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltframe.operators.readings import READING_COLUMNS, utc_date
+from voltframe.operators.readings import late_arrivals
 from voltframe.session import new_run_dir
 from voltframe.sources import tables
 from voltframe.streaming import jobs
-from voltframe.streaming.stores import DailyStore, ReadingsStore
+from voltframe.streaming.stores import DailyStore, LateStore, ReadingsStore
+
+# Arrival days per batch when years of history are replayed.  In daily operation
+# a batch is one day.
+REPLAY_DAYS = 730
+DAY = 86400
 
 
-def arrival_batches(readings: DataFrame, n_batches: int) -> list[DataFrame]:
-    """Split readings into consecutive arrival-time batches of whole UTC days.
+def arrival_batches(readings: DataFrame, days: int) -> Iterator[tuple[int, DataFrame]]:
+    """(number, rows) of each span of ``days`` UTC arrival days since 1970 that the readings cover, in order.
 
-    The cut points are approximate quantiles of the arrival day (one small
-    action); every row falls in exactly one batch, in arrival order.
+    Spans are compared with ``received_at`` itself, so the scan skips files and row
+    groups outside them.  A batch keeps its number when more readings land.
     """
-    day = F.unix_date(utc_date("received_at"))
-    r = readings.withColumn("_arrival_day", day)
-    probs = [i / n_batches for i in range(1, n_batches)]
-    cuts = sorted(set(int(c) for c in r.approxQuantile("_arrival_day", probs, 0.001))) if probs else []
-    bounds = [None, *cuts, None]
-    out = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (F.col("_arrival_day") > lo)
-        if hi is not None:
-            cond = cond & (F.col("_arrival_day") <= hi)
-        out.append(r.filter(cond).drop("_arrival_day"))
-    return out
-
-
-def readings_latest_upsert(spark: SparkSession, base_dir: str, n_batches: int = 4) -> DataFrame:
+    first, last = readings.agg(F.min(F.unix_seconds("received_at")), F.max(F.unix_seconds("received_at"))).first()
+    if first is None:
+        return
+    for number in range(first // DAY // days, last // DAY // days + 1):
+        begin, end = (F.timestamp_seconds(F.lit(n * days * DAY)) for n in (number, number + 1))
+        yield number, readings.filter((F.col("received_at") >= begin) & (F.col("received_at") < end))
+
+
+def readings_latest_upsert(spark: SparkSession, base_dir: str, root: str | None = None,
+                           days: int = REPLAY_DAYS) -> DataFrame:
     """Upsert the readings, batch by batch in arrival order, into a current table."""
-    store = ReadingsStore(spark, new_run_dir(spark, "current_readings"))
-    for i, batch in enumerate(arrival_batches(tables.readings(spark, base_dir), n_batches)):
-        store.apply(batch, i)
+    store = ReadingsStore(spark, root or new_run_dir(spark, "current_readings"))
+    for number, batch in arrival_batches(tables.readings(spark, base_dir), days):
+        store.apply(batch, number)
     return store.current()
 
 
-def daily_rollup_incremental_merge(spark: SparkSession, base_dir: str, n_batches: int = 4) -> DataFrame:
-    """Maintain the daily table from arrival batches, recomputing only touched months."""
-    root = new_run_dir(spark, "daily_incremental")
+def daily_rollup_incremental_merge(spark: SparkSession, base_dir: str, root: str | None = None,
+                                   days: int = REPLAY_DAYS) -> DataFrame:
+    """Maintain the daily table from arrival batches, recomputing only the meter-days they touch."""
+    root = root or new_run_dir(spark, "daily_incremental")
     readings, daily = ReadingsStore(spark, f"{root}/readings"), DailyStore(spark, f"{root}/daily")
-    for i, batch in enumerate(arrival_batches(tables.readings(spark, base_dir), n_batches)):
-        batch = batch.persist()
-        months = readings.apply(batch, i)
-        if months:
-            daily.refresh(readings, batch, months, i)
-        batch.unpersist()
+    for number, batch in arrival_batches(tables.readings(spark, base_dir), days):
+        readings.apply(batch, number)
+        daily.refresh(readings, batch, number)
     return daily.current()
 
 
-def _land_feed(spark: SparkSession, base_dir: str, root: str, n_files: int) -> str:
-    """Land the readings as ``n_files`` Parquet files in arrival order, each
-    written by its own job so a file stream picks them up in that order."""
-    feed = f"{root}/feed"
-    for i, batch in enumerate(arrival_batches(tables.readings(spark, base_dir), n_files)):
-        batch.select(*READING_COLUMNS).coalesce(1).write.mode("overwrite").parquet(f"{root}/landing/{i}")
-        import_path = f"{root}/landing/{i}"
-        files = [f for f in spark.read.parquet(import_path).inputFiles()]
-        for j, f in enumerate(files):
-            spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(
-                *_src_dst(spark, f, f"{feed}/part-{i:05d}-{j:03d}.parquet"))
-    return feed
-
-
-def _src_dst(spark: SparkSession, src: str, dst: str):
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    sp, dp = jvm.org.apache.hadoop.fs.Path(src), jvm.org.apache.hadoop.fs.Path(dst)
-    return sp.getFileSystem(conf), sp, dp.getFileSystem(conf), dp, False, conf
-
-
-def streaming_daily_rollup(spark: SparkSession, base_dir: str, n_files: int = 4) -> DataFrame:
-    """Run the daily roll-up stream over the landed feed to completion."""
-    root = new_run_dir(spark, "streaming_daily")
-    feed = _land_feed(spark, base_dir, root, n_files)
-    q = jobs.daily_rollup_stream(jobs.readings_stream(spark, feed), f"{root}/stores", f"{root}/checkpoint")
-    q.awaitTermination()
+def streaming_daily_rollup(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the daily roll-up stream over all readings that have landed."""
+    root = root or new_run_dir(spark, "streaming_daily")
+    stream = jobs.readings_stream(spark, tables.table_path(base_dir, "meter_readings"))
+    jobs.daily_rollup_stream(stream, f"{root}/stores", f"{root}/checkpoint").awaitTermination()
     return DailyStore(spark, f"{root}/stores/daily").current().drop("last_received_at")
 
 
-def streaming_late_arrivals(spark: SparkSession, base_dir: str, n_files: int = 4) -> DataFrame:
-    root = new_run_dir(spark, "streaming_late")
-    feed = _land_feed(spark, base_dir, root, n_files)
-    q = jobs.late_arrival_stream(jobs.readings_stream(spark, feed), f"{root}/late", f"{root}/checkpoint")
-    q.awaitTermination()
-    return jobs.latest_version(spark, f"{root}/late")
+def streaming_late_arrivals(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Run the late-arrival stream over all readings that have landed, and report per meter and day."""
+    root = root or new_run_dir(spark, "streaming_late")
+    stream = jobs.readings_stream(spark, tables.table_path(base_dir, "meter_readings"))
+    jobs.late_arrival_stream(stream, f"{root}/late", f"{root}/checkpoint").awaitTermination()
+    return late_arrivals(LateStore(spark, f"{root}/late").rows())

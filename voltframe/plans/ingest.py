@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from voltframe.operators import readings as rd
 from voltframe.operators.catalog import clean_meters
@@ -15,25 +16,19 @@ from voltframe.operators.merge import station_weather_filled, zone_rollup
 
 
 def readings_ingest_validate(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Validate every raw reading; store accepted rows by reading date and the
-    quarantined rows with their reason.  Returns all rows with ``reject_reason``.
-
-    The checked rows are kept (memory, spilling to disk) while both tables are
-    written and are returned from there, rather than re-listing one folder per
-    reading date.
+    """Validate every raw reading and store it: accepted rows by reading date,
+    quarantined rows together with their reason.  Returns the stored rows.
     """
-    from pyspark import StorageLevel
-
     checked = rd.validate_readings(tables.readings(spark, base_dir), tables.meters(spark, base_dir))
-    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    accepted = F.col("reject_reason").isNull()
     root = new_run_dir(spark, "readings_ingest")
-    # Cluster by date so each date folder gets one file instead of one per task.
-    (checked.filter(F.col("reject_reason").isNull())
-     .withColumn("reading_date", rd.reading_day())
-     .repartition("reading_date")
-     .write.partitionBy("reading_date").parquet(f"{root}/accepted"))
-    checked.filter(F.col("reject_reason").isNotNull()).write.parquet(f"{root}/quarantine")
-    return checked
+    # Rebalancing gathers each date's rows in few files but splits a date that is large.
+    (checked.withColumn("status", F.when(accepted, "accepted").otherwise("quarantined"))
+     .withColumn("reading_date", F.when(accepted, rd.reading_day()))
+     .hint("rebalance", "status", "reading_date")
+     .write.partitionBy("status", "reading_date").parquet(root))
+    schema = StructType([*checked.schema.fields]).add("status", "string").add("reading_date", "date")
+    return spark.read.schema(schema).parquet(root).select(*checked.columns)
 
 
 def weather_payload_ingest(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -24,15 +24,19 @@ def merged_before_drop(spark: SparkSession, base_dir: str) -> DataFrame:
     return fill_gaps(merged).select(*MERGED_COLUMNS)
 
 
+def _all_columns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return stage_table(spark, "merged_daily", base_dir, MERGED_INPUTS, lambda: merged_before_drop(spark, base_dir))
+
+
 def merged_daily_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The modelling table per meter and day, stored; sparse columns dropped."""
-    filled = stage_table(spark, "merged_daily", base_dir, MERGED_INPUTS,
-                         lambda: merged_before_drop(spark, base_dir))
-    return drop_sparse_columns(filled)
+    """The modelling table per meter and day, stored without its sparse columns."""
+    return stage_table(spark, "modelling_table", base_dir, MERGED_INPUTS,
+                       lambda: drop_sparse_columns(_all_columns(spark, base_dir)))
 
 
 def sparse_column_drop(spark: SparkSession, base_dir: str) -> DataFrame:
-    return column_fill_report(merged_before_drop(spark, base_dir))
+    """Fill counts of the joined table's columns, and which of them are kept."""
+    return column_fill_report(_all_columns(spark, base_dir))
 
 
 def null_report(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from voltframe.operators import features as ft
 from voltframe.operators import forecast as fc
 from voltframe.plans.modelling import feature_frame_build, prepare
-from voltframe.session import new_run_dir
+from voltframe.session import new_run_dir, shared_dir
 
 
 def save_models(models: DataFrame, scalers: DataFrame, features: list[str], root: str) -> None:
@@ -53,7 +53,8 @@ def model_store_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
         fold_test.select(*group, "date", "truth", "prev", *p.features))
     scalers = hold_scalers.unionByName(fold_scalers)
 
-    models = fc.fit_linear(train, p.features, group)
+    shared_dir(spark)
+    models = fc.fit_linear(train, p.features, group).checkpoint()  # fitted once, then saved and scored
     root = new_run_dir(spark, "model_store")
     save_models(models, scalers, p.features, root)
     m2, s2, f2 = load_models(spark, root)

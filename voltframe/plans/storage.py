@@ -31,23 +31,14 @@ def store_for_job(spark: SparkSession, job: str, outputs: dict[str, DataFrame],
     return {name: store(df, f"{root}/{name}", partition_by.get(name)) for name, df in outputs.items()}
 
 
-def _file_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Hash of every input file's path, size and modification time."""
+def _input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """Hash of every input table's path and version: one look at each table, not at its files."""
     import hashlib
 
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    h = hashlib.sha1()
-    for path in sorted(paths):
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        it = fs.listFiles(p, True)
-        entries = []
-        while it.hasNext():
-            st = it.next()
-            entries.append(f"{st.getPath().toString()}|{st.getLen()}|{st.getModificationTime()}")
-        h.update("\n".join(sorted(entries)).encode())
-    return h.hexdigest()[:20]
+    from voltframe.streaming.stores import _Files
+
+    files = _Files(spark)
+    return hashlib.sha1("\n".join(f"{p}|{files.version(p)}" for p in sorted(paths)).encode()).hexdigest()[:20]
 
 
 def _code_fingerprint() -> str:
@@ -74,7 +65,7 @@ def stage_table(spark: SparkSession, name: str, base_dir: str, inputs: Sequence[
     """A stored intermediate table, written once per version of its inputs.
 
     The table lives below the shared folder under a key made of the stage name,
-    the library version and a fingerprint of the input tables' files; later
+    the library version and a fingerprint of the input tables; later
     jobs over unchanged inputs read the stored copy instead of recomputing it,
     as the stages of a daily pipeline hand tables to each other.  Set
     ``spark.voltframe.reuseStages=false`` to rebuild every time.
@@ -86,7 +77,7 @@ def stage_table(spark: SparkSession, name: str, base_dir: str, inputs: Sequence[
     if spark.conf.get("spark.voltframe.reuseStages", "true").lower() == "false":
         return store(build(), f"{new_run_dir(spark, name)}/table", partition_by)
     files = _Files(spark)
-    key = _file_fingerprint(spark, [f"{base_dir.rstrip('/')}/{t}.parquet" for t in inputs])
+    key = _input_fingerprint(spark, [f"{base_dir.rstrip('/')}/{t}.parquet" for t in inputs])
     final = f"{shared_dir(spark)}/voltframe/stages/{name}/{__version__}-{_code_fingerprint()}-{key}"
     if not files.exists(f"{final}/_SUCCESS"):
         tmp = f"{new_run_dir(spark, name)}/table"

@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.operators import temperature as tm
+from voltframe.operators.merge import zone_rollup
+from voltframe.plans.daily import daily_load
+from voltframe.plans.ingest import meter_catalog, station_weather
 from voltframe.plans.merged import merged_daily_dataset
 from voltframe.plans.storage import store_for_job
 
@@ -21,6 +24,14 @@ def balance_point_search(spark: SparkSession, base_dir: str) -> DataFrame:
     return tm.balance_point(merged_daily_dataset(spark, base_dir))
 
 
+def zone_balance_point(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Balance point and heating and cooling slopes of each load zone, against the weather of
+    the station that most of its meters name."""
+    meters = meter_catalog(spark, base_dir)
+    zones = zone_rollup(daily_load(spark, base_dir), meters)
+    return tm.zone_balance_point(zones, meters, station_weather(spark, base_dir))
+
+
 def temperature_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     m = merged_daily_dataset(spark, base_dir)
     return tm.temperature_curves(m, tm.linear_fit(m), tm.quadratic_fit(m), tm.balance_point(m))

@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from voltframe.sources.schemas import TABLES
 
 
+def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
+    """Where a data folder holds a table: a file or a folder of files."""
+    return f"{base_dir.rstrip('/')}/{name}.{fmt}"
+
+
 def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read ``<base_dir>/<name>.<fmt>`` with the table's explicit schema.
 
@@ -14,7 +19,7 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     same table (a UTF-8 byte-order mark is handled by the CSV reader).
     """
     schema = TABLES[name]
-    path = f"{base_dir.rstrip('/')}/{name}.{fmt}"
+    path = table_path(base_dir, name, fmt)
     reader = spark.read.schema(schema)
     if fmt == "csv":
         return reader.option("header", True).option("mode", "PERMISSIVE").csv(path)

@@ -1,14 +1,9 @@
 """Streaming queries over the readings feed.
 
-``daily_rollup_stream`` keeps the daily table current with ``foreachBatch``:
-every micro-batch is upserted into the current-readings store and the months
-it touches are recomputed.  The stream checkpoint records source progress and
-the stores' commit markers make each micro-batch's effect exactly-once, so a
-query stopped at any point resumes from its checkpoint without loss or double
+Both queries hand each micro-batch to stores that keep one folder per batch.  The
+stream's checkpoint holds the progress of the source and gives a repeated batch
+the same number, so a query stopped at any point goes on without loss or double
 counting.
-
-``late_arrival_stream`` counts distinct late rows per meter and reading day
-with a streaming aggregation and merges the updated groups into a stored table.
 """
 
 from __future__ import annotations
@@ -17,70 +12,45 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from voltframe.operators.readings import READING_COLUMNS, reading_day, seconds_after_day_end
+from voltframe.operators.readings import READING_COLUMNS, seconds_after_day_end
 from voltframe.sources.schemas import METER_READINGS
-from voltframe.streaming.stores import DailyStore, ReadingsStore, _Files
+from voltframe.streaming.stores import DailyStore, LateStore, ReadingsStore, _Files
+
+TRIGGER_BYTES = 64 << 30
+
+
+def readings_stream(spark: SparkSession, table: str, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
+    """Stream the files of a landed table, a folder or a single file, up to ``trigger_bytes`` at a time."""
+    reader = spark.readStream.schema(METER_READINGS).option("maxBytesPerTrigger", trigger_bytes)
+    if _Files(spark).is_folder(table):
+        return reader.parquet(table)
+    folder, _, name = table.rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
-def readings_stream(spark: SparkSession, source_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Stream the Parquet files landing in ``source_dir`` (explicit schema)."""
-    return (spark.readStream.schema(METER_READINGS)
-            .option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(source_dir))
+def _run(stream: DataFrame, handle, checkpoint: str) -> StreamingQuery:
+    return (stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
 
 
 def daily_rollup_stream(stream: DataFrame, store_root: str, checkpoint: str) -> StreamingQuery:
+    """Keep the current readings and the daily table below ``store_root`` up to date."""
     readings = ReadingsStore(stream.sparkSession, f"{store_root}/readings")
     daily = DailyStore(stream.sparkSession, f"{store_root}/daily")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select(*READING_COLUMNS).persist()
-        months = readings.apply(batch, batch_id)
-        if months is None:
-            months = sorted(r["m"] for r in batch.select(
-                (F.year(reading_day()) * 100 + F.month(reading_day())).alias("m")).distinct().collect())
-        if months:
-            daily.refresh(readings, batch, months, batch_id)
-        batch.unpersist()
-
-    return (stream.writeStream.foreachBatch(upsert)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
-
-
-def late_arrival_stream(stream: DataFrame, table_root: str, checkpoint: str,
-                        late_hours: float = 48.0) -> StreamingQuery:
-    spark = stream.sparkSession
-    files = _Files(spark)
-    lateness = seconds_after_day_end() / 3600.0
-    late = (stream.withColumn("_lateness", lateness)
-            .filter(F.col("_lateness") > F.lit(late_hours))
-            .dropDuplicates(READING_COLUMNS))
-    counts = (late.groupBy("meter_id", reading_day().alias("date"))
-              .agg(F.count(F.lit(1)).alias("late_rows"), F.max("_lateness").alias("max_lateness_hours"),
-                   F.min("received_at").alias("first_late_received_at")))
-
-    def merge(updates: DataFrame, batch_id: int) -> None:
-        target = f"{table_root}/v={batch_id:09d}"
-        if files.exists(f"{target}/_SUCCESS"):
-            return
-        versions = sorted(n for n in files.names(table_root) if n.startswith("v=") and n < f"v={batch_id:09d}"
-                          and files.exists(f"{table_root}/{n}/_SUCCESS"))
-        out = updates
-        if versions:
-            old = spark.read.parquet(f"{table_root}/{versions[-1]}")
-            out = old.join(updates.select("meter_id", "date"), ["meter_id", "date"], "left_anti").unionByName(updates)
-        out.write.mode("overwrite").parquet(target)
-
-    return (counts.writeStream.outputMode("update").foreachBatch(merge)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True)
-            .start())
-
-
-def latest_version(spark: SparkSession, table_root: str) -> DataFrame | None:
-    files = _Files(spark)
-    versions = sorted(n for n in files.names(table_root) if n.startswith("v=")
-                      and files.exists(f"{table_root}/{n}/_SUCCESS"))
-    return spark.read.parquet(f"{table_root}/{versions[-1]}") if versions else None
+        readings.apply(batch, batch_id)
+        daily.refresh(readings, batch, batch_id)
+
+    return _run(stream, upsert, checkpoint)
+
+
+def late_arrival_stream(stream: DataFrame, store_root: str, checkpoint: str, late_hours: float = 48.0) -> StreamingQuery:
+    """Store the rows that arrive more than ``late_hours`` after the end of their day.
+
+    The rows are kept in a table, not in the stream's state, so rows of any
+    lateness are told from repeats at no cost to the stream.
+    """
+    store = LateStore(stream.sparkSession, store_root)
+    late = stream.filter(seconds_after_day_end() > F.lit(late_hours * 3600)).select(*READING_COLUMNS)
+    return _run(late, store.add, checkpoint)

@@ -1,11 +1,11 @@
-"""Stored tables updated batch by batch, with commit markers for exactly-once upserts.
-
-Both stores are Parquet tables partitioned by the month of the reading day.
-A batch rewrites only the months it touches (dynamic partition overwrite),
-staged first so that an interrupted commit can be finished from the staged
-copy.  A marker file per batch id records the commit; re-applying a committed
-batch is skipped, and re-applying any batch is harmless anyway because the
-merge rules are idempotent.
+"""Stored tables of meter-days that grow by one folder per batch.
+
+A batch writes the meter-days it touches, whole, into a folder of its own, and
+leaves every other stored row alone.  On reading, a meter-day comes from the
+latest batch that holds it.  Spark marks a finished folder, so a batch that was
+stopped is written again and one that was finished is skipped.  Inside a batch's
+folder rows are parted by the month of their day, and a batch reads back only
+the months it touches.
 """
 
 from __future__ import annotations
@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.operators.readings import READING_COLUMNS, current_readings, daily_rollup, reading_day
+from voltframe.sources.schemas import METER_READINGS
 
 MONTH = "month_key"
+METER_DAY = ["meter_id", "date"]
 
 
 def month_key(date_col):
@@ -37,9 +39,16 @@ class _Files:
         fs, p = self._fs(path)
         return bool(fs.exists(p))
 
-    def touch(self, path: str) -> None:
+    def is_folder(self, path: str) -> bool:
         fs, p = self._fs(path)
-        fs.create(p, True).close()
+        return bool(fs.getFileStatus(p).isDirectory())
+
+    def version(self, path: str) -> str:
+        """Size and time of a file, or of a folder and the marker that ends a write into it."""
+        fs, p = self._fs(path)
+        marker = self._jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
+        found = [fs.getFileStatus(x) for x in (p, marker) if fs.exists(x)]
+        return "|".join(f"{s.getLen()}:{s.getModificationTime()}" for s in found)
 
     def rename(self, src: str, dst: str) -> bool:
         """Move ``src`` to ``dst`` unless ``dst`` exists (first writer wins)."""
@@ -57,98 +66,100 @@ class _Files:
         return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
-class _MonthPartitionedStore:
+class BatchStore:
+    """Meter-days under ``root``, one folder per batch; ``columns`` is their schema without ``date``."""
+
+    columns: str
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.table = f"{self.root}/table"
         self.files = _Files(spark)
 
-    def committed(self) -> list[int]:
-        return sorted(int(n) for n in self.files.names(f"{self.root}/commits") if n.isdigit())
+    def finished(self) -> list[int]:
+        """Numbers of the batches stored in full."""
+        numbers = [int(n.removeprefix("batch=")) for n in self.files.names(self.root) if n.startswith("batch=")]
+        return sorted(n for n in numbers if self.files.exists(f"{self.root}/batch={n}/_SUCCESS"))
 
-    def last_committed(self) -> int:
-        done = self.committed()
-        return done[-1] if done else -1
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        # Rebalancing gathers each month's rows but splits a month that is large.
+        (rows.withColumn(MONTH, month_key(F.col("date"))).hint("rebalance", MONTH)
+         .write.mode("overwrite").partitionBy(MONTH).parquet(f"{self.root}/batch={batch_id}"))
 
-    def is_committed(self, batch_id: int) -> bool:
-        return self.files.exists(f"{self.root}/commits/{batch_id}")
+    def _read(self, batches: list[int]) -> DataFrame:
+        schema = f"{self.columns}, date date, batch int, {MONTH} int"
+        if not batches:
+            return self.spark.createDataFrame([], schema)
+        return (self.spark.read.schema(schema).option("basePath", self.root)
+                .parquet(*(f"{self.root}/batch={n}" for n in batches)))
 
-    def read(self) -> DataFrame | None:
-        if not self.committed():
-            return None
-        return self.spark.read.parquet(self.table)
+    def of_batch(self, batch_id: int) -> DataFrame:
+        """The meter-days as one batch left them."""
+        return self._read([batch_id]).drop("batch", MONTH)
 
-    def _months_touched(self, batch: DataFrame, date_col) -> list[int]:
-        # One value per calendar month: bounded by the span of the calendar.
-        rows = batch.select(month_key(date_col).alias("m")).distinct().collect()
-        return sorted(r["m"] for r in rows if r["m"] is not None)
+    def latest(self, months: list[int] | None = None, before: int | None = None) -> DataFrame:
+        """Every meter-day as its latest batch left it, of some months or before some batch if given."""
+        rows = self._read([n for n in self.finished() if before is None or n < before])
+        if months is not None:
+            rows = rows.filter(F.col(MONTH).isin(months))
+        newest = rows.groupBy(*METER_DAY).agg(F.max("batch").alias("batch"))
+        return rows.join(newest, [*METER_DAY, "batch"], "left_semi").drop("batch", MONTH)
 
-    def _old(self, months: list[int]) -> DataFrame | None:
-        cur = self.read()
-        return None if cur is None else cur.filter(F.col(MONTH).isin(months))
 
-    def _commit(self, staged_path: str, batch_id: int) -> None:
-        # One writer per month: a month's rows land in one file instead of one per task.
-        staged = self.spark.read.parquet(staged_path).repartition(MONTH)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(MONTH).parquet(self.table))
-        self.files.touch(f"{self.root}/commits/{batch_id}")
+def touched_months(batch: DataFrame) -> list[int]:
+    """Months of the batch's reading days: as many as the calendar has at most."""
+    return sorted(r["m"] for r in batch.select(month_key(reading_day()).alias("m")).distinct().collect())
 
 
-class ReadingsStore(_MonthPartitionedStore):
+class ReadingsStore(BatchStore):
     """The current version of every reading, maintained by repeatable upserts."""
 
-    def apply(self, batch: DataFrame, batch_id: int) -> list[int] | None:
-        """Upsert a batch of raw readings; returns the months it rewrote (None if
-        the batch was already committed)."""
-        if self.is_committed(batch_id):
-            return None
-        staged = f"{self.root}/staging/{batch_id}"
+    columns = "meter_id long, reading_ts timestamp_ntz, load_mw double, quality string, received_at timestamp"
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert raw readings; does nothing if the batch is stored already."""
+        if batch_id in self.finished():
+            return
         batch = batch.select(*READING_COLUMNS)
-        months = self._months_touched(batch, reading_day())
-        if not self.files.exists(f"{staged}/_SUCCESS"):
-            old = self._old(months)
-            rows = batch if old is None else batch.unionByName(old.select(*READING_COLUMNS))
-            cur = current_readings(rows).drop("_day").withColumn(MONTH, month_key(reading_day()))
-            cur.write.mode("overwrite").parquet(staged)
-        self._commit(staged, batch_id)
-        return months
-
-    def current(self) -> DataFrame | None:
-        t = self.read()
-        return None if t is None else t.select(*READING_COLUMNS)
-
-
-class DailyStore(_MonthPartitionedStore):
-    """The daily roll-up kept current from a ReadingsStore, month by month."""
-
-    def refresh(self, readings: ReadingsStore, batch: DataFrame, months: list[int], batch_id: int) -> None:
-        """Recompute the touched months from the current readings; the latest
-        arrival per meter-day also counts rows the batch superseded."""
-        if self.is_committed(batch_id):
+        touched = batch.select("meter_id", reading_day().alias("date")).distinct()
+        stored = self.latest(touched_months(batch), before=batch_id).join(touched, METER_DAY, "left_semi")
+        rows = current_readings(batch.unionByName(stored.select(*READING_COLUMNS)))
+        self._write(rows.withColumnRenamed("_day", "date"), batch_id)
+
+    def current(self) -> DataFrame:
+        return self.latest().select(*READING_COLUMNS)
+
+
+class DailyStore(BatchStore):
+    """The daily roll-up of a readings store, with the latest arrival of each meter-day."""
+
+    columns = ("meter_id long, electricity_total double, electricity_mean double, electricity_max double, "
+               "electricity_min double, n_readings long, last_received_at timestamp")
+
+    def refresh(self, readings: ReadingsStore, batch: DataFrame, batch_id: int) -> None:
+        """Recompute the meter-days that the batch touched, once ``readings`` has it."""
+        if batch_id in self.finished():
             return
-        staged = f"{self.root}/staging/{batch_id}"
-        if not self.files.exists(f"{staged}/_SUCCESS"):
-            # The store already holds only current versions: roll them up directly.
-            cur = readings.read().filter(F.col(MONTH).isin(months)).select(*READING_COLUMNS)
-            fresh = daily_rollup(cur, with_last_received=True)
-            arrivals = (batch.groupBy("meter_id", reading_day().alias("date"))
-                        .agg(F.max("received_at").alias("_batch_last")))
-            old = self._old(months)
-            if old is not None:
-                prior = old.select("meter_id", "date", F.col("last_received_at").alias("_old_last"))
-                arrivals = arrivals.join(prior, ["meter_id", "date"], "full")
-            else:
-                arrivals = arrivals.withColumn("_old_last", F.lit(None).cast("timestamp"))
-            merged = (fresh.join(arrivals, ["meter_id", "date"], "left")
-                      .withColumn("last_received_at",
-                                  F.greatest("last_received_at", "_batch_last", "_old_last"))
-                      .drop("_batch_last", "_old_last")
-                      .withColumn(MONTH, month_key(F.col("date"))))
-            merged.write.mode("overwrite").parquet(staged)
-        self._commit(staged, batch_id)
-
-    def current(self) -> DataFrame | None:
-        t = self.read()
-        return None if t is None else t.drop(MONTH)
+        arrived = batch.select("meter_id", reading_day().alias("date"), F.col("received_at").alias("last_received_at"))
+        earlier = self.latest(touched_months(batch), before=batch_id).select(*METER_DAY, "last_received_at")
+        # Superseded rows count as arrivals too, so the latest one is kept apart from the readings.
+        last = arrived.unionByName(earlier).groupBy(*METER_DAY).agg(F.max("last_received_at").alias("last_received_at"))
+        self._write(daily_rollup(readings.of_batch(batch_id)).join(last, METER_DAY), batch_id)
+
+    def current(self) -> DataFrame:
+        names = [c.split()[0] for c in self.columns.split(", ")]
+        return self.latest().select("meter_id", "date", *names[1:])
+
+
+class LateStore:
+    """Late rows as the stream delivered them, one folder per batch."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.root = spark, root
+
+    def add(self, late: DataFrame, batch_id: int) -> None:
+        """Store a batch's late rows; a batch that comes again replaces its own folder."""
+        late.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def rows(self) -> DataFrame:
+        return self.spark.read.schema(METER_READINGS).parquet(f"{self.root}/batch=*")
