@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.llm.running import shuffled_chunk, with_running_total
-from voltframe.session import shared_dir
+from voltframe.plans.storage import store
+from voltframe.session import new_run_dir, shared_dir
 
 BLOCK_WORDS = 2048
 MOST_REPEATS = 3
@@ -90,7 +91,8 @@ def mix_sources(sizes: DataFrame, weights: list[int], block_words: int = BLOCK_W
     Slices: ``position``, ``row``, ``turn``, ``from_word``, ``n_words``.
     Documents without words are in no slice; an empty table gives no slices.
     """
-    targets = source_targets(sizes, weights, most_repeats).checkpoint()
+    # A stored table's size is known, so Spark can join it without moving the documents by source.
+    targets = store(source_targets(sizes, weights, most_repeats), new_run_dir(sizes.sparkSession, "targets"))
     total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("n")).first()["n"]
     numbered = (sizes.filter("size > 0").withColumnRenamed("source", "__source")
                 .join(targets.select("source", "source_no"), F.col("__source").eqNullSafe(F.col("source")))

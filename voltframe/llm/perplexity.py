@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from voltframe.llm.arrow import in_groups, map_rows
 from voltframe.llm.char_model import CharModel, count_grams, gram_keys
+from voltframe.plans.storage import store
 from voltframe.session import new_run_dir, shared_dir
 
 SYMBOLS = "#*$%&|<>"
@@ -129,6 +130,8 @@ def with_verdict(scored: DataFrame) -> DataFrame:
     bands = (scored.filter("NOT base_failed").groupBy("lang").agg(quartiles.alias("q"))
              .select(F.col("lang").alias("__lang"), F.col("q")[1].alias("middle"),
                      (F.col("q")[2] - F.col("q")[0]).alias("spread")))
+    # A stored table's size is known, so Spark sends it to all tasks if it is small, and no text is moved.
+    bands = store(bands, new_run_dir(scored.sparkSession, "bands"))
     width = F.col("spread") * BAND_RANGES + BAND_CHANCE / F.sqrt(F.greatest("scored_chars", F.lit(1)))
     inside = F.col("log_perplexity").between(F.col("middle") - width, F.col("middle") + width)
     return (scored.join(bands, F.col("lang").eqNullSafe(F.col("__lang")), "left")
