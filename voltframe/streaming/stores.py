@@ -2,15 +2,17 @@
 
 A batch writes the meter-days it touches, whole, into a folder of its own, and
 leaves every other stored row alone.  On reading, a meter-day comes from the
-latest batch that holds it.  Spark marks a finished folder, so a batch that was
-stopped is written again and one that was finished is skipped.  Inside a batch's
+latest batch that holds it.  A folder gets its name once it is whole, so a batch
+that was stopped is written again and one that was finished is skipped.  Inside a batch's
 folder rows are parted by the month of their day, and a batch reads back only
 the months it touches.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.operators.readings import READING_COLUMNS, current_readings, daily_rollup, reading_day
@@ -59,6 +61,15 @@ class _Files:
         fs.mkdirs(d.getParent())
         return bool(fs.rename(s, d))
 
+    def publish(self, writer: DataFrameWriter, root: str, batch_id: int) -> None:
+        """Write a batch into a folder of its own and give it its name once it is whole.
+
+        A stopped attempt stays unseen, and a batch that is there already stays as it is.
+        """
+        attempt = f"{root}/_attempts/{uuid.uuid4().hex}"
+        writer.parquet(attempt)
+        self.rename(attempt, f"{root}/batch={batch_id}")
+
     def names(self, path: str) -> list[str]:
         fs, p = self._fs(path)
         if not fs.exists(p):
@@ -83,8 +94,8 @@ class BatchStore:
 
     def _write(self, rows: DataFrame, batch_id: int) -> None:
         # Rebalancing gathers each month's rows but splits a month that is large.
-        (rows.withColumn(MONTH, month_key(F.col("date"))).hint("rebalance", MONTH)
-         .write.mode("overwrite").partitionBy(MONTH).parquet(f"{self.root}/batch={batch_id}"))
+        by_month = rows.withColumn(MONTH, month_key(F.col("date"))).hint("rebalance", MONTH)
+        self.files.publish(by_month.write.partitionBy(MONTH), self.root, batch_id)
 
     def _read(self, batches: list[int]) -> DataFrame:
         schema = f"{self.columns}, date date, batch int, {MONTH} int"
@@ -155,11 +166,11 @@ class LateStore:
     """Late rows as the stream delivered them, one folder per batch."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self.spark, self.root = spark, root
+        self.spark, self.root, self.files = spark, root, _Files(spark)
 
     def add(self, late: DataFrame, batch_id: int) -> None:
-        """Store a batch's late rows; a batch that comes again replaces its own folder."""
-        late.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+        """Store a batch's late rows; a batch that comes again changes nothing."""
+        self.files.publish(late.write, self.root, batch_id)
 
     def rows(self) -> DataFrame:
         return self.spark.read.schema(METER_READINGS).parquet(f"{self.root}/batch=*")
