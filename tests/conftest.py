@@ -10,7 +10,7 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from voltframe.session import ensure_shared_dir, local_session  # noqa: E402
+from voltframe.session import ensure_shared_dir, local_session
 
 TABLE_NAMES = ["meter_readings", "meters", "weather_stations", "weather_payloads", "load_exports"]
 

@@ -1,7 +1,6 @@
 """Job-level checks on the small data folders: SQL comparisons and laws."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from conftest import assert_frame_matches, duck
 from voltframe.plans import (

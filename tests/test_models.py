@@ -3,7 +3,6 @@ import datetime as dt
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from voltframe.functions.stats import forecast_metrics
 from voltframe.operators import features as ft

@@ -11,7 +11,6 @@ from voltframe.operators import forecast as fc
 from voltframe.plans.merged import merged_daily_dataset
 from voltframe.plans.modelling import PreparedData, feature_frame_build, prepare
 from voltframe.plans.storage import store_for_job
-from voltframe.session import new_run_dir
 
 PRED_COLS = ["meter_id", "date", "truth", "prev", "pred"]
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from voltframe.operators.merge import (
     MERGED_COLUMNS, column_fill_report, date_spine as spine_days, drop_sparse_columns,
