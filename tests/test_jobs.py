@@ -4,7 +4,7 @@ import pytest
 
 from conftest import assert_frame_matches, duck
 from voltframe.plans import (
-    daily, forecasting, incremental, ingest, merged, modelling, profiles, reference_sql, temperature,
+    daily, forecasting, hourly, incremental, ingest, merged, modelling, profiles, reference_sql, temperature,
 )
 
 
@@ -50,6 +50,9 @@ from voltframe.plans import (
     ("temperature_curves", temperature.temperature_curves, ["meter_id", "model", "point"]),
     ("prepared_dataset_store", modelling.prepared_dataset_store, ["meter_id", "date"]),
     ("hourly_load_shape", ingest.hourly_load_shape, ["meter_id", "season", "day_type", "hour"]),
+    ("interval_load_repair", hourly.interval_load_repair, ["meter_id", "hour_start"]),
+    ("coincident_peak_shares", hourly.coincident_peak_shares, ["month", "meter_id"]),
+    ("weather_normalized_load", temperature.weather_normalized_load, ["meter_id", "year", "month"]),
     ("readings_ingest_validate", ingest.readings_ingest_validate,
      ["meter_id", "reading_ts", "received_at", "quality", "load_mw", "reject_reason"]),
 ])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.functions.calendar import SEASONS
@@ -62,6 +62,20 @@ def feature_columns(available: Sequence[str]) -> list[str]:
     return out
 
 
+def same_day_terms(available: Sequence[str], base_temp: float = 18.0) -> dict[str, Column]:
+    """The temperature terms and season indicators that the available columns allow."""
+    cols = {}
+    if "tavg" in available:
+        cols["CDD"], cols["HDD"] = degree_days(F.col("tavg"), base_temp)
+        cols["tavg_sq"] = F.pow(F.col("tavg"), 2)
+    if "tmax" in available and "tmin" in available:
+        cols["temp_range"] = F.col("tmax") - F.col("tmin")
+    if "season" in available:
+        for s in SEASONS:
+            cols[f"season_{s}"] = F.col("season").eqNullSafe(s).cast("int")
+    return cols
+
+
 def build_features(merged: DataFrame, keys: Sequence[str] = KEYS, y: str = "electricity_total",
                    base_temp: float = 18.0) -> DataFrame:
     """Add the target change and every model input, then drop incomplete rows.
@@ -85,15 +99,7 @@ def build_features(merged: DataFrame, keys: Sequence[str] = KEYS, y: str = "elec
         cols[f"rolling_min_{k}"] = F.when(full, F.min(y).over(frame))
     for k in DIFF_LAGS:
         cols[f"diff_lag_{k}"] = F.lag(y, k).over(w) - F.lag(y, k + 1).over(w)
-    if "tavg" in merged.columns:
-        cdd, hdd = degree_days(F.col("tavg"), base_temp)
-        cols["CDD"], cols["HDD"] = cdd, hdd
-        cols["tavg_sq"] = F.pow(F.col("tavg"), 2)
-    if "tmax" in merged.columns and "tmin" in merged.columns:
-        cols["temp_range"] = F.col("tmax") - F.col("tmin")
-    if "season" in merged.columns:
-        for s in SEASONS:
-            cols[f"season_{s}"] = F.col("season").eqNullSafe(s).cast("int")
+    cols |= same_day_terms(merged.columns, base_temp)
     feats = feature_columns(merged.columns)
     loads = [c for c in LOAD_COLUMNS if c in merged.columns]
     out = merged.select(*keys, "date", *loads,

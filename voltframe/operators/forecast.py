@@ -18,7 +18,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltframe.operators.features import DIFF_LAGS, LAGS, TARGET, WINDOWS
+from voltframe.functions.stats import forecast_metrics
+from voltframe.operators.features import DIFF_LAGS, LAGS, LOAD_DERIVED, TARGET, WINDOWS
 from voltframe.session import ship_by_value
 
 KEYS = ("meter_id",)
@@ -150,6 +151,60 @@ def bias_corrected(val_preds: DataFrame, test_preds: DataFrame, keys: Sequence[s
             .select(*keys, "date", "truth", "pred", "bias", (F.col("pred") + F.col("bias")).alias("pred_corrected")))
 
 
+def prediction_ranges(val_preds: DataFrame, test_preds: DataFrame, low: float = 0.05, high: float = 0.95,
+                      keys: Sequence[str] = KEYS) -> DataFrame:
+    """Test predictions with the range that the series' validation errors (truth - pred) span
+    between two quantiles, and whether the true load falls outside it.
+
+    Range and flag are null for a series without validation predictions.
+    """
+    keys = list(keys)
+    error = F.col("truth") - F.col("pred")
+    spread = val_preds.groupBy(*keys).agg(F.percentile(error, F.lit(low)).alias("_low"),
+                                          F.percentile(error, F.lit(high)).alias("_high"))
+    lower, upper = F.col("pred") + F.col("_low"), F.col("pred") + F.col("_high")
+    outside = (F.col("truth") < lower) | (F.col("truth") > upper)
+    return (test_preds.join(spread, keys, "left")
+            .select(*keys, "date", "truth", "pred", lower.alias("lower"), upper.alias("upper"),
+                    outside.cast("int").alias("is_outside")))
+
+
+def target_ablation(prepared: DataFrame, scalers: DataFrame, features: Sequence[str], warmup: int = 28,
+                    keys: Sequence[str] = KEYS) -> DataFrame:
+    """Test scores per series of a linear model of the load level, of the same model shifted by
+    its mean validation error, and of a model of the day-over-day change.
+
+    A day's inputs are those of the row before it: same-day inputs hold the previous
+    load, with which all three would be nearly one model.  Series without samples in
+    every split are left out.
+    """
+    keys = list(keys)
+    w = Window.partitionBy(*keys, "split").orderBy("date")
+    samples = (with_split_position(prepared, keys)
+               .select(*keys, "date", "split", "split_position", "truth", "prev", "target_scaled",
+                       *[F.lag(f).over(w).alias(f) for f in features])
+               .filter(F.col("split_position") >= warmup))
+    train = samples.filter("split = 'train'")
+    level = fit_linear(train, features, keys, "truth").select(*keys, F.struct("intercept", "coef").alias("_level"))
+    change = fit_linear(train, features, keys).select(*keys, F.struct("intercept", "coef").alias("_change"))
+    by_level = linear_output(features, F.col("_level.intercept"), F.col("_level.coef"))
+    by_change = linear_output(features, F.col("_change.intercept"), F.col("_change.coef"))
+    preds = (samples.filter("split <> 'train'").join(level, keys).join(change, keys)
+             .join(scalers.select(*keys, f"{TARGET}__mean", f"{TARGET}__scale"), keys)
+             .select(*keys, "split", "truth", by_level.alias("level"),
+                     unscale_change(F.col("prev"), by_change).alias("difference")))
+    val_error = F.when(F.col("split") == "val", F.col("truth") - F.col("level"))
+    test = (preds.withColumn("_bias", F.avg(val_error).over(Window.partitionBy(*keys)))
+            .filter("split = 'test' AND _bias IS NOT NULL")
+            .withColumn("level_bias_corrected", F.col("level") + F.col("_bias")))
+    strategies = ["level", "level_bias_corrected", "difference"]
+    long = test.select(*keys, "truth", F.explode(F.array(*[
+        F.struct(F.lit(s).alias("strategy"), F.col(s).alias("pred")) for s in strategies])).alias("_p")
+    ).select(*keys, "_p.strategy", "truth", "_p.pred")
+    return (long.groupBy(*keys, "strategy").agg(*forecast_metrics(), F.avg(F.col("pred") - F.col("truth")).alias("mean_bias"))
+            .drop("rmse", "mae"))
+
+
 def load_derived_features(y: np.ndarray, t: int) -> dict[str, float]:
     """Lags, rolling statistics and change lags of day ``t`` from the load history
     ``y`` (rows before ``t``), the same definitions as the feature frame."""
@@ -217,3 +272,23 @@ def recursive_linear(tail: DataFrame, features: Sequence[str], keys: Sequence[st
         return out
 
     return tail.groupBy(*keys).applyInPandas(run, out_schema)
+
+
+def forecast_ahead(known: DataFrame, future: DataFrame, models: DataFrame, scalers: DataFrame,
+                   features: Sequence[str], keys: Sequence[str] = KEYS) -> DataFrame:
+    """Forecast the days of ``future``, which follow each series' ``known`` loads.
+
+    ``future`` holds the inputs that do not come from the load; a missing one takes
+    its training mean.  Each forecast joins the history of the days after it.
+    """
+    keys, features = list(keys), list(features)
+    latest = Window.partitionBy(*keys).orderBy(F.col("date").desc())
+    no_load = F.lit(None).cast("double")
+    past = (known.withColumn("_back", F.row_number().over(latest)).filter(F.col("_back") <= history_needed())
+            .select(*keys, "date", "electricity_total", F.lit(0).alias("horizon"), *[no_load.alias(f) for f in features]))
+    inputs = [no_load.alias(f) if f in LOAD_DERIVED
+              else F.coalesce(F.col(f).cast("double"), F.col(f"{f}__mean")).alias(f) for f in features]
+    ahead = future.join(scalers, keys).select(*keys, "date", no_load.alias("electricity_total"),
+                                              F.lit(1).alias("horizon"), *inputs)
+    tail = past.unionByName(ahead).join(models.select(*keys, "intercept", "coef"), keys).join(scalers, keys)
+    return recursive_linear(tail, features, keys).select(*keys, "date", F.col("recursive_pred").alias("pred"))

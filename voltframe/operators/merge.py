@@ -113,3 +113,20 @@ def zone_rollup(daily: DataFrame, meters_clean: DataFrame) -> DataFrame:
             .groupBy("zone_code", "date")
             .agg(F.sum("electricity_total").alias("zone_total"),
                  F.count("electricity_total").alias("meters_reporting")))
+
+
+def zone_stations(meters: DataFrame) -> DataFrame:
+    """The station that most meters of a zone name (ties: the lowest id); a null zone is a zone."""
+    votes = meters.filter("station_id IS NOT NULL").groupBy("zone_code", "station_id").count()
+    most = F.min_by("station_id", F.struct(-F.col("count"), F.col("station_id")))
+    return votes.groupBy("zone_code").agg(most.alias("station_id"))
+
+
+def merge_zones(zones: DataFrame, meters: DataFrame, weather: DataFrame) -> DataFrame:
+    """Daily zone load with the weather of the zone's station and the calendar, gaps filled."""
+    stations = zone_stations(meters).withColumnRenamed("zone_code", "_zone")
+    joined = (zones.select("zone_code", "date", "zone_total")
+              .join(stations, F.col("zone_code").eqNullSafe(F.col("_zone")), "left")
+              .join(weather.select("station_id", "date", *WEATHER_COLUMNS), ["station_id", "date"], "left")
+              .select("zone_code", "date", "zone_total", *WEATHER_COLUMNS, *calendar_columns("date")))
+    return fill_gaps(joined, keys=["zone_code"])

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voltframe.operators.merge import fill_gaps
+from voltframe.operators.merge import fill_gaps, zone_stations
 
 KEYS = ("meter_id",)
 BASES = [5.0 + 0.5 * i for i in range(40)]
@@ -92,13 +92,6 @@ def balance_point(df: DataFrame, y: str = "electricity_total", t: str = "tavg",
                        F.col("_r2").alias("r2"))
 
 
-def zone_stations(meters: DataFrame) -> DataFrame:
-    """The station that most meters of a zone name (ties: the lowest id); a null zone is a zone."""
-    votes = meters.filter("station_id IS NOT NULL").groupBy("zone_code", "station_id").count()
-    most = F.min_by("station_id", F.struct(-F.col("count"), F.col("station_id")))
-    return votes.groupBy("zone_code").agg(most.alias("station_id"))
-
-
 def zone_balance_point(zones: DataFrame, meters: DataFrame, weather: DataFrame) -> DataFrame:
     """``balance_point`` of each zone's daily total against its station's mean temperature.
 
@@ -117,6 +110,34 @@ def zone_balance_point(zones: DataFrame, meters: DataFrame, weather: DataFrame)
     return fits.withColumn("zone_code", F.nullif("zone_code", F.lit("\0")))
 
 
+def weather_normalized(df: DataFrame, fits: DataFrame, meters: DataFrame, weather: DataFrame,
+                       y: str = "electricity_total", t: str = "tavg") -> DataFrame:
+    """Monthly load per meter, as it was and as it would have been in normal weather.
+
+    A day's load changes by the difference between the fitted effect of its own
+    temperature and the mean effect of the station's temperatures on the same month
+    and day in all years.  Days without any such temperature are left out.
+    """
+    def effect(temp):
+        return (F.col("heating_slope") * F.greatest(F.col("base") - temp, F.lit(0.0))
+                + F.col("cooling_slope") * F.greatest(temp - F.col("base"), F.lit(0.0)))
+
+    same_day = ["station_id", "_month", "_day"]
+    in_all_years = (weather.filter("tavg IS NOT NULL")
+                    .groupBy("station_id", F.month("date").alias("_month"), F.dayofmonth("date").alias("_day"))
+                    .agg(F.collect_list("tavg").alias("_temps")))
+    days = (_pairs(df, y, t).select("meter_id", "date", F.col(y).alias("_y"), F.col(t).alias("_t"))
+            .join(fits.select("meter_id", "base", "heating_slope", "cooling_slope"), "meter_id")
+            .join(meters.select("meter_id", "station_id"), "meter_id")
+            .withColumn("_month", F.month("date")).withColumn("_day", F.dayofmonth("date"))
+            .join(in_all_years, same_day))
+    usual = F.aggregate("_temps", F.lit(0.0), lambda total, temp: total + effect(temp)) / F.size("_temps")
+    return (days.withColumn("_normal", F.col("_y") - effect(F.col("_t")) + usual)
+            .groupBy("meter_id", F.year("date").alias("year"), F.col("_month").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n_days"), F.sum("_y").alias("actual_total"),
+                 F.sum("_normal").alias("normalized_total")))
+
+
 def temperature_curves(df: DataFrame, linear: DataFrame, quadratic: DataFrame, degree_day: DataFrame,
                        points: int = 100, y: str = "electricity_total", t: str = "tavg",
                        keys: Sequence[str] = KEYS) -> DataFrame:

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from voltframe.functions.calendar import with_calendar
 from voltframe.operators import evaluate as ev
 from voltframe.operators import features as ft
 from voltframe.operators import forecast as fc
-from voltframe.plans.merged import merged_daily_dataset
+from voltframe.operators.combine import align_predictions
+from voltframe.plans.ingest import meter_catalog, station_weather
+from voltframe.plans.merged import MERGED_INPUTS, merged_daily_dataset
 from voltframe.plans.modelling import PreparedData, feature_frame_build, prepare
-from voltframe.plans.storage import store_for_job
+from voltframe.plans.storage import export_csv, stage_table, store_for_job
 
 PRED_COLS = ["meter_id", "date", "truth", "prev", "pred"]
 
@@ -28,10 +31,12 @@ def seasonal_naive_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def fit_linear_models(spark: SparkSession, p: PreparedData) -> DataFrame:
-    """Fit and store one linear model per meter, with its ordered feature list."""
-    models = fc.fit_linear(p.rows.filter("split = 'train'"), p.features)
-    models = models.withColumn("features", F.array(*[F.lit(f) for f in p.features]))
-    return store_for_job(spark, "linear_models", {"models": models})["models"]
+    """One linear model per meter with its ordered feature list, fitted once per version of the inputs."""
+    def fit():
+        models = fc.fit_linear(p.rows.filter("split = 'train'"), p.features)
+        return models.withColumn("features", F.array(*[F.lit(f) for f in p.features]))
+
+    return stage_table(spark, "linear_models", p.path, MERGED_INPUTS, fit)
 
 
 def _linear_preds(p: PreparedData, models: DataFrame, split: str = "test") -> DataFrame:
@@ -44,8 +49,7 @@ def linear_forecast_fleet(spark: SparkSession, base_dir: str) -> DataFrame:
     return _linear_preds(p, fit_linear_models(spark, p))
 
 
-def pooled_linear_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
-    p = prepare(spark, base_dir)
+def _pooled_preds(p: PreparedData) -> DataFrame:
     intercept, coef = fc.fit_pooled_linear(p.rows.filter("split = 'train'"), p.features)
     rows = fc.scored(p.rows, "test").join(p.scalers.select("meter_id", f"{ft.TARGET}__mean", f"{ft.TARGET}__scale"),
                                           "meter_id")
@@ -53,6 +57,10 @@ def pooled_linear_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.withColumn("pred", fc.unscale_change(F.col("prev"), fitted)).select(*PRED_COLS)
 
 
+def pooled_linear_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _pooled_preds(prepare(spark, base_dir))
+
+
 def baseline_predictions(spark: SparkSession, p: PreparedData) -> DataFrame:
     linear = _linear_preds(p, fit_linear_models(spark, p)).withColumn("model", F.lit("linear"))
     return _naive(p).unionByName(linear)
@@ -75,13 +83,58 @@ def bias_correction(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def forecast_metrics_fleetwide(spark: SparkSession, base_dir: str) -> DataFrame:
     p = prepare(spark, base_dir)
-    preds = baseline_predictions(spark, p)
-    intercept, coef = fc.fit_pooled_linear(p.rows.filter("split = 'train'"), p.features)
-    rows = fc.scored(p.rows, "test").join(p.scalers.select("meter_id", f"{ft.TARGET}__mean", f"{ft.TARGET}__scale"),
-                                          "meter_id")
-    pooled = (rows.withColumn("pred", fc.unscale_change(F.col("prev"), fc.linear_output(p.features, F.lit(intercept), coef)))
-              .select(*PRED_COLS).withColumn("model", F.lit("pooled_linear")))
-    return ev.fleetwide(preds.unionByName(pooled))
+    pooled = _pooled_preds(p).withColumn("model", F.lit("pooled_linear"))
+    return ev.fleetwide(baseline_predictions(spark, p).unionByName(pooled))
+
+
+def forecast_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Linear forecasts with a 90% range from validation errors; stores how many days it holds."""
+    p = prepare(spark, base_dir)
+    models = fit_linear_models(spark, p)
+    ranges = fc.prediction_ranges(_linear_preds(p, models, "val"), _linear_preds(p, models, "test"))
+    stored = store_for_job(spark, "forecast_intervals", {"ranges": ranges})["ranges"]
+    inside = stored.groupBy("meter_id").agg((1 - F.avg("is_outside")).alias("share_inside"))
+    store_for_job(spark, "forecast_interval_coverage", {"coverage": inside})
+    return stored
+
+
+def linear_target_ablation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Does a linear model forecast better from the load level or from its daily change?"""
+    p = prepare(spark, base_dir)
+    table = fc.target_ablation(p.rows, p.scalers, p.features)
+    return store_for_job(spark, "linear_target_ablation", {"scores": table})["scores"]
+
+
+def future_load_forecast(spark: SparkSession, base_dir: str, days: int = 30) -> DataFrame:
+    """Daily load of the ``days`` days after each meter's last known one, stored."""
+    p = prepare(spark, base_dir)
+    known = merged_daily_dataset(spark, base_dir).filter("electricity_total IS NOT NULL")
+    last = known.groupBy("meter_id").agg(F.max("date").alias("_last"))
+    ahead = (last.withColumn("horizon", F.explode(F.sequence(F.lit(1), F.lit(days))))
+             .withColumn("date", F.date_add("_last", F.col("horizon"))))
+    future = (ahead.join(meter_catalog(spark, base_dir).select("meter_id", "station_id"), "meter_id", "left")
+              .join(station_weather(spark, base_dir), ["station_id", "date"], "left"))
+    future = with_calendar(future)
+    future = future.withColumns(ft.same_day_terms(future.columns))
+    preds = fc.forecast_ahead(known, future, fit_linear_models(spark, p), p.scalers, p.features)
+    out = preds.join(last, "meter_id").select("meter_id", "date", F.date_diff("date", "_last").alias("horizon"), "pred")
+    return store_for_job(spark, "future_forecast", {"forecast": out})["forecast"]
+
+
+def forecast_comparison_export(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All baseline forecasts side by side, exported as CSV with the scores and the modelling table.
+
+    Each run exports to a folder of its own, named by its time: the last one is current.
+    """
+    p = prepare(spark, base_dir)
+    naive = _naive(p)
+    side_by_side = align_predictions({
+        "persistence": naive.filter("model = 'persistence'"), "weekly_naive": naive.filter("model = 'weekly_naive'"),
+        "linear": _linear_preds(p, fit_linear_models(spark, p)), "pooled": _pooled_preds(p),
+    })
+    return export_csv(spark, "forecast_comparison", {
+        "comparison": side_by_side, "scores": baseline_holdout_scores(spark, base_dir),
+        "modelling_table": merged_daily_dataset(spark, base_dir)})["comparison"]
 
 
 def error_distribution(spark: SparkSession, base_dir: str) -> DataFrame:

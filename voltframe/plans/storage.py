@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from voltframe.session import new_run_dir
+from voltframe.session import new_run_dir, shared_dir
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
@@ -71,7 +72,6 @@ def stage_table(spark: SparkSession, name: str, base_dir: str, inputs: Sequence[
     ``spark.voltframe.reuseStages=false`` to rebuild every time.
     """
     from voltframe import __version__
-    from voltframe.session import shared_dir
     from voltframe.streaming.stores import _Files
 
     if spark.conf.get("spark.voltframe.reuseStages", "true").lower() == "false":
@@ -93,6 +93,20 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.csv(path, header=True, escape='"')
     else:
         writer.format(fmt).save(path)
+
+
+def export_csv(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Export tables as headed CSV files and read them back; CSV tells no empty text from a null.
+
+    A run never touches an earlier one's files: its folder is named by the time in
+    UTC, so the last name holds the current export.
+    """
+    made = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    root = f"{shared_dir(spark)}/voltframe/exports/{job}/{made}"
+    for name, df in tables.items():
+        write_table(df, f"{root}/{name}", "csv")
+    return {name: spark.read.schema(df.schema).csv(f"{root}/{name}", header=True, escape='"', multiLine=True)
+            for name, df in tables.items()}

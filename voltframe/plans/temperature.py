@@ -32,6 +32,13 @@ def zone_balance_point(spark: SparkSession, base_dir: str) -> DataFrame:
     return tm.zone_balance_point(zones, meters, station_weather(spark, base_dir))
 
 
+def weather_normalized_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monthly load per meter restated for normal weather, so that months and years compare."""
+    merged = merged_daily_dataset(spark, base_dir)
+    return tm.weather_normalized(merged, tm.balance_point(merged), meter_catalog(spark, base_dir),
+                                 station_weather(spark, base_dir))
+
+
 def temperature_curves(spark: SparkSession, base_dir: str) -> DataFrame:
     m = merged_daily_dataset(spark, base_dir)
     return tm.temperature_curves(m, tm.linear_fit(m), tm.quadratic_fit(m), tm.balance_point(m))
