@@ -49,18 +49,20 @@ def current_readings(readings: DataFrame, keys: Sequence[str] = ("meter_id",),
     row of that reading is superseded; otherwise every distinct row is current,
     so the repeated autumn hour keeps both readings.
 
-    With ``cluster_by_day`` the rows are hash-partitioned by (keys, day) once;
-    the resolution window and a later daily aggregate both reuse that
-    partitioning, so the readings are shuffled a single time.
+    With ``cluster_by_day`` the rows are hash-partitioned by (keys, day, second of
+    the minute).  Regular meters report on whole minutes, so a day of theirs stays
+    together and a later daily aggregate moves one partial row per day.  A feed that
+    reports at any instant is spread over sixty groups a day, however many rows it has.
     """
     keys = list(keys)
     r = (readings
          .withColumn("load_mw", nan_to_null(F.col("load_mw")))
          .withColumn("_day", reading_day())
+         .withColumn("_second", F.second("reading_ts"))
          .withColumn("_is_c", F.coalesce((F.col("quality") == "C").cast("int"), F.lit(0))))
     if cluster_by_day:
-        r = r.repartition(*keys, "_day")
-    w = (Window.partitionBy(*keys, "_day", "reading_ts")
+        r = r.repartition(*keys, "_day", "_second")
+    w = (Window.partitionBy(*keys, "_day", "_second", "reading_ts")
          .orderBy(F.col("_is_c").desc(), F.col("received_at").desc(),
                   F.col("load_mw").desc_nulls_last(), F.col("quality").asc_nulls_first()))
     rn = F.row_number().over(w)
