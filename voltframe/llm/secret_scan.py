@@ -14,12 +14,20 @@ from voltframe.llm.automaton import Scanner
 # Each kind of secret: the pattern of its spans, the group that must be long
 # enough, that length, and what a text with such a span must match (scanned for).
 _ASSIGNED = r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
+_KEY_BEGIN = "-----BEGIN [A-Z ]*PRIVATE KEY"
+# A private key runs to its END mark, whatever stands between but another key.  Where that is
+# missing it runs to the last line that looks like part of a key: real or escaped line ends and
+# fields such as Proc-Type may stand before and between long base64 lines, a short one may end them.
+_BREAK = r"(?:\\[nrt]|[^A-Za-z0-9+/=])*+"
+_PRIVATE_KEY = (
+    rf"{_KEY_BEGIN}(?: BLOCK)?-----(?:(?s:(?:(?!{_KEY_BEGIN}).)*?)-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    rf"|(?:(?:{_BREAK}[A-Z][A-Za-z-]*:\x20[^\n\\]*+)*+(?:{_BREAK}[A-Za-z0-9+/=]{{20,}}+)++)?"
+    r"""(?:(?:\\[nrt]|\s)++[A-Za-z0-9+/=]++(?=\s*?(?:[\n\\"']|\Z))){0,2})""")
 RULES = {
     "assign": (_ASSIGNED + "([A-Za-z0-9+/_.=-]+)", 1, 8, _ASSIGNED + "[A-Za-z0-9+/_.=-]{8}"),
     "access": ("AKIA[A-Z0-9]+", 0, 16, "AKIA[A-Z0-9]{12}"),
     "hex": ("[0-9a-f]+", 0, 32, "[0-9a-f]{32}"),
-    "private_key": ("-----BEGIN [A-Z ]*PRIVATE KEY-----[A-Za-z0-9+/=\\s]*(?:-----END [A-Z ]*PRIVATE KEY-----)?", 0, 0,
-                    "-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    "private_key": (_PRIVATE_KEY, 0, 0, _KEY_BEGIN),
     "git_token": ("gh[pousr]_[A-Za-z0-9]+", 0, 40, "gh[pousr]_[A-Za-z0-9]{8}"),
     "chat_token": ("xox[abprs]-[A-Za-z0-9-]+", 0, 20, "xox[abprs]-[A-Za-z0-9-]{8}"),
     "payment_key": ("[sr]k_live_[A-Za-z0-9]+", 0, 24, "[sr]k_live_[A-Za-z0-9]{8}"),
