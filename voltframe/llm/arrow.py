@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +40,7 @@ def map_rows(df: DataFrame, columns: Sequence[Column], schema: str, start_task:
     return taken.mapInArrow(run, out)
 
 
-def in_groups(texts: list[str], most_chars: int) -> Iterator[list[str]]:
+def in_groups(texts: Iterable[str], most_chars: int) -> Iterator[list[str]]:
     """Runs of texts that end once they hold ``most_chars`` characters."""
     group, size = [], 0
     for text in texts:

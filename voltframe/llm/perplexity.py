@@ -19,8 +19,6 @@ WINDOW_WORDS = 5
 # n-grams rarer than one in so many are left to their shorter parts, so the model
 # holds at most so many n-grams whatever the corpus.
 RAREST = 1 << 24
-# The model learns from texts with at most this share of symbols.
-MODEL_SYMBOL_SHARE = 0.01
 # Half-width of a language's band: so many interquartile ranges of its documents'
 # log-perplexity, plus what chance adds in a text of n characters, divided by sqrt(n).
 BAND_RANGES = 3.0
@@ -71,7 +69,7 @@ def plain_digits(text: str) -> str:
 
 
 def train_model(docs: DataFrame) -> CharModel:
-    """Character n-gram model of all documents, but for those full of symbols.
+    """Character n-gram model of all documents.
 
     Tasks count the n-grams of their texts and Spark sums the counts.  Only
     n-grams above the frequency limit reach the driver, which smooths them.
@@ -80,9 +78,7 @@ def train_model(docs: DataFrame) -> CharModel:
         import pyarrow as pa
 
         for batch in batches:
-            texts = [plain_digits(t) for t in batch.column(0).to_pylist()
-                     if sum(map(t.count, SYMBOLS)) <= MODEL_SYMBOL_SHARE * len(t)]
-            for group in in_groups(texts, GROUP_CHARS):
+            for group in in_groups(map(plain_digits, batch.column(0).to_pylist()), GROUP_CHARS):
                 grams, counts = count_grams(group)
                 yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], names=["gram", "n"])
 
