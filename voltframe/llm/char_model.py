@@ -30,7 +30,7 @@ def count_grams(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(np.concatenate([gram_keys(t) for t in texts] or [np.zeros(0, np.int64)]), return_counts=True)
 
 
-def _discounts(counts_of_counts: np.ndarray) -> np.ndarray:
+def discounts(counts_of_counts: np.ndarray) -> np.ndarray:
     """What is taken off counts of 0, 1, 2 and 3 or more."""
     n1, n2, n3, n4 = (max(float(n), 1.0) for n in counts_of_counts)
     y = n1 / (n1 + 2 * n2)
@@ -88,7 +88,7 @@ class CharModel:
         self.grams, self.backoffs = [], []
         below = None
         for grams, seen, of_counts in reversed(levels):
-            discount = _discounts(of_counts)
+            discount = discounts(of_counts)
             contexts, where = np.unique(grams >> BITS, return_inverse=True)
             total = np.bincount(where, seen, len(contexts))
             taken = discount[np.minimum(seen, 3).astype(int)]

@@ -6,25 +6,26 @@ import re
 
 import numpy as np
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.llm.arrow import in_groups, map_rows
-from voltframe.llm.char_model import CharModel, count_grams, gram_keys
+from voltframe.llm.char_model import BITS, MASK, ORDER, count_grams, discounts, gram_keys
 from voltframe.plans.storage import store
 from voltframe.session import new_run_dir, shared_dir
 
 SYMBOLS = "#*$%&|<>"
 WINDOW_WORDS = 5
-# n-grams rarer than one in so many are left to their shorter parts, so the model
-# holds at most so many n-grams whatever the corpus.
-RAREST = 1 << 24
+# A file of the model has about so many n-grams; a task keeps so many in memory and reads the others again.
+FILE_GRAMS = 1 << 22
+HELD_GRAMS = 1 << 24
 # Half-width of a language's band: so many interquartile ranges of its documents'
 # log-perplexity, plus what chance adds in a text of n characters, divided by sqrt(n).
 BAND_RANGES = 3.0
 BAND_CHANCE = 6.0
-# Texts are turned into n-grams in groups of about so many characters, which bounds memory.
+# Texts are counted and scored in groups of about so many characters, which bounds memory.
 GROUP_CHARS = 2_000_000
+SCORED_CHARS = 8_000_000
 
 FIGURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
            "base_failed boolean, log_perplexity double, scored_chars long")
@@ -68,28 +69,94 @@ def plain_digits(text: str) -> str:
     return re.sub("[1-9]", "0", text)
 
 
-def train_model(docs: DataFrame) -> CharModel:
-    """Character n-gram model of all documents.
-
-    Tasks count the n-grams of their texts and Spark sums the counts.  Only
-    n-grams above the frequency limit reach the driver, which smooths them.
-    """
+def gram_counts(docs: DataFrame) -> DataFrame:
+    """``gram`` and ``seen``: every character n-gram of the documents and how often it occurs."""
     def count(batches):
         import pyarrow as pa
 
         for batch in batches:
             for group in in_groups(map(plain_digits, batch.column(0).to_pylist()), GROUP_CHARS):
                 grams, counts = count_grams(group)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], names=["gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], names=["gram", "seen"])
 
     texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    grams = texts.mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n")).checkpoint()
-    figures = grams.agg(F.coalesce(F.sum("n"), F.lit(0)), *(F.count_if(F.col("n") == k) for k in range(1, 5))).first()
-    kept = grams.filter(F.col("n") > figures[0] / RAREST).toArrow()
-    return CharModel(kept["gram"].to_numpy(), kept["n"].to_numpy(), np.array(figures[1:], dtype=np.int64))
+    return texts.mapInArrow(count, "gram long, seen long").groupBy("gram").agg(F.sum("seen").alias("seen"))
 
 
-def _mean_surprise(model: CharModel, texts: list[str]) -> list[float | None]:
+def gram_chances(counts: DataFrame) -> DataFrame:
+    """``gram`` and ``chance``: the smoothed log-probability of each n-gram's last character after the others.
+
+    Each order's counts are stored, since the next shorter one and its discounts
+    follow from them.  At most 4096 n-grams share a context or a shorter part.
+    """
+    root = new_run_dir(counts.sparkSession, "grams")
+    levels = [store(counts, f"{root}/{ORDER}")]
+    for n in range(ORDER - 1, 0, -1):  # how many characters stand before each shorter n-gram
+        shorter = F.col("gram").bitwiseAND(F.lit((1 << BITS * n) - 1)).alias("gram")
+        levels.append(store(levels[-1].groupBy(shorter).agg(F.count("*").alias("seen")), f"{root}/{n}"))
+    lower = None
+    for n, level in enumerate(reversed(levels), start=1):
+        of_counts = level.agg(*(F.count_if(F.col("seen") == k) for k in range(1, 5))).first()
+        taken = F.element_at(F.lit(discounts(of_counts).tolist()), F.least("seen", F.lit(3)).cast("int") + 1)
+        context = Window.partitionBy(F.shiftright("gram", BITS))
+        parts = level.withColumn("taken", taken).select(
+            "gram", ((F.col("seen") - F.col("taken")) / F.sum("seen").over(context)).alias("own"),
+            (F.sum("taken").over(context) / F.sum("seen").over(context)).alias("spare"))
+        if lower is None:
+            below = F.lit(1.0 / (MASK + 1))
+        else:
+            parts = parts.withColumn("part", F.col("gram").bitwiseAND(F.lit((1 << BITS * (n - 1)) - 1))).join(lower, "part")
+            below = F.col("below")
+        chances = parts.select("gram", (F.col("own") + F.col("spare") * below).alias("chance"))
+        lower = chances.select(F.col("gram").alias("part"), F.col("chance").alias("below"))
+    return chances.select("gram", F.log("chance").cast("float").alias("chance"))
+
+
+class StoredModel:
+    """Log-probabilities of all n-grams of a corpus, in sorted files below the shared folder."""
+
+    def __init__(self, files: list[tuple[int, str]]):
+        """``files``: the first n-gram and the URI of each, in order."""
+        self.files = files
+        self.held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def _read(self, number: int) -> tuple[np.ndarray, np.ndarray]:
+        from pyarrow import fs, parquet
+
+        if number in self.held:
+            return self.held[number]
+        system, path = fs.FileSystem.from_uri(self.files[number][1])
+        with system.open_input_file(path) as file:
+            table = parquet.ParquetFile(file).read(["gram", "chance"])
+        arrays = table["gram"].to_numpy(), table["chance"].to_numpy()
+        if sum(len(grams) for grams, _ in self.held.values()) + len(arrays[0]) <= HELD_GRAMS:
+            self.held[number] = arrays
+        return arrays
+
+    def log_chances(self, keys: np.ndarray) -> np.ndarray:
+        """Values of n-grams of the corpus, looked up file by file."""
+        order = np.argsort(keys)
+        ordered, out = keys[order], np.empty(len(keys), np.float32)
+        bounds = [0, *np.searchsorted(ordered, [first for first, _ in self.files[1:]]).tolist(), len(keys)]
+        for number, (start, end) in enumerate(zip(bounds, bounds[1:])):
+            if start < end:
+                grams, chances = self._read(number)
+                out[order[start:end]] = chances[np.searchsorted(grams, ordered[start:end])]
+        return out
+
+
+def train_model(docs: DataFrame) -> StoredModel:
+    """Character n-gram model of all documents; only the names of its files reach the driver."""
+    spark = docs.sparkSession
+    root = new_run_dir(spark, "model")
+    chances = store(gram_chances(gram_counts(docs)), f"{root}/chances")
+    n_files = chances.count() // FILE_GRAMS + 1
+    model = store(chances.repartitionByRange(n_files, "gram").sortWithinPartitions("gram"), f"{root}/sorted")
+    files = model.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.min("gram").alias("first"))
+    return StoredModel(sorted((r["first"], r["path"]) for r in files.collect()))
+
+
+def _mean_surprise(model: StoredModel, texts: list[str]) -> list[float | None]:
     keys = [gram_keys(plain_digits(t)) for t in texts]
     lengths = [len(k) for k in keys if len(k)]
     if not lengths:
@@ -99,9 +166,9 @@ def _mean_surprise(model: CharModel, texts: list[str]) -> list[float | None]:
     return [next(means) if len(k) else None for k in keys]
 
 
-def log_perplexities(model: CharModel, texts: list[str]) -> list[float | None]:
+def log_perplexities(model: StoredModel, texts: list[str]) -> list[float | None]:
     """Mean negative log-probability per character of each text; None for an empty one."""
-    return [value for group in in_groups(texts, GROUP_CHARS) for value in _mean_surprise(model, group)]
+    return [value for group in in_groups(texts, SCORED_CHARS) for value in _mean_surprise(model, group)]
 
 
 def scored_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
