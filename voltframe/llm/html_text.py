@@ -17,7 +17,7 @@ figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol optgroup
 td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is code or data; it ends only at the element's own end tag.
-RAW = set("script style textarea title noscript template iframe svg math object select xmp".split())
+RAW = set("script style textarea title noscript template iframe svg select xmp".split())
 # Elements whose text is never the article's.
 ASIDE = set("nav header footer aside form menu dialog button head".split())
 # Words in class, id or role that mark such text on any element.
@@ -93,6 +93,8 @@ def page_lines(page: str) -> list[Line]:
             continue
         aside, in_main = (stack[-1][1], stack[-1][2]) if stack else (False, False)
         if name in RAW:
+            if name == "svg" and match[3].endswith("/"):
+                continue
             close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = close.end() if close else len(page)
             continue
