@@ -20,7 +20,7 @@ VOID = set("area base br col embed hr img input link meta param source track wbr
 RAW = set("script style textarea title noscript template iframe svg select xmp".split())
 # Elements whose text is never the article's.
 ASIDE = set("nav header footer aside form menu dialog button head".split())
-# Words in class, id or role that mark such text on any element.
+# Words in class, id or role that hint at such text on any element.
 ASIDE_WORDS = set("""ad ads advert advertisement advertising banner sponsor sponsored promo nav navbar navigation menu menubar
 breadcrumb breadcrumbs header masthead footer sidebar aside complementary widget cookie cookies consent notice alert popup
 modal overlay newsletter subscribe signup login search form comment comments commentlist disqus respond reply replies related
@@ -28,6 +28,12 @@ recommended share sharing social toolbar pagination pager skip copyright content
 MAIN = {"article", "main"}
 # Sums over so many lines tell running text from single lines.
 WINDOW = 3
+# Characters in a window that make running text, on pages with longer text than that.
+RUNNING = 120
+# A long run in hinted elements overrules the hint where the text outside has no window of this length,
+# or one that is so many times shorter.
+LONG, DWARFED = 400, 8
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
 _MARK = re.compile(r"""(?:^|[\s"'/])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -36,16 +42,27 @@ _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidd
 
 @dataclass
 class Line:
-    """A block's text, how much of it counts as content, and whether it is inside an article element."""
+    """A block's text and how much of it counts as content.
+
+    Also the number of hinted elements around it, and whether it is inside an
+    article element and a heading.
+    """
 
     text: str
     weight: int
+    hints: int
     in_main: bool
+    heading: bool
 
 
 def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
+    """Whether the element's text is never the article's."""
     if name in ASIDE and not (name == "header" and in_main):  # an article's header holds its title
         return True
+    return name not in ("html", "body") and bool(_HIDDEN.search(attributes))
+
+
+def _is_hinted(name: str, attributes: str, in_main: bool) -> bool:
     if not attributes or name in ("html", "body"):
         return False
     words = set()
@@ -56,24 +73,24 @@ def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
                 words.update(parts)
     if in_main or name in MAIN:
         words.discard("header")
-    return bool(words & ASIDE_WORDS) or bool(_HIDDEN.search(attributes))
+    return bool(words & ASIDE_WORDS)
 
 
 def page_lines(page: str) -> list[Line]:
-    """The page's blocks as lines, without markup; text outside the article weighs nothing.
+    """The page's blocks as lines, without markup; text that is never the article's weighs nothing.
 
     Unclosed elements end with the element around them, as browsers do it.
     """
     lines: list[Line] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # name, aside, main
+    stack: list[tuple[str, bool, int, bool]] = []  # name, aside, hints, main
 
     def end_line():
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            aside, in_main = (stack[-1][1], stack[-1][2]) if stack else (False, False)
-            lines.append(Line(text, 0 if aside else len(text), in_main))
+            name, aside, hints, in_main = stack[-1] if stack else ("", False, 0, False)
+            lines.append(Line(text, 0 if aside else len(text), hints, in_main, name in HEADINGS))
 
     at = 0
     while match := _TOKEN.match(page, at):
@@ -87,50 +104,73 @@ def page_lines(page: str) -> list[Line]:
         if match[1]:
             if name in BLOCKS:
                 end_line()
-            if any(name == open_ for open_, _, _ in stack):
+            if any(name == open_ for open_, *_ in stack):
                 while stack.pop()[0] != name:
                     pass
             continue
-        aside, in_main = (stack[-1][1], stack[-1][2]) if stack else (False, False)
+        _, aside, hints, in_main = stack[-1] if stack else ("", False, 0, False)
         if name in RAW:
             if name == "svg" and match[3].endswith("/"):
                 continue
             close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = close.end() if close else len(page)
             continue
-        marked = _is_aside(name, match[3], in_main)
-        if name in BLOCKS or marked:
+        marked, hinted = _is_aside(name, match[3], in_main), _is_hinted(name, match[3], in_main)
+        if name in BLOCKS or marked or hinted:
             end_line()
         if name not in VOID and not match[3].endswith("/"):
-            stack.append((name, aside or marked, in_main or name in MAIN))
+            stack.append((name, aside or marked, hints + hinted, in_main or name in MAIN))
     end_line()
     return lines
 
 
+def window_sums(weights: list[int]) -> list[int]:
+    """The weight of the window that ends at each line, and of those that end after the last one."""
+    padded = [0] * (WINDOW - 1) + weights + [0] * (WINDOW - 1)
+    return [sum(padded[i:i + WINDOW]) for i in range(len(padded) - WINDOW + 1)]
+
+
+def drop_hinted(lines: list[Line]) -> None:
+    """Take the weight of lines in more hinted elements than the page's running text is in."""
+    longest = {n: max(window_sums([line.weight * (line.hints == n) for line in lines]))
+               for n in sorted({line.hints for line in lines})}
+    top = max(longest.values(), default=0)
+    level = next((n for n, most in longest.items() if most >= LONG and most * DWARFED >= top), 0)
+    for line in lines:
+        line.weight *= line.hints <= level
+
+
 def main_runs(lines: list[Line]) -> list[tuple[int, int]]:
     """Ranges of lines between a surge and the next dive of the windowed text length.
 
-    The sum over a window of lines surges where it leaves zero and dives where it
-    falls back to zero; the lines that raised it are the run.
+    The sum over a window surges where it reaches that of running text, or a
+    quarter of the page's largest if that is less, and dives where it falls below.
+    Short lines at the ends of a run are left out, up to a heading.
     """
-    weights = [0] * (WINDOW - 1) + [line.weight for line in lines] + [0] * WINDOW
-    sums = [sum(weights[i:i + WINDOW]) for i in range(len(weights) - WINDOW + 1)]  # the window that ends at line i
+    sums = window_sums([line.weight for line in lines])
+    least = max(min(RUNNING, max(sums, default=0) / 4), 1)
     runs, surge = [], None
-    for i, total in enumerate(sums):
-        if total and surge is None:
+    for i, total in enumerate([*sums, 0]):
+        if total >= least and surge is None:
             surge = i
-        elif not total and surge is not None:
-            runs.append((surge, i - WINDOW + 1))
+        elif total < least and surge is not None:
+            start, end = max(surge - WINDOW + 1, runs[-1][1] if runs else 0), min(i, len(lines))
             surge = None
+            while start < end and lines[start].weight * WINDOW < least and not (lines[start].heading and lines[start].weight):
+                start += 1
+            while start < end and lines[end - 1].weight * WINDOW < least:
+                end -= 1
+            if start < end:
+                runs.append((start, end))
     return runs
 
 
 def main_text(page: str) -> str:
-    """The article's blocks, one per line."""
+    """The article's blocks, one per line: all in an article element, else those in runs of text."""
     lines = page_lines(page)
+    drop_hinted(lines)
     if any(line.in_main and line.weight for line in lines):
-        for line in lines:
-            line.weight *= line.in_main
+        return "\n".join(line.text for line in lines if line.in_main and line.weight)
     return "\n".join(line.text for start, end in main_runs(lines) for line in lines[start:end] if line.weight)
 
 
