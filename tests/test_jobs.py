@@ -115,3 +115,16 @@ def test_approx_quantiles_within_rank_error(spark, small_dir):
             hi = min(int(np.ceil((p + 0.01) * n)), n)
             ranks = np.flatnonzero(values == row["value"]) + 1
             assert len(ranks) > 0 and ranks.min() <= hi and ranks.max() >= lo, (meter, p)
+
+
+def test_stages_are_built_again_when_a_file_lands_in_a_subfolder(spark, tmp_path):
+    from voltframe.plans.storage import stage_table
+
+    def stage():
+        return stage_table(spark, "landed", str(tmp_path), ["feed"], lambda: spark.read.parquet(feed)).count()
+
+    feed = f"{tmp_path}/feed.parquet"
+    spark.range(3).coalesce(1).write.parquet(f"{feed}/day=1")
+    assert stage() == 3 and stage() == 3
+    spark.range(2).coalesce(1).write.mode("append").parquet(f"{feed}/day=1")
+    assert stage() == 5

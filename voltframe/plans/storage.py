@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltframe.session import new_run_dir, shared_dir
 
@@ -32,14 +33,18 @@ def store_for_job(spark: SparkSession, job: str, outputs: dict[str, DataFrame],
     return {name: store(df, f"{root}/{name}", partition_by.get(name)) for name, df in outputs.items()}
 
 
+def _table_version(spark: SparkSession, path: str) -> str:
+    """Number and digest of the names, sizes and times of all files that hold the table's rows."""
+    file = [F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")]
+    files = spark.read.parquet(path).select(F.xxhash64(*file).alias("file")).distinct()
+    return "|".join(map(str, files.agg(F.count("*"), F.bit_xor("file")).first()))
+
+
 def _input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Hash of every input table's path and version: one look at each table, not at its files."""
+    """Hash of every input table's path and version, which changes with every file that lands."""
     import hashlib
 
-    from voltframe.streaming.stores import _Files
-
-    files = _Files(spark)
-    return hashlib.sha1("\n".join(f"{p}|{files.version(p)}" for p in sorted(paths)).encode()).hexdigest()[:20]
+    return hashlib.sha1("\n".join(f"{p}|{_table_version(spark, p)}" for p in sorted(paths)).encode()).hexdigest()[:20]
 
 
 def _code_fingerprint() -> str:
