@@ -11,23 +11,67 @@ from voltframe.llm.arrow import map_rows
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
+_MIT_GRANT = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
+    "documentation files the software to deal in the software without restriction including without limitation the "
+    "rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit "
+    "persons to whom the software is furnished to do so ")
+_MIT_NOTICE = (
+    "subject to the following conditions the above copyright notice and this permission notice [including the next "
+    "paragraph] shall be included in all copies or substantial portions of the software ")
+_MIT_WARRANTY = (
+    "the software is provided as is without warranty of any kind express or implied including but not limited to the "
+    "warranties of merchantability fitness for a particular purpose and [noninfringement] [non infringement] in no event "
+    "shall {12} be liable for any claim damages or other liability whether in an action of contract tort or otherwise "
+    "arising from out of or in connection with the software or the use or other dealings in the software")
+_ISC_GRANT = ("permission to use copy modify and [or] distribute this software for any purpose with or without fee is "
+              "hereby granted ")
+_ISC_NOTICE = "provided that the above copyright notice and this permission notice appear in all copies "
+_ISC_WARRANTY = (
+    "the software is provided as is and {12} [disclaims] [disclaim] all warranties with regard to this software including "
+    "all implied warranties of merchantability and fitness in no event shall {12} be liable for any special direct "
+    "indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits whether in "
+    "an action of contract negligence or other tortious action arising out of or in connection with the use or "
+    "performance of this software")
+_BSD_GRANT = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the "
+    "following conditions are met [1] [a] redistributions of source code must retain the above copyright notice this "
+    "list of conditions and the following disclaimer [2] [b] redistributions in binary form must reproduce the above "
+    "copyright notice this list of conditions and the following disclaimer in the documentation and or other materials "
+    "provided with the distribution ")
+_BSD_ADVERTISING = (
+    "[3] [c] all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement this product includes software developed by {20} ")
+_BSD_NAMES = (
+    "[3] [4] [c] [d] neither the name of {12} nor the names of [its] [the] contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission ")
+_BSD_WARRANTY = (
+    "this software is provided by {12} as is and any express or implied warranties including but not limited to the "
+    "implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {12} be "
+    "liable for any direct indirect incidental special exemplary or consequential damages including but not limited to "
+    "procurement of substitute goods or services loss of use data or profits or business interruption however caused "
+    "and on any theory of liability whether in contract strict liability or tort including negligence or otherwise "
+    "arising in any way out of the use of this software even if advised of the possibility of such damage")
+
 # Licence texts as templates: [words] may be missing, {n} stands for up to n words.
 # Case and punctuation do not count.
 TEMPLATES = {
     "apache": ["licensed under the apache license [version 2 0] [the license]"],
     "mit": [
         "[released] [licensed] [distributed] [available] under the [terms of the] mit license",
-        "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-        "documentation files the software to deal in the software without restriction",
+        _MIT_GRANT + _MIT_NOTICE + _MIT_WARRANTY,
     ],
+    "mit-0": [_MIT_GRANT + _MIT_WARRANTY],
+    "json": [_MIT_GRANT + _MIT_NOTICE + "the software shall be used for good not evil " + _MIT_WARRANTY],
     "bsd": [
         "[released] [licensed] [distributed] [available] under the [terms of the] [2 clause] [3 clause] [new] "
         "[simplified] bsd license",
-        "redistribution and use in source and binary forms with or without modification are permitted provided that "
-        "the following conditions are met",
     ],
-    "isc": ["permission to use copy modify and or distribute this software for any purpose with or without fee is "
-            "hereby granted"],
+    "bsd-2-clause": [_BSD_GRANT + _BSD_WARRANTY],
+    "bsd-3-clause": [_BSD_GRANT + _BSD_NAMES + _BSD_WARRANTY],
+    "bsd-4-clause": [_BSD_GRANT + _BSD_ADVERTISING + _BSD_NAMES + _BSD_WARRANTY],
+    "isc": [_ISC_GRANT + _ISC_NOTICE + _ISC_WARRANTY],
+    "0bsd": [_ISC_GRANT + _ISC_WARRANTY],
     "gpl": [
         "licensed under the gnu [lesser] [affero] general public license [version {1}]",
         "you can redistribute it and or modify it under the terms of the gnu [lesser] [affero] general public license",
