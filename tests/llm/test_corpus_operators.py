@@ -196,6 +196,12 @@ def test_near_duplicates_and_one_of_each(spark):
     assert sorted(kept) == sorted(min(ids[i] for i in g if ids[i] is not None) for g in plain_components(marks, 4))
 
 
+def test_different_texts_with_one_id_are_both_kept(spark):
+    texts = [" ".join(f"{word}{i * i % 97}" for i in range(200)) for word in ("left", "right")]
+    docs = spark.createDataFrame([(1, t, "en", "s", 1) for t in texts], DOCUMENTS)
+    assert sorted(r["text"] for r in one_of_each_group(docs, 4, 4).collect()) == texts
+
+
 def cost(turns, roles):
     """What a repaired sequence costs, by the rules' prices."""
     total = 0

@@ -160,12 +160,13 @@ def near_duplicates(docs: DataFrame, id_column: str, shingle_words: int, radius:
 def one_of_each_group(docs: DataFrame, shingle_words: int, radius: int) -> DataFrame:
     """The documents with the smallest ``doc_id`` of each group of near duplicates, all columns kept.
 
-    Rows that share an id are one document.  A row without an id goes by a number
-    made from its text, which is larger than any real id, so it stays only where
-    no other row of its group has one.
+    Of different texts that share an id, a hash of the text decides.  A row without
+    an id goes by a number made from its text, which is larger than any real id, so
+    it stays only where no other row of its group has one.
     """
     stand_in = F.shiftrightunsigned(F.xxhash64("text"), 2).bitwiseOR(F.lit(1 << 62))
-    keyed = docs.withColumn("__key", F.coalesce(F.col("doc_id").cast("long"), stand_in))
+    keyed = docs.withColumn("__key", F.struct(F.coalesce(F.col("doc_id").cast("long"), stand_in).alias("id"),
+                                              F.xxhash64("text").alias("text")))
     groups = near_duplicates(keyed, "__key", shingle_words, radius)
     first = groups.filter("__key = component_id").select("__key").distinct()
     return keyed.join(first, "__key", "left_semi").dropDuplicates(["__key"]).select(*docs.columns)
