@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from voltframe.llm.chat import formatted_conversations
 from voltframe.llm.fingerprints import fingerprint_robustness
 from voltframe.llm.html_text import extracted_pages
 from voltframe.llm.license_scan import license_statements
 from voltframe.llm.mixing import words_taken
+from voltframe.llm.neighbours import nearest_rows
 from voltframe.llm.packing import packed_documents
 from voltframe.llm.perplexity import quality_verdicts
 from voltframe.llm.secret_scan import secret_spans
 from voltframe.llm.simhash import near_duplicates
 from voltframe.llm.token_counts import token_counts
 from voltframe.llm.tokenizers import tokenizer_text
+from voltframe.llm.whitening import whitened_embeddings
 
 SOURCE_WEIGHTS = [1, 2, 3]
 CONTEXT_TOKENS = 2048
@@ -23,6 +26,10 @@ MOST_BITS_APART = 4
 PACKING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_END = 0
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+STEPS_PER_UNIT = 256
+WHITENED_COMPONENTS = 4
+QUERY_EVERY = 100
+NEIGHBOURS = 10
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -78,3 +85,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints are a few bits apart."""
     return near_duplicates(_table(spark, data_dir, "documents"), "doc_id", SHINGLE_WORDS, MOST_BITS_APART)
+
+
+def embedding_whitening(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding along the leading components of all distinct ones, scaled to unit variance."""
+    rows = whitened_embeddings(_table(spark, data_dir, "embeddings"), "vec_id", "embedding", WHITENED_COMPONENTS,
+                               STEPS_PER_UNIT)
+    return rows.withColumn("deviation", F.expr("try_cast(deviation AS bigint)"))
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nearest embeddings of every hundredth one."""
+    rows = _table(spark, data_dir, "embeddings")
+    return nearest_rows(rows, rows.filter(F.col("vec_id") % QUERY_EVERY == 0), "vec_id", "embedding", NEIGHBOURS)
