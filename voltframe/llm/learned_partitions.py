@@ -16,16 +16,20 @@ HIDDEN = 128
 PASSES = 30
 BATCH = 256
 LEARNING_RATE = 2e-3
+# Queries whose distances to the sample are held at once.
+STRIP = 32
 
 
 def nearest(queries: np.ndarray, rows: np.ndarray, k: int, skip_own: bool = False) -> np.ndarray:
     """Places of the ``k`` nearest rows of each query; with ``skip_own`` the queries are the rows themselves."""
     places, squares = [], (rows ** 2).sum(axis=1)
-    for start in range(0, len(queries), 512):
-        far = squares - 2 * queries[start:start + 512] @ rows.T
+    for start in range(0, len(queries), STRIP):
+        far = queries[start:start + STRIP] @ rows.T
+        far *= -2
+        far += squares
         if skip_own:
             far[np.arange(len(far)), start + np.arange(len(far))] = np.inf
-        places.append(np.argpartition(far, k - 1, axis=1)[:, :k])
+        places.append(np.argpartition(far, k - 1, axis=1)[:, :k].copy())
     return np.concatenate(places)
 
 
