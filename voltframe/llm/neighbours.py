@@ -58,7 +58,7 @@ def nearest_rows(rows: DataFrame, queries: DataFrame, key: str, vector: str, k:
         return _nearest_in_block(queries, rows, k)
 
     near = compare_in_blocks(sent, filed, "part", compare, "query_id long, id long, score double",
-                             BLOCK_QUERIES, BLOCK_ROWS)
+                             BLOCK_QUERIES, BLOCK_ROWS, few_groups=True)
     order = Window.partitionBy("query_id").orderBy("score", "id")
     return (near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
             .select("query_id", "rank", F.col("id").alias(key), "score"))
