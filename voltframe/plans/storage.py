@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltframe.session import new_run_dir, shared_dir
+from voltframe.sources.files import Files, landed_files
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] | None = None,
@@ -33,18 +33,11 @@ def store_for_job(spark: SparkSession, job: str, outputs: dict[str, DataFrame],
     return {name: store(df, f"{root}/{name}", partition_by.get(name)) for name, df in outputs.items()}
 
 
-def _table_version(spark: SparkSession, path: str) -> str:
-    """Number and digest of the names, sizes and times of all files that hold the table's rows."""
-    file = [F.col(f"_metadata.{name}") for name in ("file_path", "file_size", "file_modification_time")]
-    files = spark.read.parquet(path).select(F.xxhash64(*file).alias("file")).distinct()
-    return "|".join(map(str, files.agg(F.count("*"), F.bit_xor("file")).first()))
-
-
 def _input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
-    """Hash of every input table's path and version, which changes with every file that lands."""
-    import hashlib
-
-    return hashlib.sha1("\n".join(f"{p}|{_table_version(spark, p)}" for p in sorted(paths)).encode()).hexdigest()[:20]
+    """Number and digest of the input tables' files, which change with every file that lands."""
+    files = landed_files(spark, sorted(paths)).select(F.xxhash64("path", "length", "modificationTime").alias("file"))
+    count, digest = files.agg(F.count("*"), F.bit_xor("file")).first()
+    return f"{count}-{(digest or 0) % 2 ** 64:016x}"
 
 
 def _code_fingerprint() -> str:
@@ -77,11 +70,10 @@ def stage_table(spark: SparkSession, name: str, base_dir: str, inputs: Sequence[
     ``spark.voltframe.reuseStages=false`` to rebuild every time.
     """
     from voltframe import __version__
-    from voltframe.streaming.stores import _Files
 
     if spark.conf.get("spark.voltframe.reuseStages", "true").lower() == "false":
         return store(build(), f"{new_run_dir(spark, name)}/table", partition_by)
-    files = _Files(spark)
+    files = Files(spark)
     key = _input_fingerprint(spark, [f"{base_dir.rstrip('/')}/{t}.parquet" for t in inputs])
     final = f"{shared_dir(spark)}/voltframe/stages/{name}/{__version__}-{_code_fingerprint()}-{key}"
     if not files.exists(f"{final}/_SUCCESS"):
@@ -106,12 +98,11 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
 def export_csv(spark: SparkSession, job: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Export tables as headed CSV files and read them back; CSV tells no empty text from a null.
 
-    A run never touches an earlier one's files: its folder is named by the time in
-    UTC, so the last name holds the current export.
+    Each table has one current export, ``exports/<job>/<name>`` below the shared
+    folder.  A new export takes its place; the earlier one moves aside.
     """
-    made = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    root = f"{shared_dir(spark)}/voltframe/exports/{job}/{made}"
+    root = f"{shared_dir(spark)}/voltframe/exports/{job}"
     for name, df in tables.items():
-        write_table(df, f"{root}/{name}", "csv")
+        Files(spark).replace(lambda path, df=df: write_table(df, path, "csv"), root, name)
     return {name: spark.read.schema(df.schema).csv(f"{root}/{name}", header=True, escape='"', multiLine=True)
             for name, df in tables.items()}

@@ -30,6 +30,11 @@ def readings(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "meter_readings")
 
 
+def readings_in(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Readings of some of the table's files."""
+    return spark.read.schema(TABLES["meter_readings"]).parquet(*files)
+
+
 def meters(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "meters")
 

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from voltframe.operators.readings import READING_COLUMNS, seconds_after_day_end
+from voltframe.sources.files import Files
 from voltframe.sources.schemas import METER_READINGS
-from voltframe.streaming.stores import DailyStore, LateStore, ReadingsStore, _Files
+from voltframe.streaming.stores import DailyStore, LateStore, ReadingsStore
 
 TRIGGER_BYTES = 64 << 30
 
@@ -22,7 +23,7 @@ TRIGGER_BYTES = 64 << 30
 def readings_stream(spark: SparkSession, table: str, trigger_bytes: int = TRIGGER_BYTES) -> DataFrame:
     """Stream the files of a landed table, a folder or a single file, up to ``trigger_bytes`` at a time."""
     reader = spark.readStream.schema(METER_READINGS).option("maxBytesPerTrigger", trigger_bytes)
-    if _Files(spark).is_folder(table):
+    if Files(spark).is_folder(table):
         return reader.parquet(table)
     folder, _, name = table.rpartition("/")
     return reader.option("pathGlobFilter", name).parquet(folder)
@@ -40,7 +41,7 @@ def daily_rollup_stream(stream: DataFrame, store_root: str, checkpoint: str) ->
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         readings.apply(batch, batch_id)
-        daily.refresh(readings, batch, batch_id)
+        daily.follow(readings)
 
     return _run(stream, upsert, checkpoint)
 
