@@ -105,3 +105,34 @@ def test_load_derived_features_match_spark_windows(spark):
         mine = fc.load_derived_features(y, t)
         for k, v in mine.items():
             assert row[k] == pytest.approx(v, rel=1e-9), (k, t)
+
+
+def _feature_rows(n, seed=0):
+    rng = np.random.default_rng(seed)
+    load = 1000 + 50 * np.sin(np.arange(n) / 9) + rng.normal(size=n)
+    x = rng.integers(0, 50, size=(n, 2)).astype(float)
+    return pd.DataFrame({"date": [dt.date(2001, 1, 1) + dt.timedelta(days=i) for i in range(n)], "electricity_total": load,
+                         "target_diff": np.diff(load, prepend=load[0]), "a": x[:, 0], "b": x[:, 1], "c": x[:, 0] - x[:, 1],
+                         "flat": 7.0})
+
+
+def test_folds_equal_direct_fits_on_their_training_rows(spark):
+    rows, features = _feature_rows(260), ["a", "b", "c", "flat"]
+    frame = spark.createDataFrame(rows.assign(meter_id=1))
+    short = spark.createDataFrame(_feature_rows(250).assign(meter_id=2))
+    folds = fc.fit_folds(frame.unionByName(short), features, 4, 50)
+    preds = fc.predict_folds(frame, folds, features, 4, 50, 5).toPandas().sort_values("date")
+    models = folds.toPandas().set_index("fold")
+    assert list(models["n_train"]) == [10, 60, 110, 160] and set(models["meter_id"]) == {1}
+    assert preds.groupby("fold").size().to_dict() == {0: 45, 1: 45, 2: 45, 3: 45}
+    for fold, model in models.iterrows():
+        train, start = rows[:model["n_train"]], model["n_train"] + 50
+        mean, scale = train[features].mean(), train[features].std(ddof=0).replace(0, 1.0)
+        y = train["target_diff"]
+        coef = np.linalg.lstsq((train[features] - mean) / scale, (y - y.mean()) / y.std(ddof=0), rcond=None)[0]
+        assert np.allclose(model["coef"], coef, atol=1e-9) and np.allclose(model["mean"], [*mean, y.mean()], atol=1e-9)
+        assert np.allclose(model["scale"], [*scale, y.std(ddof=0)])
+        test = rows[start + 5:start + 50]
+        wanted = (rows["electricity_total"].shift(1)[test.index]
+                  + ((test[features] - mean) / scale @ coef) * y.std(ddof=0) + y.mean())
+        assert np.allclose(preds[preds["fold"] == fold]["pred"], wanted)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from voltframe.functions.calendar import SEASONS
 from voltframe.functions.weather_terms import degree_days
 from voltframe.operators.readings import LOAD_COLUMNS
-from voltframe.operators.series import split_label
+from voltframe.operators.series import join_series, split_label
 from voltframe.sources.schemas import WEATHER_COLUMNS
 
 KEYS = ("meter_id",)
@@ -148,7 +148,7 @@ def prepare_dataset(split_rows: DataFrame, scalers: DataFrame, features: Sequenc
     attach the true load and the previous load within the split."""
     keys = list(keys)
     w = Window.partitionBy(*keys, "split").orderBy("date")
-    j = split_rows.join(scalers, keys)
+    j = join_series(split_rows, scalers, keys)
     scaled = [((F.col(f) - F.col(f"{f}__mean")) / F.col(f"{f}__scale")).cast("double").alias(f) for f in features]
     target = ((F.col(target_col) - F.col(f"{target_col}__mean")) / F.col(f"{target_col}__scale")).alias("target_scaled")
     truth = F.col("electricity_total")

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from voltframe.functions.stats import forecast_metrics
 from voltframe.operators.features import DIFF_LAGS, LAGS, LOAD_DERIVED, TARGET, WINDOWS
+from voltframe.operators.series import join_series
 from voltframe.session import ship_by_value
 
 KEYS = ("meter_id",)
@@ -102,8 +103,8 @@ def predict_linear(rows: DataFrame, models: DataFrame, scalers: DataFrame, featu
     """Predicted load for each row: previous load plus the unscaled fitted change."""
     group, keys = list(group), list(keys)
     td = [f"{TARGET}__mean", f"{TARGET}__scale"]
-    j = rows.join(models.select(*group, "intercept", "coef"), group).join(
-        scalers.select(*[c for c in scalers.columns if c in group or c in keys], *td), group)
+    j = join_series(join_series(rows, models.select(*group, "intercept", "coef"), group),
+                    scalers.select(*[c for c in scalers.columns if c in group or c in keys], *td), group)
     fitted = linear_output(features, F.col("intercept"), F.col("coef"))
     return j.withColumn("pred", unscale_change(F.col("prev"), fitted))
 
@@ -143,11 +144,82 @@ def fit_pooled_linear(train: DataFrame, features: Sequence[str], target: str = "
     return float(my - mx @ coef), [float(c) for c in coef]
 
 
+def fit_folds(frame: DataFrame, features: Sequence[str], n_folds: int = 4, block: int = 365,
+              keys: Sequence[str] = KEYS) -> DataFrame:
+    """Scalers and linear model of every rolling-origin fold, from one pass over each series.
+
+    Blocks of ``block`` days are counted from the end of a series: fold ``n_folds - 1``
+    tests on the last block, validates on the one before and trains on all earlier
+    rows, and each fold before it lies one block further back.  A block's rows are reduced
+    to the triangular factor of [1, inputs, change], which has a row per column however
+    many days there are.  Stacked factors of some blocks give the same least-squares
+    fit, means and spreads as their rows.  Series without a training row in the first
+    fold are left out.
+
+    Columns: keys, ``fold``, ``n_train``, ``intercept``, ``coef`` (of scaled inputs), and
+    ``mean`` and ``scale`` of the inputs and, last, of the change.
+    """
+    keys, features = list(keys), list(features)
+    numbers = T.ArrayType(T.DoubleType())
+    schema = T.StructType(_schema_of(frame, keys) + [
+        T.StructField("fold", T.IntegerType()), T.StructField("n_train", T.LongType()),
+        T.StructField("intercept", T.DoubleType()), *[T.StructField(c, numbers) for c in ("coef", "mean", "scale")]])
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("date")
+        n = len(pdf)
+        if n <= (n_folds + 1) * block:
+            return pd.DataFrame(columns=schema.names)
+        rows = np.column_stack([np.ones(n), pdf[[*features, TARGET]].to_numpy(dtype=float)])
+        middle = np.append(0.0, rows[:, 1:].mean(axis=0))
+        rows -= middle
+        factor, end, out = np.zeros((0, rows.shape[1])), 0, []
+        for fold in range(n_folds):
+            start, end = end, n - (n_folds + 1 - fold) * block
+            factor = np.linalg.qr(np.vstack([factor, rows[start:end]]), mode="r")
+            mean = factor[0, 1:] / factor[0, 0]
+            centred = factor[1:, 1:]
+            scale = np.sqrt((centred ** 2).sum(axis=0) / end)
+            # A constant input leaves rounding errors only.
+            scale[scale <= 1e-12 * np.maximum(np.abs(middle[1:]), 1e-300)] = 0
+            centred = np.where(scale > 0, centred, 0)
+            scale = np.where(scale > 0, scale, 1.0)
+            scaled = centred / scale
+            coef = np.linalg.lstsq(scaled[:, :-1], scaled[:, -1], rcond=np.finfo(float).eps * max(end, len(features)))[0]
+            out.append({k: pdf[k].iloc[0] for k in keys} | {
+                "fold": fold, "n_train": end, "intercept": 0.0, "coef": coef.tolist(),
+                "mean": (mean + middle[1:]).tolist(), "scale": scale.tolist()})
+        return pd.DataFrame(out, columns=schema.names)
+
+    return frame.select(*keys, "date", TARGET, *features).groupBy(*keys).applyInPandas(fit, schema)
+
+
+def predict_folds(frame: DataFrame, folds: DataFrame, features: Sequence[str], n_folds: int = 4, block: int = 365,
+                  warmup: int = 28, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Each fold's predictions of its test block, without the block's first ``warmup`` rows.
+
+    A row lies in one test block at most, so no row is copied.
+    """
+    keys, features = list(keys), list(features)
+    order = Window.partitionBy(*keys).orderBy("date")
+    back = F.count(F.lit(1)).over(Window.partitionBy(*keys)) - F.row_number().over(order)
+    rows = (frame.withColumn("prev", F.coalesce(F.lag("electricity_total").over(order), F.col("electricity_total")))
+            .withColumn("_back", back).withColumn("fold", (n_folds - 1 - F.floor(F.col("_back") / block)).cast("int"))
+            .filter((F.col("fold") >= 0) & (F.col("_back") % block < block - warmup)))
+    rows = join_series(rows, folds, [*keys, "fold"])
+    last = len(features)
+    change = F.col("intercept")
+    for j, f in enumerate(features):
+        change = change + F.get("coef", F.lit(j)) * (F.col(f) - F.get("mean", F.lit(j))) / F.get("scale", F.lit(j))
+    pred = F.col("prev") + change * F.get("scale", F.lit(last)) + F.get("mean", F.lit(last))
+    return rows.select(*keys, "fold", "date", F.col("electricity_total").alias("truth"), pred.alias("pred"))
+
+
 def bias_corrected(val_preds: DataFrame, test_preds: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Shift test predictions by the mean validation error (truth - pred) of the series."""
     keys = list(keys)
     bias = val_preds.groupBy(*keys).agg(F.avg(F.col("truth") - F.col("pred")).alias("bias"))
-    return (test_preds.join(bias, keys, "left")
+    return (join_series(test_preds, bias, keys, "left")
             .select(*keys, "date", "truth", "pred", "bias", (F.col("pred") + F.col("bias")).alias("pred_corrected")))
 
 
@@ -164,7 +236,7 @@ def prediction_ranges(val_preds: DataFrame, test_preds: DataFrame, low: float =
                                           F.percentile(error, F.lit(high)).alias("_high"))
     lower, upper = F.col("pred") + F.col("_low"), F.col("pred") + F.col("_high")
     outside = (F.col("truth") < lower) | (F.col("truth") > upper)
-    return (test_preds.join(spread, keys, "left")
+    return (join_series(test_preds, spread, keys, "left")
             .select(*keys, "date", "truth", "pred", lower.alias("lower"), upper.alias("upper"),
                     outside.cast("int").alias("is_outside")))
 
@@ -189,9 +261,10 @@ def target_ablation(prepared: DataFrame, scalers: DataFrame, features: Sequence[
     change = fit_linear(train, features, keys).select(*keys, F.struct("intercept", "coef").alias("_change"))
     by_level = linear_output(features, F.col("_level.intercept"), F.col("_level.coef"))
     by_change = linear_output(features, F.col("_change.intercept"), F.col("_change.coef"))
-    preds = (samples.filter("split <> 'train'").join(level, keys).join(change, keys)
-             .join(scalers.select(*keys, f"{TARGET}__mean", f"{TARGET}__scale"), keys)
-             .select(*keys, "split", "truth", by_level.alias("level"),
+    preds = samples.filter("split <> 'train'")
+    for fitted in (level, change, scalers.select(*keys, f"{TARGET}__mean", f"{TARGET}__scale")):
+        preds = join_series(preds, fitted, keys)
+    preds = (preds.select(*keys, "split", "truth", by_level.alias("level"),
                      unscale_change(F.col("prev"), by_change).alias("difference")))
     val_error = F.when(F.col("split") == "val", F.col("truth") - F.col("level"))
     test = (preds.withColumn("_bias", F.avg(val_error).over(Window.partitionBy(*keys)))
@@ -288,7 +361,7 @@ def forecast_ahead(known: DataFrame, future: DataFrame, models: DataFrame, scale
             .select(*keys, "date", "electricity_total", F.lit(0).alias("horizon"), *[no_load.alias(f) for f in features]))
     inputs = [no_load.alias(f) if f in LOAD_DERIVED
               else F.coalesce(F.col(f).cast("double"), F.col(f"{f}__mean")).alias(f) for f in features]
-    ahead = future.join(scalers, keys).select(*keys, "date", no_load.alias("electricity_total"),
+    ahead = join_series(future, scalers, keys).select(*keys, "date", no_load.alias("electricity_total"),
                                               F.lit(1).alias("horizon"), *inputs)
-    tail = past.unionByName(ahead).join(models.select(*keys, "intercept", "coef"), keys).join(scalers, keys)
+    tail = join_series(join_series(past.unionByName(ahead), models.select(*keys, "intercept", "coef"), keys), scalers, keys)
     return recursive_linear(tail, features, keys).select(*keys, "date", F.col("recursive_pred").alias("pred"))

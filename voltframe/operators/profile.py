@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.operators.readings import LOAD_COLUMNS
+from voltframe.operators.series import join_series
 
 KEYS = ("meter_id",)
 CORRELATION_COLUMNS = ["electricity_total", "tavg", "tmax", "tmin", "prcp", "wspd", "pres", "rhum", "tsun",
@@ -112,7 +113,7 @@ def box_stats(long: DataFrame, group_cols: Sequence[str], value: str = "value")
     hi_fence = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
     # Values below the lower whisker are exactly those below the lower fence
     # (and likewise above), so one pass over the joined values gives all three.
-    stats = long.join(q, group_cols).groupBy(*group_cols, "n", "q1", "median", "q3").agg(
+    stats = join_series(long, q, group_cols).groupBy(*group_cols, "n", "q1", "median", "q3").agg(
         F.min(F.when(v >= lo_fence, v)).alias("whisker_low"),
         F.max(F.when(v <= hi_fence, v)).alias("whisker_high"),
         F.count_if((v < lo_fence) | (v > hi_fence)).alias("n_outliers"))
@@ -192,9 +193,9 @@ def histogram(df: DataFrame, value: str, bins: int = 40, keys: Sequence[str] = K
     stats = stats.select(*keys, lo0.alias("_lo0"), hi0.alias("_hi0"))
     width = (F.col("_hi0") - F.col("_lo0")) / bins
     b = F.least(F.floor((F.col(value) - F.col("_lo0")) / width) + 1, F.lit(bins)).cast("int")
-    counts = v.join(stats, keys).groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("_c"))
+    counts = join_series(v, stats, keys).groupBy(*keys, b.alias("bin")).agg(F.count(F.lit(1)).alias("_c"))
     all_bins = stats.select("*", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
-    return (all_bins.join(counts, [*keys, "bin"], "left")
+    return (join_series(all_bins, counts, [*keys, "bin"], "left")
             .select(*keys, "bin", (F.col("_lo0") + (F.col("bin") - 1) * width).alias("lo"),
                     (F.col("_lo0") + F.col("bin") * width).alias("hi"),
                     F.coalesce("_c", F.lit(0)).cast("long").alias("count")))
@@ -214,7 +215,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS,
     # Cluster by series before the expansion: the expansion and the partial
     # aggregate then run in parallel, and the final aggregate reuses this
     # partitioning instead of shuffling the expanded rows.
-    d = df.select(*keys, *present).repartition(*keys)
+    d = df.select(*keys, *present)
+    d = d.repartition(*keys) if keys else d
     long = d.select(*keys, F.explode(F.array(*[
         F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
         for i, (a, b) in enumerate(pairs)])).alias("_p")).select(*keys, "_p.*")

@@ -9,11 +9,24 @@ partition is bounded by the length of the calendar.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def join_series(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables of series on their keys; ``right``'s copy of the keys is dropped.
+
+    Any list of keys will do.  Null keys match each other, as they form one group in
+    an aggregate.  With no keys both tables hold one series, and each row of ``left``
+    meets the rows of ``right``, which is then one row per series in most uses.
+    """
+    named = {k: f"_right_{k}" for k in keys}
+    same = reduce(lambda a, b: a & b, (left[k].eqNullSafe(F.col(n)) for k, n in named.items()), F.lit(True))
+    return left.join(right.withColumnsRenamed(named), same, how).drop(*named.values())
+
+
 def series_window(keys: Sequence[str], order: str = "date") -> Window:
     return Window.partitionBy(*keys).orderBy(order)
 

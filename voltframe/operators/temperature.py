@@ -2,8 +2,8 @@
 
 Every fit is a closed form over covariance aggregates, so a fleet of series is
 fitted with one grouped aggregation (partial per task, final per series); the
-degree-day balance point is a grid search done as one aggregation over an
-exploded grid of bases.
+grid search for the degree-day balance point sums the days between neighbouring
+bases once and fits every base from these sums.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.operators.merge import fill_gaps, zone_stations
+from voltframe.operators.series import join_series
 
 KEYS = ("meter_id",)
 BASES = [5.0 + 0.5 * i for i in range(40)]
@@ -71,16 +72,37 @@ def balance_point(df: DataFrame, y: str = "electricity_total", t: str = "tavg",
                   keys: Sequence[str] = KEYS, tie: float = 1e-12) -> DataFrame:
     """Degree-day model y = base_load + heating*HDD + cooling*CDD fitted at every base
     of the grid; keeps the best r2 per series (lowest base among near-ties)."""
-    keys = list(keys)
+    keys, bases = list(keys), sorted(float(b) for b in bases)
     d = _pairs(df, y, t)
-    ok = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.var_pop(y).alias("_vy"), F.var_pop(t).alias("_vt"))
-    ok = ok.filter((F.col("_n") >= 3) & (F.col("_vy") > 0) & (F.col("_vt") > 0)).select(*keys)
-    grid = F.array(*[F.lit(float(b)) for b in bases])
-    x = (d.join(ok, keys, "left_semi")
-         .select(*keys, F.col(y).alias("_y"), F.col(t).alias("_t"), F.explode(grid).alias("base"))
-         .withColumn("_hdd", F.greatest(F.col("base") - F.col("_t"), F.lit(0.0)))
-         .withColumn("_cdd", F.greatest(F.col("_t") - F.col("base"), F.lit(0.0))))
-    fits = _solve(x.groupBy(*keys, "base").agg(*_two_regressor("_hdd", "_cdd", "_y")))
+    usable = d.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.var_pop(y).alias("_syy"), F.var_pop(t).alias("_vt"),
+                                  F.avg(y).alias("_my"))
+    usable = usable.filter((F.col("n") >= 3) & (F.col("_syy") > 0) & (F.col("_vt") > 0)).drop("_vt")
+    grid = F.array(*[F.lit(b) for b in bases])
+    # Days between two bases share an edge, the base below them (the first base for colder
+    # days).  Five sums of their distances to it hold all that any base needs to know.
+    edge = F.element_at(grid, F.greatest(F.size(F.filter(grid, lambda b: b <= F.col(t))), F.lit(1)))
+    over, load = F.col(t) - F.col("_edge"), F.col(y) - F.col("_my")
+    steps = (join_series(d, usable, keys).withColumn("_edge", edge).withColumn("_cold", F.col(t) < F.lit(bases[0]))
+             .groupBy(*keys, "n", "_my", "_syy", "_edge", "_cold")
+             .agg(F.count(F.lit(1)).alias("_k"), F.sum(over).alias("_u"), F.sum(over * over).alias("_uu"),
+                  F.sum(load).alias("_l"), F.sum(over * load).alias("_ul")))
+    gap = F.col("base") - F.col("_edge")
+    colder = (gap > 0) | F.col("_cold")
+    first = gap * F.col("_k") - F.col("_u")
+    second = gap * gap * F.col("_k") - 2 * gap * F.col("_u") + F.col("_uu")
+    with_load = gap * F.col("_l") - F.col("_ul")
+
+    def mean(value, side):
+        return F.sum(F.when(side, value).otherwise(0.0)) / F.col("n")
+
+    sums = (steps.withColumn("base", F.explode(grid)).groupBy(*keys, "base", "n", "_my", "_syy")
+            .agg(mean(first, colder).alias("_mu"), mean(-first, ~colder).alias("_mv"),
+                 mean(second, colder).alias("_uu"), mean(second, ~colder).alias("_vv"),
+                 mean(with_load, colder).alias("_suy"), mean(-with_load, ~colder).alias("_svy")))
+    # No day is both colder and warmer than the base, and the loads are centred.
+    fits = _solve(sums.withColumn("_suu", F.col("_uu") - F.col("_mu") * F.col("_mu"))
+                  .withColumn("_svv", F.col("_vv") - F.col("_mv") * F.col("_mv"))
+                  .withColumn("_suv", -F.col("_mu") * F.col("_mv")))
     w = Window.partitionBy(*keys)
     best = (fits.withColumn("_best", F.max("_r2").over(w))
             .filter(F.col("_r2") >= F.col("_best") - tie)
@@ -148,11 +170,11 @@ def temperature_curves(df: DataFrame, linear: DataFrame, quadratic: DataFrame, d
     grid = rng.select(*keys, "_lo", "_hi", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"))
     grid = grid.withColumn("t", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("point") / F.lit(points - 1))
     tt = F.col("t")
-    lin = grid.join(linear, keys).select(*keys, F.lit("linear").alias("model"), "point", "t",
+    lin = join_series(grid, linear, keys).select(*keys, F.lit("linear").alias("model"), "point", "t",
                                          (F.col("intercept") + F.col("slope") * tt).alias("fitted"))
-    quad = grid.join(quadratic, keys).select(*keys, F.lit("quadratic").alias("model"), "point", "t",
+    quad = join_series(grid, quadratic, keys).select(*keys, F.lit("quadratic").alias("model"), "point", "t",
                                              (F.col("a") + F.col("b") * tt + F.col("c") * tt * tt).alias("fitted"))
-    dd = grid.join(degree_day, keys).select(
+    dd = join_series(grid, degree_day, keys).select(
         *keys, F.lit("degree_day").alias("model"), "point", "t",
         (F.col("base_load") + F.col("heating_slope") * F.greatest(F.col("base") - tt, F.lit(0.0))
          + F.col("cooling_slope") * F.greatest(tt - F.col("base"), F.lit(0.0))).alias("fitted"))

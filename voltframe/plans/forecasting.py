@@ -200,34 +200,14 @@ def recursive_linear_forecast(spark: SparkSession, base_dir: str, horizon: int =
     return stored
 
 
-def _fold_linear_scores(features: DataFrame, warmup: int = 28) -> tuple[DataFrame, DataFrame]:
-    """Per (meter, fold): refit scalers and the linear model on the fold's
-    training rows and score its test block after ``warmup`` rows."""
-    feats = ft.model_features(features)
-    w = Window.partitionBy("meter_id").orderBy("date")
-    with_prev = features.withColumn("prev", F.coalesce(F.lag("electricity_total").over(w), F.col("electricity_total")))
-    folds = ft.rolling_origin_folds(with_prev)
-    group = ["meter_id", "fold"]
-    scalers = ft.fit_scalers_wide(folds.filter("role = 'train'"), [*feats, ft.TARGET], group)
-    scaled = folds.join(scalers, group).select(
-        *group, "date", "role", F.col("electricity_total").alias("truth"), "prev",
-        ((F.col(ft.TARGET) - F.col(f"{ft.TARGET}__mean")) / F.col(f"{ft.TARGET}__scale")).alias("target_scaled"),
-        *[((F.col(f) - F.col(f"{f}__mean")) / F.col(f"{f}__scale")).cast("double").alias(f) for f in feats])
-    models = fc.fit_linear(scaled.filter("role = 'train'"), feats, group)
-    rw = Window.partitionBy(*group, "role").orderBy("date")
-    test = (scaled.filter("role = 'test'").withColumn("_i", F.row_number().over(rw) - 1)
-            .filter(F.col("_i") >= warmup))
-    preds = fc.predict_linear(test, models, scalers, feats, group=group).withColumn("model", F.lit("linear"))
-    return preds, scalers
-
-
 def rolling_origin_cv(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per-fold metrics of the refitted linear model; stores fold metrics and scalers."""
-    features = feature_frame_build(spark, base_dir)
-    preds, scalers = _fold_linear_scores(features)
+    """Per-fold metrics of the refitted linear model; stores fold metrics, models and scalers."""
+    frame = feature_frame_build(spark, base_dir)
+    features = ft.model_features(frame)
+    folds = store_for_job(spark, "rolling_origin_folds", {"models": fc.fit_folds(frame, features)})["models"]
+    preds = fc.predict_folds(frame, folds, features).withColumn("model", F.lit("linear"))
     scores = ev.score(preds, ["meter_id", "fold", "model"])
-    out = store_for_job(spark, "rolling_origin_cv", {"metrics": scores, "scalers": scalers})
-    return out["metrics"]
+    return store_for_job(spark, "rolling_origin_cv", {"metrics": scores})["metrics"]
 
 
 def cv_summary(spark: SparkSession, base_dir: str) -> DataFrame:
