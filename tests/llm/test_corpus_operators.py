@@ -51,7 +51,7 @@ def test_mix_meets_its_targets(spark):
         assert mine["source_size"].iloc[0] == size
         assert abs(mine["taken"].sum() - targets[name]) <= 1
     assert (result["taken"] <= 3 * result["size"]).all()
-    again = words_taken(docs, [1, 2, 3], block_words=64).toPandas()
+    again = words_taken(docs.repartition(7), [1, 2, 3], block_words=64).toPandas()
     key = ["doc_id", "taken"]
     assert result[key].sort_values(key).values.tolist() == again[key].sort_values(key).values.tolist()
 

@@ -79,8 +79,8 @@ def mix_sources(sizes: DataFrame, weights: list[int], block_words: int = BLOCK_W
                 most_repeats: int = MOST_REPEATS) -> tuple[DataFrame, DataFrame]:
     """The targets, and the mix as slices of documents in order of ``position``.
 
-    ``sizes``: stored rows with ``row`` (unique), ``source`` and ``size`` in
-    words.  Each source's documents are laid out in hashed order and cut into
+    ``sizes``: stored rows with ``row`` (unique), ``key`` (a hash of the document, which
+    alone decides the order), ``source`` and ``size`` in words.  Each source's documents are laid out in hashed order and cut into
     blocks of ``block_words`` words, which documents may straddle.  Slot k of
     the mix belongs to the source into whose share of [0, 1) the k-th
     golden-ratio point falls, so every stretch of the mix is close to the target
@@ -96,8 +96,9 @@ def mix_sources(sizes: DataFrame, weights: list[int], block_words: int = BLOCK_W
     total = targets.agg(F.coalesce(F.sum("source_size"), F.lit(0)).alias("n")).first()["n"]
     numbered = (sizes.filter("size > 0").withColumnRenamed("source", "__source")
                 .join(targets.select("source", "source_no"), F.col("__source").eqNullSafe(F.col("source")))
-                .select("row", "source_no", "size", shuffled_chunk(F.col("row"), F.lit(1)).alias("chunk")))
-    placed = with_running_total(numbered, ["source_no"], "chunk", [F.xxhash64("row"), F.col("row")], F.col("size"), "at")
+                .select("row", "key", "source_no", "size", shuffled_chunk(F.col("key"), F.lit(1)).alias("chunk")))
+    placed = with_running_total(numbered, ["source_no"], "chunk", [F.xxhash64("key"), F.col("key"), F.col("row")],
+                                F.col("size"), "at")
     pieces = (placed.withColumn("block", F.explode(F.sequence(
                   F.floor(F.col("at") / block_words), F.floor((F.col("at") + F.col("size") - 1) / block_words))))
               .select("source_no", "block", "row", "at",
@@ -129,9 +130,13 @@ def mix_sources(sizes: DataFrame, weights: list[int], block_words: int = BLOCK_W
 
 
 def stored_sizes(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """Each document's ``row`` number, source, size in words and the columns ``keep``, stored."""
+    """Each document's ``row`` number, ``key``, source, size in words and the columns ``keep``, stored.
+
+    Row numbers follow the files' splits, so they only tell equal documents apart.
+    """
     shared_dir(docs.sparkSession)
     return docs.select(*keep, "source", word_count(F.col("text")).alias("size"),
+                       F.xxhash64("doc_id", "text", "source").alias("key"),
                        F.monotonically_increasing_id().alias("row")).checkpoint()
 
 
@@ -163,7 +168,7 @@ def mixed_documents(docs: DataFrame, weights: list[int], block_words: int = BLOC
     sizes = docs.withColumn("__key", F.xxhash64("doc_id", "text", "source"))
     sizes = (sizes.select("__key", "source", word_count(F.col("text")).alias("size")).groupBy("__key")
              .agg(F.first("source").alias("source"), F.max("size").alias("each"), F.sum("size").alias("size"))
-             .withColumnRenamed("__key", "row").checkpoint())
+             .withColumn("key", F.col("__key")).withColumnRenamed("__key", "row").checkpoint())
     _, slices = mix_sources(sizes, weights, block_words)
     taken = slices.groupBy("row").agg(F.sum("n_words").alias("taken")).join(sizes.select("row", "each", "size"), "row")
     # Equal rows share one entry: each gets the same whole passes and part.

@@ -6,7 +6,7 @@ import re
 
 import numpy as np
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.llm.arrow import in_groups, map_rows
@@ -15,6 +15,8 @@ from voltframe.plans.storage import store
 from voltframe.session import new_run_dir, shared_dir
 
 SYMBOLS = "#*$%&|<>"
+# The bits above an n-gram's characters tell its length; contexts are stored as complements.
+TAG = BITS * ORDER
 WINDOW_WORDS = 5
 # A file of the model has about so many n-grams; a task keeps so many in memory and reads the others again.
 FILE_GRAMS = 1 << 22
@@ -69,23 +71,36 @@ def plain_digits(text: str) -> str:
     return re.sub("[1-9]", "0", text)
 
 
+def half_of(text: Column) -> Column:
+    """0 or 1 by a hash of the text, so that equal texts lie in the same half."""
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
+
+
 def gram_counts(docs: DataFrame) -> DataFrame:
-    """``gram`` and ``seen``: every character n-gram of the documents and how often it occurs."""
+    """``half``, ``gram`` and ``seen``: every character n-gram of each half of the documents and how often it occurs."""
     def count(batches):
         import pyarrow as pa
 
         for batch in batches:
-            for group in in_groups(map(plain_digits, batch.column(0).to_pylist()), GROUP_CHARS):
-                grams, counts = count_grams(group)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], names=["gram", "seen"])
+            halves = batch.column(1).to_numpy()
+            for half in (0, 1):
+                texts = batch.column(0).filter(pa.array(halves == half)).to_pylist()
+                for group in in_groups(map(plain_digits, texts), GROUP_CHARS):
+                    grams, counts = count_grams(group)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.full(len(grams), half, np.int32)), pa.array(grams), pa.array(counts)],
+                        names=["half", "gram", "seen"])
 
-    texts = docs.select(F.coalesce("text", F.lit("")).alias("text"))
-    return texts.mapInArrow(count, "gram long, seen long").groupBy("gram").agg(F.sum("seen").alias("seen"))
+    text = F.coalesce("text", F.lit(""))
+    counted = docs.select(text.alias("text"), half_of(text).alias("half")).mapInArrow(count, "half int, gram long, seen long")
+    return counted.groupBy("half", "gram").agg(F.sum("seen").alias("seen"))
 
 
 def gram_chances(counts: DataFrame) -> DataFrame:
-    """``gram`` and ``chance``: the smoothed log-probability of each n-gram's last character after the others.
+    """``half``, ``key`` and ``value`` of a smoothed model per half of the documents.
 
+    The value of an n-gram is the log-probability of its last character after the
+    others; that of a context is the log of the share it leaves to shorter n-grams.
     Each order's counts are stored, since the next shorter one and its discounts
     follow from them.  At most 4096 n-grams share a context or a shorter part.
     """
@@ -93,67 +108,104 @@ def gram_chances(counts: DataFrame) -> DataFrame:
     levels = [store(counts, f"{root}/{ORDER}")]
     for n in range(ORDER - 1, 0, -1):  # how many characters stand before each shorter n-gram
         shorter = F.col("gram").bitwiseAND(F.lit((1 << BITS * n) - 1)).alias("gram")
-        levels.append(store(levels[-1].groupBy(shorter).agg(F.count("*").alias("seen")), f"{root}/{n}"))
-    lower = None
+        levels.append(store(levels[-1].groupBy("half", shorter).agg(F.count("*").alias("seen")), f"{root}/{n}"))
+    lower, values = None, []
     for n, level in enumerate(reversed(levels), start=1):
-        of_counts = level.agg(*(F.count_if(F.col("seen") == k) for k in range(1, 5))).first()
-        taken = F.element_at(F.lit(discounts(of_counts).tolist()), F.least("seen", F.lit(3)).cast("int") + 1)
-        context = Window.partitionBy(F.shiftright("gram", BITS))
-        parts = level.withColumn("taken", taken).select(
-            "gram", ((F.col("seen") - F.col("taken")) / F.sum("seen").over(context)).alias("own"),
-            (F.sum("taken").over(context) / F.sum("seen").over(context)).alias("spare"))
+        of_counts = {r[0]: r[1:] for r in level.groupBy("half").agg(
+            *(F.count_if(F.col("seen") == k) for k in range(1, 5))).collect()}
+        by_half = F.lit([discounts(np.array(of_counts.get(half, (0, 0, 0, 0)))).tolist() for half in (0, 1)])
+        taken = F.element_at(F.element_at(by_half, F.col("half") + 1), F.least("seen", F.lit(3)).cast("int") + 1)
+        parts = level.withColumn("context", F.shiftright("gram", BITS)).withColumn("taken", taken)
+        context = Window.partitionBy("half", "context")
+        spare = F.sum("taken") / F.sum("seen")
+        values.append(parts.groupBy("half", "context").agg(F.log(spare).alias("value"))
+                      .select("half", F.bitwise_not(F.col("context") + F.lit((n - 1) << TAG)).alias("key"), "value"))
+        parts = parts.select("half", "gram", ((F.col("seen") - F.col("taken")) / F.sum("seen").over(context)).alias("own"),
+                             (F.sum("taken").over(context) / F.sum("seen").over(context)).alias("spare"))
         if lower is None:
             below = F.lit(1.0 / (MASK + 1))
         else:
-            parts = parts.withColumn("part", F.col("gram").bitwiseAND(F.lit((1 << BITS * (n - 1)) - 1))).join(lower, "part")
+            parts = (parts.withColumn("part", F.col("gram").bitwiseAND(F.lit((1 << BITS * (n - 1)) - 1)))
+                     .join(lower, ["half", "part"]))
             below = F.col("below")
-        chances = parts.select("gram", (F.col("own") + F.col("spare") * below).alias("chance"))
-        lower = chances.select(F.col("gram").alias("part"), F.col("chance").alias("below"))
-    return chances.select("gram", F.log("chance").cast("float").alias("chance"))
+        chances = store(parts.select("half", "gram", (F.col("own") + F.col("spare") * below).alias("chance")),
+                        f"{root}/chances_{n}")
+        lower = chances.select("half", F.col("gram").alias("part"), F.col("chance").alias("below"))
+        values.append(chances.select("half", (F.col("gram") + F.lit(n << TAG)).alias("key"), F.log("chance").alias("value")))
+    every = values[0]
+    for more in values[1:]:
+        every = every.unionByName(more)
+    return every.select("half", "key", F.col("value").cast("float").alias("value"))
 
 
 class StoredModel:
     """Log-probabilities of all n-grams of a corpus, in sorted files below the shared folder."""
 
-    def __init__(self, files: list[tuple[int, str]]):
-        """``files``: the first n-gram and the URI of each, in order."""
+    def __init__(self, files: list[tuple[int, str]], held: dict | None = None):
+        """``files``: the first key and the URI of each, in order; ``held`` keeps what was read for later tasks."""
         self.files = files
-        self.held: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+        self.held = {} if held is None else held
 
     def _read(self, number: int) -> tuple[np.ndarray, np.ndarray]:
         from pyarrow import fs, parquet
 
-        if number in self.held:
-            return self.held[number]
-        system, path = fs.FileSystem.from_uri(self.files[number][1])
-        with system.open_input_file(path) as file:
-            table = parquet.ParquetFile(file).read(["gram", "chance"])
-        arrays = table["gram"].to_numpy(), table["chance"].to_numpy()
-        if sum(len(grams) for grams, _ in self.held.values()) + len(arrays[0]) <= HELD_GRAMS:
-            self.held[number] = arrays
+        path = self.files[number][1]
+        if path in self.held:
+            return self.held[path]
+        system, name = fs.FileSystem.from_uri(path)
+        with system.open_input_file(name) as file:
+            table = parquet.ParquetFile(file).read(["key", "value"])
+        arrays = table["key"].to_numpy(), table["value"].to_numpy()
+        if sum(len(keys) for keys, _ in self.held.values()) + len(arrays[0]) <= HELD_GRAMS:
+            self.held[path] = arrays
         return arrays
 
-    def log_chances(self, keys: np.ndarray) -> np.ndarray:
-        """Values of n-grams of the corpus, looked up file by file."""
+    def _values(self, keys: np.ndarray) -> np.ndarray:
+        """Stored values of the keys, looked up file by file; NaN where a key is absent."""
+        out = np.full(len(keys), np.nan, np.float32)
+        if not self.files:
+            return out
         order = np.argsort(keys)
-        ordered, out = keys[order], np.empty(len(keys), np.float32)
+        ordered = keys[order]
         bounds = [0, *np.searchsorted(ordered, [first for first, _ in self.files[1:]]).tolist(), len(keys)]
         for number, (start, end) in enumerate(zip(bounds, bounds[1:])):
             if start < end:
-                grams, chances = self._read(number)
-                out[order[start:end]] = chances[np.searchsorted(grams, ordered[start:end])]
+                known, values = self._read(number)
+                at = np.minimum(np.searchsorted(known, ordered[start:end]), len(known) - 1)
+                out[order[start:end]] = np.where(known[at] == ordered[start:end], values[at], np.nan)
         return out
 
-
-def train_model(docs: DataFrame) -> StoredModel:
-    """Character n-gram model of all documents; only the names of its files reach the driver."""
+    def log_chances(self, grams: np.ndarray) -> np.ndarray:
+        """Natural log-probability of the last character of each n-gram; unseen ones fall back to shorter n-grams."""
+        grams, places = np.unique(grams, return_inverse=True)
+        out = self._values(grams + (ORDER << TAG))
+        missing = np.flatnonzero(np.isnan(out))
+        weight = np.zeros(len(missing), np.float32)
+        for n in range(ORDER - 1, -1, -1):
+            if not len(missing):
+                break
+            context = (grams[missing] & ((1 << BITS * (n + 1)) - 1)) >> BITS
+            weight += np.nan_to_num(self._values(~(context + (n << TAG))), nan=0.0)
+            found = (self._values((grams[missing] & ((1 << BITS * n) - 1)) + (n << TAG)) if n
+                     else np.full(len(missing), -np.log(MASK + 1), np.float32))
+            done = ~np.isnan(found)
+            out[missing[done]] = found[done] + weight[done]
+            missing, weight = missing[~done], weight[~done]
+        return out[places]
+
+
+def train_models(docs: DataFrame) -> list[list[tuple[int, str]]]:
+    """Files of a character n-gram model of each half of the documents; only their names reach the driver."""
     spark = docs.sparkSession
     root = new_run_dir(spark, "model")
-    chances = store(gram_chances(gram_counts(docs)), f"{root}/chances")
-    n_files = chances.count() // FILE_GRAMS + 1
-    model = store(chances.repartitionByRange(n_files, "gram").sortWithinPartitions("gram"), f"{root}/sorted")
-    files = model.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.min("gram").alias("first"))
-    return StoredModel(sorted((r["first"], r["path"]) for r in files.collect()))
+    values = store(gram_chances(gram_counts(docs)), f"{root}/values")
+    models = []
+    for half in (0, 1):
+        own = values.filter(F.col("half") == half).select("key", "value")
+        model = store(own.repartitionByRange(own.count() // FILE_GRAMS + 1, "key").sortWithinPartitions("key"), f"{root}/{half}")
+        files = model.groupBy(F.col("_metadata.file_path").alias("path")).agg(F.min("key").alias("first"))
+        models.append(sorted((r["first"], r["path"]) for r in files.collect()))
+    return models
 
 
 def _mean_surprise(model: StoredModel, texts: list[str]) -> list[float | None]:
@@ -172,14 +224,26 @@ def log_perplexities(model: StoredModel, texts: list[str]) -> list[float | None]
 
 
 def scored_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every document, with its text figures and log-perplexity."""
-    model = docs.sparkSession.sparkContext.broadcast(train_model(docs))
+    """The columns ``keep`` of every document, with its text figures and log-perplexity.
 
-    def score(texts: list[str]):
-        figures = [text_figures(t) for t in texts]
-        return [*(list(c) for c in zip(*figures)), log_perplexities(model.value, texts), list(map(len, texts))]
+    A text is scored by the model of the other half, so neither it nor a copy of it
+    makes its own n-grams look likely.
+    """
+    # Plain data: workers need not know this package, and keep what they read from task to task.
+    shared = docs.sparkSession.sparkContext.broadcast({"files": train_models(docs), "held": {}})
 
-    return map_rows(docs, [F.coalesce("text", F.lit(""))], FIGURES, lambda: score, keep=keep)
+    def score(texts: list[str], halves: list[int]):
+        figures = [text_figures(t) for t in texts]
+        surprise: list[float | None] = [None] * len(texts)
+        for half in (0, 1):
+            places = [i for i, h in enumerate(halves) if h == half]
+            model = StoredModel(shared.value["files"][1 - half], shared.value["held"])
+            for i, value in zip(places, log_perplexities(model, [texts[i] for i in places])):
+                surprise[i] = value
+        return [*(list(c) for c in zip(*figures)), surprise, list(map(len, texts))]
+
+    text = F.coalesce("text", F.lit(""))
+    return map_rows(docs, [text, half_of(text)], FIGURES, lambda: score, keep=keep)
 
 
 def with_verdict(scored: DataFrame) -> DataFrame:
