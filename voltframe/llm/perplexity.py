@@ -21,10 +21,8 @@ WINDOW_WORDS = 5
 # A file of the model has about so many n-grams; a task keeps so many in memory and reads the others again.
 FILE_GRAMS = 1 << 22
 HELD_GRAMS = 1 << 24
-# Half-width of a language's band: so many interquartile ranges of its documents'
-# log-perplexity, plus what chance adds in a text of n characters, divided by sqrt(n).
-BAND_RANGES = 3.0
-BAND_CHANCE = 6.0
+# Half-width of a language's band in quartile ranges: the outer fences of a box plot.
+BAND_RANGES = 3.5
 # Texts are counted and scored in groups of about so many characters, which bounds memory.
 GROUP_CHARS = 2_000_000
 SCORED_CHARS = 8_000_000
@@ -249,21 +247,34 @@ def scored_documents(docs: DataFrame, keep: list[str]) -> DataFrame:
 def with_verdict(scored: DataFrame) -> DataFrame:
     """Add ``kept``: whether the base rule and the language's perplexity band both accept the document.
 
-    ``scored`` is read twice: pass a stored table.  A band lies around the median
-    of all documents of the language that pass the base rule; null is a language.
-    Texts without characters fail the base rule.
+    ``scored`` is read several times: pass a stored table.  A band lies around the
+    median of all documents of the language that pass the base rule; null is a
+    language.  The mean over n characters strays from it by chance, which shrinks with
+    the root of n, and by subject, which does not: the quartile range of the strays
+    times the root of n measures the first, that of the longest quarter of the
+    documents bounds the second.  Texts without characters fail the base rule.
     """
-    quartiles = F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000)
-    bands = (scored.filter("NOT base_failed").groupBy("lang").agg(quartiles.alias("q"))
-             .select(F.col("lang").alias("__lang"), F.col("q")[1].alias("middle"),
-                     (F.col("q")[2] - F.col("q")[0]).alias("spread")))
+    root = new_run_dir(scored.sparkSession, "bands")
+    n, sound = F.greatest("scored_chars", F.lit(1)), scored.filter("NOT base_failed")
+
+    def with_band(rows: DataFrame, bands: DataFrame) -> DataFrame:
+        return rows.join(bands.withColumnRenamed("lang", "__lang"), F.col("lang").eqNullSafe(F.col("__lang")), "left").drop("__lang")
+
+    def spread(values: Column) -> Column:
+        quartiles = F.percentile_approx(values, [0.25, 0.75], 10_000)
+        return F.coalesce(quartiles[1] - quartiles[0], F.lit(0.0))
+
     # A stored table's size is known, so Spark sends it to all tasks if it is small, and no text is moved.
-    bands = store(bands, new_run_dir(scored.sparkSession, "bands"))
-    width = F.col("spread") * BAND_RANGES + BAND_CHANCE / F.sqrt(F.greatest("scored_chars", F.lit(1)))
-    inside = F.col("log_perplexity").between(F.col("middle") - width, F.col("middle") + width)
-    return (scored.join(bands, F.col("lang").eqNullSafe(F.col("__lang")), "left")
-            .withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(True)))
-            .drop("__lang", "middle", "spread"))
+    middles = store(sound.groupBy("lang").agg(F.percentile_approx("log_perplexity", 0.5, 10_000).alias("__middle"),
+                                              F.percentile_approx("scored_chars", 0.75, 10_000).alias("__long")), f"{root}/middles")
+    stray = F.col("log_perplexity") - F.col("__middle")
+    bands = store(with_band(sound.select("lang", "log_perplexity", "scored_chars"), middles).groupBy("lang", "__middle")
+                  .agg(spread(stray * F.sqrt(n)).alias("__chance"),
+                       spread(F.when(F.col("scored_chars") >= F.col("__long"), stray)).alias("__subject")), f"{root}/bands")
+    width = BAND_RANGES * F.sqrt(F.pow("__chance", F.lit(2)) / n + F.pow("__subject", F.lit(2)))
+    return (with_band(scored, bands)
+            .withColumn("kept", ~F.col("base_failed") & F.coalesce(F.abs(stray) <= width, F.lit(True)))
+            .drop("__middle", "__chance", "__subject"))
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
