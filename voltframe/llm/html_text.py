@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,9 +19,11 @@ figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol optgroup
 td tfoot th thead tr ul""".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose content is code or data; it ends only at the element's own end tag.
-RAW = set("script style textarea title noscript template iframe svg select xmp".split())
+RAW = set("script style textarea title noscript iframe xmp".split())
+# Elements whose content is left out up to their end tag; without one, only the start tag is.
+SKIPPED = {"template", "svg", "select"}
 # Elements whose text is never the article's.
-ASIDE = set("nav header footer aside form menu dialog button head".split())
+ASIDE = set("nav header footer aside form menu dialog button head option optgroup".split())
 # Words in class, id or role that hint at such text on any element.
 ASIDE_WORDS = set("""ad ads advert advertisement advertising banner sponsor sponsored promo nav navbar navigation menu menubar
 breadcrumb breadcrumbs header masthead footer sidebar aside complementary widget cookie cookies consent notice alert popup
@@ -34,8 +38,16 @@ RUNNING = 120
 # or one that is so many times shorter.
 LONG, DWARFED = 400, 8
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
-
-_TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>|[^<]+|<", re.S)
+# Elements that hold text as such, however short: always, or unless most of it is links.
+TEXTS = HEADINGS | {"p", "blockquote", "pre", "figcaption", "caption"}
+ITEMS = {"li", "dt", "dd", "td", "th"}
+
+# Pieces of a page.  In a tag, quotes count after an equals sign.  A page with a tag that never ends
+# that way is read on by the second pattern, where a tag ends at the first angle bracket; so each
+# character is looked at a bounded number of times.
+_PIECE = (r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)(%s)>|<[!?][^>]*+(?:>|\Z)|[^<]++|<")
+_TOKEN = re.compile(_PIECE % r"""(?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+""", re.S)
+_PLAIN = re.compile(_PIECE.replace("[^\\s/>]", "[^\\s/<>]") % "[^<>]*+", re.S)
 _MARK = re.compile(r"""(?:^|[\s"'/])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
@@ -45,7 +57,7 @@ class Line:
     """A block's text and how much of it counts as content.
 
     Also the number of hinted elements around it, and whether it is inside an
-    article element and a heading.
+    article element, a heading and an element that holds text as such.
     """
 
     text: str
@@ -53,6 +65,18 @@ class Line:
     hints: int
     in_main: bool
     heading: bool
+    is_text: bool
+
+
+class Element(NamedTuple):
+    """An open element, with what it takes over from those around it."""
+
+    name: str = ""
+    block: str = ""
+    aside: bool = False
+    hints: int = 0
+    in_main: bool = False
+    in_link: bool = False
 
 
 def _is_aside(name: str, attributes: str, in_main: bool) -> bool:
@@ -76,6 +100,18 @@ def _is_hinted(name: str, attributes: str, in_main: bool) -> bool:
     return bool(words & ASIDE_WORDS)
 
 
+def _closed(page: str, name: str) -> dict[int, int]:
+    """Where the elements of a name end that have an end tag, by where their start tags end."""
+    ends, open_ = {}, []
+    for tag in re.finditer(rf"<(/?){name}(?=[\s/>])[^<>]*+>", page, re.I):
+        if not tag[1]:
+            if not tag[0].endswith("/>"):
+                open_.append(tag.end())
+        elif open_:
+            ends[open_.pop()] = tag.end()
+    return ends
+
+
 def page_lines(page: str) -> list[Line]:
     """The page's blocks as lines, without markup; text that is never the article's weighs nothing.
 
@@ -83,43 +119,62 @@ def page_lines(page: str) -> list[Line]:
     """
     lines: list[Line] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, int, bool]] = []  # name, aside, hints, main
+    stack = [Element()]
+    names: Counter[str] = Counter()
+    skipped: dict[str, dict[int, int]] = {}
+    linked, after_break = 0, False
 
-    def end_line():
+    def end_line(at_break: bool = False):
+        nonlocal linked, after_break
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
-            name, aside, hints, in_main = stack[-1] if stack else ("", False, 0, False)
-            lines.append(Line(text, 0 if aside else len(text), hints, in_main, name in HEADINGS))
-
-    at = 0
-    while match := _TOKEN.match(page, at):
-        at = match.end()
+            around = stack[-1]
+            is_text = (around.block in TEXTS or at_break or after_break
+                       or around.block in ITEMS and 2 * linked <= len(text))
+            lines.append(Line(text, 0 if around.aside else len(text), around.hints, around.in_main,
+                              around.block in HEADINGS, is_text))
+        linked, after_break = 0, at_break
+
+    at, pattern = 0, _TOKEN
+    while match := pattern.match(page, at):
         name = match[2]
         if name is None:
+            if match[0] == "<" and pattern is _TOKEN and page[at + 1:at + 3].strip("/")[:1].isalpha():
+                pattern = _PLAIN
+                continue
+            at = match.end()
             if not match[0].startswith(("<!", "<?")):
                 parts.append(match[0])
+                linked += len(match[0].strip()) if stack[-1].in_link else 0
             continue
-        name = name.lower()
+        at = match.end()
+        name, attributes = name.lower(), match[3]
         if match[1]:
             if name in BLOCKS:
-                end_line()
-            if any(name == open_ for open_, *_ in stack):
-                while stack.pop()[0] != name:
-                    pass
+                end_line(name == "br")
+            if names[name]:
+                while (closed := stack.pop().name) != name:
+                    names[closed] -= 1
+                names[name] -= 1
             continue
-        _, aside, hints, in_main = stack[-1] if stack else ("", False, 0, False)
         if name in RAW:
-            if name == "svg" and match[3].endswith("/"):
-                continue
             close = re.compile(rf"</{re.escape(name)}\s*>", re.I).search(page, at)
             at = close.end() if close else len(page)
             continue
-        marked, hinted = _is_aside(name, match[3], in_main), _is_hinted(name, match[3], in_main)
+        if name in SKIPPED:
+            if name not in skipped:
+                skipped[name] = _closed(page, name)
+            at = skipped[name].get(at, at)
+            continue
+        around = stack[-1]
+        marked, hinted = _is_aside(name, attributes, around.in_main), _is_hinted(name, attributes, around.in_main)
         if name in BLOCKS or marked or hinted:
-            end_line()
-        if name not in VOID and not match[3].endswith("/"):
-            stack.append((name, aside or marked, hints + hinted, in_main or name in MAIN))
+            end_line(name == "br")
+        if name not in VOID and not attributes.endswith("/"):
+            names[name] += 1
+            stack.append(Element(name, name if name in BLOCKS else around.block, around.aside or marked,
+                                 around.hints + hinted, around.in_main or name in MAIN, around.in_link or name == "a"))
     end_line()
     return lines
 
@@ -166,11 +221,19 @@ def main_runs(lines: list[Line]) -> list[tuple[int, int]]:
 
 
 def main_text(page: str) -> str:
-    """The article's blocks, one per line: all in an article element, else those in runs of text."""
+    """The blocks in the page's runs of text, one per line.
+
+    If the page has an article element with text, only its blocks take part, and those
+    in elements for text count as running text however short they are.
+    """
     lines = page_lines(page)
     drop_hinted(lines)
-    if any(line.in_main and line.weight for line in lines):
-        return "\n".join(line.text for line in lines if line.in_main and line.weight)
+    article = [line for line in lines if line.in_main]
+    if any(line.weight for line in article):
+        lines = article
+        for line in lines:
+            if line.is_text and line.weight:
+                line.weight = max(line.weight, RUNNING)
     return "\n".join(line.text for start, end in main_runs(lines) for line in lines[start:end] if line.weight)
 
 
