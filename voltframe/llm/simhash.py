@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from itertools import chain
+from collections.abc import Iterator
+from itertools import chain, islice
 
 import numpy as np
 
@@ -14,32 +15,27 @@ from voltframe.llm.components import connected_components
 from voltframe.session import shared_dir
 
 FINGERPRINT_BITS = 64
+# Shingles of a text whose bits are summed together, which bounds memory on long texts.
+HASHES_AT_ONCE = 65_536
 
 
-def shingle_hashes(text: str, words_each: int) -> list[int]:
+def shingle_hashes(text: str, words_each: int) -> Iterator[int]:
     """XXH64 (seed 42) of each run of ``words_each`` words, A-Z in lower case; a shorter text is one run."""
     from xxhash import xxh64_intdigest
 
     words = text.encode("utf-8", "replace").lower().split()  # bytes: only A-Z and ASCII white space count
-    if len(words) <= words_each:
-        return [xxh64_intdigest(b" ".join(words), 42)] if words else []
-    joined = b" ".join(words)
-    starts = [0]
-    at = 0
-    for word in words:
-        at += len(word) + 1
-        starts.append(at)
-    return [xxh64_intdigest(joined[a:b - 1], 42) for a, b in zip(starts, starts[words_each:])]
+    if words:
+        for i in range(max(len(words) - words_each, 0) + 1):
+            yield xxh64_intdigest(b" ".join(words[i:i + words_each]), 42)
 
 
 def simhash(text: str, words_each: int) -> int:
     """The fingerprint as a signed 64-bit integer: each bit is the majority of the shingle hashes' bits."""
-    hashes = shingle_hashes(text, words_each)
-    if not hashes:
-        return 0
-    bits = np.unpackbits(np.array(hashes, dtype=">u8").view(np.uint8).reshape(-1, 8), axis=1)
-    most = np.packbits(2 * bits.sum(axis=0, dtype=np.int64) > len(hashes))
-    return int(most.view(">i8")[0])
+    hashes, total, ones = shingle_hashes(text, words_each), 0, np.zeros(FINGERPRINT_BITS, np.int64)
+    while len(some := np.fromiter(islice(hashes, HASHES_AT_ONCE), np.uint64)):
+        total += len(some)
+        ones += np.unpackbits(some.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * ones > total).view(">i8")[0])
 
 
 def hex_fingerprint(fingerprint: Column) -> Column:
