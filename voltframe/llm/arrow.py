@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +41,23 @@ def map_rows(df: DataFrame, columns: Sequence[Column], schema: str, start_task:
     return taken.mapInArrow(run, out)
 
 
+def shared_object(spark: SparkSession, value: object) -> Callable[[], object]:
+    """Send an object to all tasks; they get it by calling the result.
+
+    It travels as bytes that hold its class too, so workers need not have this
+    package.  A worker process unpacks it once, and its tasks share it.
+    """
+    shared = spark.sparkContext.broadcast({"packed": cloudpickle.dumps(value)})
+
+    def get():
+        held = shared.value
+        if "value" not in held:
+            held["value"] = cloudpickle.loads(held["packed"])
+        return held["value"]
+
+    return get
+
+
 def in_groups(texts: Iterable[str], most_chars: int) -> Iterator[list[str]]:
     """Runs of texts that end once they hold ``most_chars`` characters."""
     group, size = [], 0

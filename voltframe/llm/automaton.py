@@ -9,8 +9,8 @@ from collections.abc import Iterable
 import numpy as np
 
 _parser, _ops = re._parser, re._constants
-_CLASSES = {_ops.CATEGORY_DIGIT: "0123456789", _ops.CATEGORY_SPACE: " \t\n\r\f\v",
-            _ops.CATEGORY_WORD: "".join(chr(c) for c in range(128) if chr(c).isalnum() or c == 95)}
+_CLASSES = {"CATEGORY_DIGIT": "0123456789", "CATEGORY_SPACE": " \t\n\r\f\v",
+            "CATEGORY_WORD": "".join(chr(c) for c in range(128) if chr(c).isalnum() or c == 95)}
 
 
 def _members(items: Iterable, ignore_case: bool) -> frozenset[int]:
@@ -24,7 +24,7 @@ def _members(items: Iterable, ignore_case: bool) -> frozenset[int]:
         elif op is _ops.RANGE:
             found.update(range(value[0], value[1] + 1))
         elif op is _ops.CATEGORY:
-            found.update(map(ord, _CLASSES[value]))
+            found.update(map(ord, _CLASSES[value.name]))
         else:
             raise ValueError(f"not supported in a scanned pattern: {op}")
     if ignore_case:

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltframe.llm.arrow import map_rows
+from voltframe.llm.arrow import map_rows, shared_object
 
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
 
@@ -171,8 +171,11 @@ class LicenseFinder:
         starts, base, labels, covered = [], set(), set(), set()
         for phrase, label in self.phrases:
             at = line.find(phrase)
+            word = counted = 0
             while at >= 0:
-                starts.append(line.count(b" ", 0, at))
+                word += line.count(b" ", counted, at)
+                counted = at
+                starts.append(word)
                 covered.update(range(starts[-1], starts[-1] + phrase.count(b" ") - 1))
                 base.add(label)
                 at = line.find(phrase, at + 1)
@@ -193,8 +196,8 @@ def license_statements(docs: DataFrame) -> DataFrame:
     positions follow; ``labels`` adds the licences whose templates match.
     ``score`` is the share of the text's words that belong to licence wording.
     """
-    finder = docs.sparkSession.sparkContext.broadcast(LicenseFinder())
+    finder = shared_object(docs.sparkSession, LicenseFinder())
     return map_rows(docs, [F.coalesce("text", F.lit(""))],
                     "n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, "
                     "score double",
-                    lambda: lambda texts: list(zip(*map(finder.value.find, texts))) or [[]] * 7, keep=["doc_id"])
+                    lambda: lambda texts: list(zip(*map(finder().find, texts))) or [[]] * 7, keep=["doc_id"])

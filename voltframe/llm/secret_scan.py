@@ -8,7 +8,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltframe.llm.arrow import map_rows
+from voltframe.llm.arrow import map_rows, shared_object
 from voltframe.llm.automaton import Scanner
 
 # Each kind of secret: the pattern of its spans, the group that must be long
@@ -74,10 +74,10 @@ def secret_spans(docs: DataFrame) -> DataFrame:
     ``doc_id``, ``n_assign``, ``n_access``, ``n_hex``, ``base_sha256`` and ``spans``
     (kind:start:end, comma-joined).  A null text has none.
     """
-    finder = docs.sparkSession.sparkContext.broadcast(SecretFinder())
+    finder = shared_object(docs.sparkSession, SecretFinder())
 
     def find(texts: list[str]):
-        all_spans = [finder.value.spans(t) for t in texts]
+        all_spans = [finder().spans(t) for t in texts]
         base = [[s for s in spans if KINDS[s[2]] in BASE_KINDS] for spans in all_spans]
         counts = [[sum(KINDS[s[2]] == kind for s in spans) for spans in base] for kind in BASE_KINDS]
         return [*counts, [hashlib.sha256(_joined(s).encode()).hexdigest() for s in base], [*map(_joined, all_spans)]]
@@ -89,9 +89,9 @@ def secret_spans(docs: DataFrame) -> DataFrame:
 
 def without_secrets(docs: DataFrame) -> DataFrame:
     """The same documents with every secret masked; ``n_chars`` follows the text where it exists."""
-    finder = docs.sparkSession.sparkContext.broadcast(SecretFinder())
+    finder = shared_object(docs.sparkSession, SecretFinder())
     clean = map_rows(docs, [F.col("text")], "text string",
-                     lambda: lambda texts: ([t and masked(t, finder.value.spans(t)) for t in texts],), keep=docs.columns)
+                     lambda: lambda texts: ([t and masked(t, finder().spans(t)) for t in texts],), keep=docs.columns)
     if "n_chars" in docs.columns:
         clean = clean.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
     return clean.select(*docs.columns)

@@ -7,7 +7,7 @@ from collections import Counter
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltframe.llm.arrow import in_groups, map_rows
+from voltframe.llm.arrow import in_groups, map_rows, shared_object
 
 # The counts kept per worker process; beyond it they are dropped and counted again when met.
 MOST_KNOWN = 1_000_000
@@ -58,8 +58,7 @@ def token_counts(docs: DataFrame, tokenizer: str, limit: int) -> DataFrame:
     word once and joins the counts to its documents' word frequencies, so no
     frequencies are shuffled.
     """
-    # A worker process unpacks a broadcast object once, so its tasks share one tokenizer and its counts.
-    counter = docs.sparkSession.sparkContext.broadcast(WordCounter(tokenizer))
+    counter = shared_object(docs.sparkSession, WordCounter(tokenizer))
     counted = map_rows(docs, [F.coalesce("text", F.lit(""))], "n_bytes long, n_tokens long",
-                       lambda: counter.value.count, keep=["doc_id"])
+                       lambda: counter().count, keep=["doc_id"])
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
