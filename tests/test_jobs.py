@@ -53,6 +53,7 @@ from voltframe.plans import (
     ("interval_load_repair", hourly.interval_load_repair, ["meter_id", "hour_start"]),
     ("coincident_peak_shares", hourly.coincident_peak_shares, ["month", "meter_id"]),
     ("weather_normalized_load", temperature.weather_normalized_load, ["meter_id", "year", "month"]),
+    ("capacity_overload_events", hourly.capacity_overload_events, ["meter_id", "start_hour"]),
     ("readings_ingest_validate", ingest.readings_ingest_validate,
      ["meter_id", "reading_ts", "received_at", "quality", "load_mw", "reject_reason"]),
 ])
@@ -128,3 +129,23 @@ def test_stages_are_built_again_when_a_file_lands_in_a_subfolder(spark, tmp_path
     assert stage() == 3 and stage() == 3
     spark.range(2).coalesce(1).write.mode("append").parquet(f"{feed}/day=1")
     assert stage() == 5
+
+
+def test_explained_parts_add_up_to_the_forecast(spark, small_dir):
+    preds = forecasting.linear_forecast_fleet(spark, small_dir).toPandas().set_index(["meter_id", "date"])["pred"]
+    parts = forecasting.forecast_explanation(spark, small_dir).toPandas()
+    change = modelling.split_features(spark, small_dir).filter("split = 'train'").groupBy("meter_id").avg("target_diff")
+    change = change.toPandas().set_index("meter_id")["avg(target_diff)"]
+    assert set(parts["category"]) == {"history", "weather", "calendar_flag", "season", "periodic", "time_id"}
+    days = parts.groupby(["meter_id", "date"]).agg({"contribution": "sum", "prev": "first", "category": "size"})
+    assert len(days) == len(preds) and (days["category"] == 6).all()
+    total = days["prev"] + days["contribution"] + change.reindex(days.index.get_level_values(0)).to_numpy()
+    assert total.to_numpy() == pytest.approx(preds.reindex(days.index).to_numpy(), rel=1e-7)
+
+
+def test_stations_matched_by_load(spark, small_dir):
+    rows = {r["meter_id"]: r for r in temperature.weather_station_match(spark, small_dir).collect()}
+    assert rows
+    for row in rows.values():
+        assert row["assigned_r2"] is None or row["best_r2"] >= row["assigned_r2"] - 1e-12
+        assert (row["status"] == "missing") == (row["assigned_station_id"] is None)

@@ -4,9 +4,11 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from voltframe.operators import evaluate as ev
 from voltframe.operators import forecast as fc
+from voltframe.operators import hourly as hr
 from voltframe.operators import importance as im
 from voltframe.operators import temperature as tm
 from voltframe.plans import daily, forecasting, merged, model_store
@@ -155,3 +157,50 @@ def test_csv_export_reads_back(spark, tmp_path):
     write_table(df, str(tmp_path / "out"), "csv")
     assert sorted(map(str, spark.read.schema(df.schema).option("header", True).csv(str(tmp_path / "out")).collect())) == sorted(
         map(str, df.collect()))
+
+
+def test_overload_events(spark):
+    def hour(n):
+        return dt.datetime(2020, 1, 31, 22) + dt.timedelta(hours=n)
+
+    loads = [5.0, 11.0, 12.0, 12.0, 10.0, 11.0]  # over 10 in hours 1 to 3, past midnight, and in hour 5
+    rows = [(m, hour(i), load, "estimated" if i == 2 else "measured") for m in (1, 2, 3) for i, load in enumerate(loads)]
+    hours = spark.createDataFrame(rows, "meter_id int, hour_start timestamp_ntz, load_mw double, source string")
+    meters = spark.createDataFrame([(1, 10.0), (2, float("nan")), (4, 1.0)], "meter_id int, capacity_mw double")
+    assert [tuple(r) for r in hr.overload_events(hours, meters).orderBy("start_hour").collect()] == [
+        (1, hour(1), hour(3), 3, 1, hour(2), 12.0, 5.0), (1, hour(5), hour(5), 1, 0, hour(5), 11.0, 1.0)]
+
+
+def made_weather(spark, years=3):
+    """Two stations: the first swings over the year and is 5 degrees warmer in its last year, the second at random."""
+    rng, rows = np.random.default_rng(2), []
+    for i in range(365 * years):
+        swing = 15 - 12 * np.cos(2 * np.pi * (i % 365) / 365) + (5 if i >= 365 * (years - 1) else 0)
+        rows += [(1, dt.date(2021, 1, 1) + dt.timedelta(i), float(swing)),
+                 (2, dt.date(2021, 1, 1) + dt.timedelta(i), float(rng.normal(15, 8)))]
+    return spark.createDataFrame(rows, "station_id int, date date, tavg double")
+
+
+def test_the_station_behind_a_load_is_found(spark):
+    weather = made_weather(spark)
+    load = (100 + 4 * F.greatest(18 - F.col("tavg"), F.lit(0.0))).alias("electricity_total")
+    daily_loads = weather.filter("station_id = 1").select(F.explode(F.array(*map(F.lit, (7, 8, 9)))).alias("meter_id"), "date", load)
+    meters = spark.createDataFrame([(7, 1), (8, 2), (9, None)], "meter_id int, station_id int")
+    got = by(tm.match_stations(daily_loads, weather, meters), "meter_id")
+    assert [(got[m,]["best_station_id"], got[m,]["status"]) for m in (7, 8, 9)] == [(1, "confirmed"), (1, "different"), (1, "missing")]
+    assert got[7,]["best_r2"] == pytest.approx(1) and got[7,]["n"] == 3 * 365 and got[8,]["assigned_r2"] < 0.1
+    late = weather.filter("station_id = 2 OR date >= '2022-10-01'")  # under half of the days
+    assert by(tm.match_stations(daily_loads, late, meters), "meter_id")[7,]["best_station_id"] == 2
+
+
+def test_loads_under_the_weather_of_past_years(spark):
+    weather = made_weather(spark).filter("station_id = 1")
+    load = 100 + 4 * F.greatest(18 - F.col("tavg"), F.lit(0.0)) + F.when(F.dayofweek("date") == 1, -7).otherwise(0)
+    zones = weather.select(F.lit(None).cast("string").alias("zone_code"), "date", load.alias("zone_total"))
+    meters = spark.createDataFrame([(1, None, 1)], "meter_id int, zone_code string, station_id int")
+    got = by(tm.scenario_loads(zones, meters, weather, weather), "weather_year")
+    assert sorted(got) == [(2021,), (2022,), (2023,)] and got[2021,]["zone_code"] is None
+    assert got[2021,]["total_load"] == pytest.approx(got[2022,]["total_load"]) and got[2023,]["total_load"] < got[2021,]["total_load"]
+    # 2024 has 29 February, which gets the 28th's temperature; the coldest day is 1 January, a Monday.
+    assert got[2021,]["peak_date"] == dt.date(2024, 1, 1)
+    assert got[2021,]["peak_load"] == pytest.approx(100 + 4 * 15, rel=0.02)

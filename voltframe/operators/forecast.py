@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from voltframe.functions.stats import forecast_metrics
 from voltframe.operators.features import DIFF_LAGS, LAGS, LOAD_DERIVED, TARGET, WINDOWS
+from voltframe.operators.importance import CATEGORIES, feature_category
 from voltframe.operators.series import join_series
 from voltframe.session import ship_by_value
 
@@ -109,6 +110,25 @@ def predict_linear(rows: DataFrame, models: DataFrame, scalers: DataFrame, featu
     return j.withColumn("pred", unscale_change(F.col("prev"), fitted))
 
 
+def explain_linear(rows: DataFrame, models: DataFrame, scalers: DataFrame, features: Sequence[str],
+                   keys: Sequence[str] = KEYS) -> DataFrame:
+    """What each category of inputs adds to every forecast, in units of load.
+
+    An input is 0 at its training mean, so its part tells how far its departure from
+    its usual value moves the forecast.  ``prev``, the mean training change and the
+    parts of all categories add up to ``pred``.
+    """
+    keys, places = list(keys), {name: i + 1 for i, name in enumerate(features)}
+    parts = []
+    for category in CATEGORIES:
+        terms = [F.element_at("coef", places[f]) * F.col(f) for f in features if feature_category(f) == category]
+        total = sum(terms, F.lit(0.0)) * F.col(f"{TARGET}__scale")
+        parts.append(F.struct(F.lit(category).alias("category"), total.alias("contribution")))
+    return (predict_linear(rows, models, scalers, features, keys, keys)
+            .select(*keys, "date", F.explode(F.array(*parts)).alias("_part"), "prev", "pred")
+            .select(*keys, "date", "_part.*", "prev", "pred"))
+
+
 def fit_pooled_linear(train: DataFrame, features: Sequence[str], target: str = "target_scaled",
                       rcond: float = 1e-10) -> tuple[float, list[float]]:
     """One least-squares model over every series' training rows.

@@ -111,3 +111,23 @@ def coincident_peaks(hourly: DataFrame, meters: DataFrame) -> DataFrame:
         F.nullif("zone_code", F.lit("\0")).alias("zone_code"), "month", "meter_id", "peak_hour", "zone_load", "meter_load",
         F.when(F.col("zone_load") != 0, load / F.col("zone_load")).alias("share"), "meter_peak",
         F.when(F.col("meter_peak") != 0, load / F.col("meter_peak")).alias("coincidence"))
+
+
+def overload_events(hourly: DataFrame, meters: DataFrame) -> DataFrame:
+    """Runs of consecutive hours in which a meter's load exceeds its rated capacity.
+
+    One row per run, as long as possible: its first and last hour, how many hours it has and
+    how many of them are estimated, its highest load (``peak_hour``: the earliest with it),
+    and the sum of what exceeds the capacity.  Meters without a capacity above 0 have none.
+    """
+    capacity = F.col("capacity_mw")
+    rated = meters.filter(capacity.isNotNull() & ~F.isnan(capacity) & (capacity > 0)).select("meter_id", "capacity_mw")
+    over = hourly.join(rated, "meter_id").filter(F.col("load_mw") > capacity)
+    # Within a run, the hour and its place among the meter's hours over capacity grow alike.
+    place = F.row_number().over(Window.partitionBy("meter_id").orderBy("hour_start"))
+    return (over.withColumn("_run", _hour_number("hour_start") - place).groupBy("meter_id", "_run")
+            .agg(F.min("hour_start").alias("start_hour"), F.max("hour_start").alias("end_hour"),
+                 F.count(F.lit(1)).alias("hours"), F.count_if(F.col("source") == "estimated").alias("estimated_hours"),
+                 F.min_by("hour_start", F.struct(-F.col("load_mw"), F.col("hour_start"))).alias("peak_hour"),
+                 F.max("load_mw").alias("peak_load"), F.sum(F.col("load_mw") - capacity).alias("excess"))
+            .drop("_run"))

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 # Feature categories by name: load-history prefixes, weather measures and
@@ -19,37 +19,40 @@ SEASON_PREFIX = "season_"
 PERIODIC_NAMES = ["month", "dayofweek", "quarter", "weekofyear", "dayofyear",
                   "month_sin", "month_cos", "dayofweek_sin", "dayofweek_cos"]
 TIME_ID_NAMES = ["year", "day"]
+CATEGORIES = ["history", "weather", "calendar_flag", "season", "periodic", "time_id"]
 
 
-def feature_category(name: Column) -> Column:
+def feature_category(name: str) -> str:
     """Category of a feature name; the first matching rule wins."""
-    history = None
-    for p in HISTORY_PREFIXES:
-        cond = name.startswith(p)
-        history = cond if history is None else history | cond
-    return (F.when(history, "history")
-            .when(name.isin(*WEATHER_NAMES), "weather")
-            .when(name.isin(*CALENDAR_FLAG_NAMES), "calendar_flag")
-            .when(name.startswith(SEASON_PREFIX), "season")
-            .when(name.isin(*PERIODIC_NAMES), "periodic")
-            .when(name.isin(*TIME_ID_NAMES), "time_id")
-            .otherwise("other"))
+    if name.startswith(tuple(HISTORY_PREFIXES)):
+        return "history"
+    if name in WEATHER_NAMES:
+        return "weather"
+    if name in CALENDAR_FLAG_NAMES:
+        return "calendar_flag"
+    if name.startswith(SEASON_PREFIX):
+        return "season"
+    if name in PERIODIC_NAMES:
+        return "periodic"
+    return "time_id" if name in TIME_ID_NAMES else "other"
 
 
 def forest_importance(spark: SparkSession, train: DataFrame, features: Sequence[str], target: str = "target_scaled",
                       trees: int = 200, depth: int = 10, seed: int = 42, max_bins: int = 32,
-                      partitions: int = 32, keys: Sequence[str] = ("meter_id", "date")) -> DataFrame:
+                      part_rows: int = 100_000, keys: Sequence[str] = ("meter_id", "date")) -> DataFrame:
     """Random-forest impurity importance (normalised to sum 1) of each input.
 
     MLlib trains the trees distributed over the rows; every feature is a split
     candidate at every node.  Returns (feature, importance, rank, category) with
     rank 1 for the largest importance, ties by feature order.
 
-    Trees draw their rows partition by partition, so rows are always dealt into
-    ``partitions`` parts by ``keys`` and ordered: the same rows and seed give the
-    same forest on a cluster of any size.
+    Trees draw their rows partition by partition, so rows are dealt into parts by
+    ``keys`` and ordered.  The number of parts follows from the number of rows alone
+    (32, or one for ``part_rows``): the same rows and seed give the same forest on a
+    cluster of any size.
     """
     features = list(features)
+    partitions = max(32, train.count() // part_rows)
     dealt = train.select(*keys, *features, target).repartition(partitions, *keys).sortWithinPartitions(*keys)
     vec = VectorAssembler(inputCols=features, outputCol="_features").transform(dealt)
     model = RandomForestRegressor(featuresCol="_features", labelCol=target, numTrees=trees, maxDepth=depth,
@@ -57,11 +60,10 @@ def forest_importance(spark: SparkSession, train: DataFrame, features: Sequence[
                                   cacheNodeIds=True).fit(vec)
     imp = model.featureImportances.toArray()
     total = float(imp.sum()) or 1.0
-    rows = [(i, f, float(imp[i]) / total) for i, f in enumerate(features)]
-    df = spark.createDataFrame(rows, "position int, feature string, importance double")
+    rows = [(i, f, float(imp[i]) / total, feature_category(f)) for i, f in enumerate(features)]
+    df = spark.createDataFrame(rows, "position int, feature string, importance double, category string")
     w = Window.orderBy(F.col("importance").desc(), F.col("position"))
-    return df.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"),
-                     feature_category(F.col("feature")).alias("category"))
+    return df.select("feature", "importance", F.row_number().over(w).cast("int").alias("rank"), "category")
 
 
 def category_importance(importance: DataFrame) -> DataFrame:

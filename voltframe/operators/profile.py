@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.operators.readings import LOAD_COLUMNS
@@ -205,40 +205,28 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS,
     """Pearson correlation per series for every ordered pair of the present columns,
     on pairwise-complete rows; null for fewer than two rows or a constant column.
 
-    Each row is expanded to one (a, b, x, y) record per unordered pair, so the
-    grouped aggregate needs only four numerically stable moments per pair; the
-    mirror pairs are added after aggregation.
+    One aggregate holds the moments of all pairs, so each row is read once, and tasks
+    send one partial row per series.
     """
     keys = list(keys)
     present = [c for c in cols if c in df.columns]
-    pairs = [(a, b) for i, a in enumerate(present) for b in present[i:]]
-    # Cluster by series before the expansion: the expansion and the partial
-    # aggregate then run in parallel, and the final aggregate reuses this
-    # partitioning instead of shuffling the expanded rows.
-    d = df.select(*keys, *present)
-    d = d.repartition(*keys) if keys else d
-    long = d.select(*keys, F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pair"), F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
-        for i, (a, b) in enumerate(pairs)])).alias("_p")).select(*keys, "_p.*")
-    both = F.col("x").isNotNull() & F.col("y").isNotNull()
-    x, y = F.when(both, F.col("x")), F.when(both, F.col("y"))
-    names_a = F.array(*[F.lit(a) for a, _ in pairs])
-    names_b = F.array(*[F.lit(b) for _, b in pairs])
-    g = long.groupBy(*keys, "pair").agg(
-        F.count_if(both).alias("n"), F.covar_pop(x, y).alias("_cxy"),
-        F.var_pop(x).alias("_vx"), F.var_pop(y).alias("_vy"))
-    g = (g.withColumn("a", F.element_at(names_a, F.col("pair") + 1))
-         .withColumn("b", F.element_at(names_b, F.col("pair") + 1)))
-    ok = (F.col("n") >= 2) & (F.col("_vx") > 0) & (F.col("_vy") > 0)
-    r = F.when(ok, F.when(F.col("a") == F.col("b"), F.lit(1.0))
-               .otherwise(F.col("_cxy") / F.sqrt(F.col("_vx") * F.col("_vy"))))
-    half = g.select(*keys, "a", "b", F.col("n").cast("long").alias("n"), r.alias("r"))
-    # Emit (a, b) and, for off-diagonal pairs, (b, a) from the same aggregate row.
-    orient = F.array(F.struct(F.col("a").alias("a"), F.col("b").alias("b")),
-                     F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
-    return (half.select(*keys, "n", "r", F.explode(F.when(F.col("a") == F.col("b"), F.slice(orient, 1, 1))
-                                                    .otherwise(orient)).alias("_o"))
-            .select(*keys, "_o.a", "_o.b", "n", "r"))
+    values = [F.col(c).cast("double") for c in present]
+    pairs = [(i, j) for i in range(len(present)) for j in range(i, len(present))]
+
+    def moments(x: Column, y: Column) -> Column:
+        # The slopes of both lines have the correlation's sign and multiply to its square; a constant has none.
+        slope = F.regr_slope(x, y)
+        return F.struct(F.regr_count(x, y).alias("n"), (F.signum(slope) * F.sqrt(slope * F.regr_slope(y, x))).alias("r"))
+
+    g = df.groupBy(*keys).agg(*[moments(values[i], values[j]).alias(f"_{i}_{j}") for i, j in pairs])
+    cells = []
+    for i, a in enumerate(present):
+        for j, b in enumerate(present):
+            pair = F.col(f"_{min(i, j)}_{max(i, j)}")
+            # A column's correlation with itself is exact.
+            r = F.when(pair["n"] >= 2, F.when(pair["r"].isNotNull(), 1.0) if i == j else pair["r"])
+            cells.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), pair["n"].alias("n"), r.alias("r")))
+    return g.select(*keys, F.explode(F.array(*cells)).alias("_c")).select(*keys, "_c.*")
 
 
 def peak_valley_by_month(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:

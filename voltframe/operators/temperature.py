@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.operators.merge import fill_gaps, zone_stations
@@ -114,22 +114,98 @@ def balance_point(df: DataFrame, y: str = "electricity_total", t: str = "tavg",
                        F.col("_r2").alias("r2"))
 
 
-def zone_balance_point(zones: DataFrame, meters: DataFrame, weather: DataFrame) -> DataFrame:
-    """``balance_point`` of each zone's daily total against its station's mean temperature.
+# Joins and windows by zone need a value for the zone without a code.
+NO_CODE = "\0"
+
 
-    Temperature gaps are filled over the zone's days first.  Zones with fewer than
-    three different temperatures are left out.
+def zone_temperatures(zones: DataFrame, meters: DataFrame, weather: DataFrame) -> DataFrame:
+    """Each zone's days with load and with its station's mean temperature, gaps filled over the zone's days.
+
+    Zones with fewer than three different temperatures are left out.  ``NO_CODE`` stands
+    for the zone without a code.
     """
-    # Joins and windows by zone need a value for the zone without a code.
-    named = F.coalesce("zone_code", F.lit("\0"))
+    named = F.coalesce("zone_code", F.lit(NO_CODE))
     stations = zone_stations(meters).withColumn("zone_code", named)
     days = (zones.withColumn("zone_code", named).join(stations, "zone_code")
             .join(weather.select("station_id", "date", "tavg"), ["station_id", "date"], "left"))
     days = fill_gaps(days, ["tavg"], ["zone_code"])
     known = _pairs(days, "zone_total", "tavg")
     varied = known.groupBy("zone_code").agg(F.count_distinct("tavg").alias("n")).filter("n >= 3").select("zone_code")
-    fits = balance_point(known.join(varied, "zone_code", "left_semi"), "zone_total", keys=["zone_code", "station_id"])
-    return fits.withColumn("zone_code", F.nullif("zone_code", F.lit("\0")))
+    return known.join(varied, "zone_code", "left_semi")
+
+
+def zone_balance_point(zones: DataFrame, meters: DataFrame, weather: DataFrame) -> DataFrame:
+    """``balance_point`` of each zone's daily total against its station's mean temperature."""
+    fits = balance_point(zone_temperatures(zones, meters, weather), "zone_total", keys=["zone_code", "station_id"])
+    return fits.withColumn("zone_code", F.nullif("zone_code", F.lit(NO_CODE)))
+
+
+def _fitted(t: Column) -> Column:
+    """Daily load of a degree-day model at a temperature."""
+    return (F.col("base_load") + F.col("heating_slope") * F.greatest(F.col("base") - t, F.lit(0.0))
+            + F.col("cooling_slope") * F.greatest(t - F.col("base"), F.lit(0.0)))
+
+
+def scenario_loads(zones: DataFrame, meters: DataFrame, weather: DataFrame, filled: DataFrame, days: int = 365) -> DataFrame:
+    """Each zone's load in the ``days`` after its last known day, under the weather of every past year.
+
+    A day gets the temperature that the zone's station had on the same month and day of the
+    scenario's year (``filled``: its weather without gaps), the zone's degree-day model gives
+    the load, and the mean residual of the weekday is added.  A year is a scenario if the
+    station has a temperature on at least half of its days.
+    """
+    known = zone_temperatures(zones, meters, weather)
+    fits = balance_point(known, "zone_total", keys=["zone_code", "station_id"]).select(
+        "zone_code", "station_id", "base", "base_load", "heating_slope", "cooling_slope")
+    t = F.col("tavg")
+    habits = (known.drop("station_id").join(fits, "zone_code")
+              .groupBy("zone_code", F.dayofweek("date").alias("_weekday"))
+              .agg(F.avg(F.col("zone_total") - _fitted(t)).alias("_habit")))
+    year = F.year("date")
+    length = F.datediff(F.make_date(year + 1, F.lit(1), F.lit(1)), F.make_date(year, F.lit(1), F.lit(1)))
+    years = (weather.filter(t.isNotNull()).groupBy("station_id", year.alias("weather_year"), length.alias("_length"))
+             .agg(F.count_distinct("date").alias("_known")).filter("2 * _known >= _length").select("station_id", "weather_year"))
+    spans = filled.groupBy("station_id").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    ends = (zones.filter(F.col("zone_total").isNotNull()).groupBy(F.coalesce("zone_code", F.lit(NO_CODE)).alias("zone_code"))
+            .agg(F.max("date").alias("_end")))
+    ahead = (fits.join(ends, "zone_code").join(years, "station_id").join(spans, "station_id")
+             .withColumn("_day", F.explode(F.sequence(F.date_add("_end", 1), F.date_add("_end", days)))))
+    month_start = F.make_date("weather_year", F.month("_day"), F.lit(1))
+    same_day = F.date_add(month_start, F.least(F.day("_day"), F.day(F.last_day(month_start))) - 1)
+    loads = (ahead.withColumn("date", F.greatest(F.least(same_day, "_last"), "_first"))
+             .withColumn("_weekday", F.dayofweek("_day"))
+             .join(filled.select("station_id", "date", "tavg"), ["station_id", "date"])
+             .join(habits, ["zone_code", "_weekday"], "left")
+             .withColumn("_load", _fitted(t) + F.coalesce("_habit", F.lit(0.0))))
+    return (loads.groupBy("zone_code", "weather_year")
+            .agg(F.sum("_load").alias("total_load"), F.max("_load").alias("peak_load"),
+                 F.min_by("_day", F.struct(-F.col("_load"), F.col("_day"))).alias("peak_date"))
+            .withColumn("zone_code", F.nullif("zone_code", F.lit(NO_CODE))))
+
+
+def match_stations(daily: DataFrame, weather: DataFrame, meters: DataFrame, tie: float = 1e-12) -> DataFrame:
+    """The station whose temperatures explain each meter's daily load best, beside the one it is assigned.
+
+    Every station is tried with the degree-day model of ``balance_point``; it counts if it has a
+    temperature on at least half of the meter's days.  ``status`` is ``missing`` for a meter without
+    a station, ``confirmed`` if its own is the best, else ``different``.  Among near-ties the lowest id wins.
+    """
+    load = daily.filter(F.col("electricity_total").isNotNull()).select("meter_id", "date", "electricity_total")
+    temperatures = weather.filter(F.col("tavg").isNotNull()).select("station_id", "date", "tavg")
+    lengths = load.groupBy("meter_id").agg(F.count_distinct("date").alias("_days"))
+    fits = (balance_point(load.join(temperatures, "date"), keys=["meter_id", "station_id"])
+            .select("meter_id", "station_id", "n", "r2").join(lengths, "meter_id")
+            .filter((2 * F.col("n") >= F.col("_days")) & F.col("r2").isNotNull()))
+    assigned = meters.select("meter_id", F.col("station_id").alias("assigned_station_id"))
+    w, own = Window.partitionBy("meter_id"), F.col("station_id") == F.col("assigned_station_id")
+    best = (fits.join(assigned, "meter_id", "left").withColumn("_top", F.max("r2").over(w))
+            .groupBy("meter_id", "assigned_station_id")
+            .agg(F.max(F.when(own, F.col("r2"))).alias("assigned_r2"),
+                 F.min(F.when(F.col("r2") >= F.col("_top") - tie, F.struct("station_id", "r2", "n"))).alias("_best")))
+    status = (F.when(F.col("assigned_station_id").isNull(), "missing")
+              .when(F.col("assigned_station_id") == F.col("best_station_id"), "confirmed").otherwise("different"))
+    return best.select("meter_id", "assigned_station_id", "assigned_r2", F.col("_best.station_id").alias("best_station_id"),
+                       F.col("_best.r2").alias("best_r2"), F.col("_best.n").alias("n")).withColumn("status", status)
 
 
 def weather_normalized(df: DataFrame, fits: DataFrame, meters: DataFrame, weather: DataFrame,

@@ -49,6 +49,12 @@ def linear_forecast_fleet(spark: SparkSession, base_dir: str) -> DataFrame:
     return _linear_preds(p, fit_linear_models(spark, p))
 
 
+def forecast_explanation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far history, weather, calendar and season push each linear forecast up or down."""
+    p = prepare(spark, base_dir)
+    return fc.explain_linear(fc.scored(p.rows), fit_linear_models(spark, p), p.scalers, p.features)
+
+
 def _pooled_preds(p: PreparedData) -> DataFrame:
     intercept, coef = fc.fit_pooled_linear(p.rows.filter("split = 'train'"), p.features)
     rows = fc.scored(p.rows, "test").join(p.scalers.select("meter_id", f"{ft.TARGET}__mean", f"{ft.TARGET}__scale"),

@@ -8,6 +8,7 @@ from voltframe.operators import hourly as hr
 from voltframe.plans.daily import current_readings
 from voltframe.plans.ingest import meter_catalog
 from voltframe.plans.storage import stage_table
+from voltframe.sources import tables
 
 INPUTS = ["meter_readings"]
 
@@ -37,3 +38,8 @@ def interval_load_repair(spark: SparkSession, base_dir: str) -> DataFrame:
 def coincident_peak_shares(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each zone's peak hour per month and every meter's part in it."""
     return hr.coincident_peaks(interval_load_repair(spark, base_dir), meter_catalog(spark, base_dir))
+
+
+def capacity_overload_events(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every stretch of hours in which a meter's load exceeds its rated capacity, for load management."""
+    return hr.overload_events(interval_load_repair(spark, base_dir), tables.meters(spark, base_dir))

@@ -1,1021 +1,18 @@
 -- needs: merged_daily_dataset
 -- Pearson correlation on pairwise-complete rows; null when constant or fewer than two rows.
-WITH m AS (
-    SELECT meter_id, 'electricity_total' AS a, 'electricity_total' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'electricity_total' AS a, 'tavg' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'electricity_total' AS a, 'tmax' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'electricity_total' AS a, 'tmin' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'electricity_total' AS a, 'prcp' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'electricity_total' AS a, 'wspd' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'electricity_total' AS a, 'pres' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'electricity_total' AS a, 'rhum' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'electricity_total' AS a, 'tsun' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'electricity_total' AS a, 'is_weekend' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'electricity_total' AS a, 'is_holiday' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'electricity_total' AS a, 'month' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'electricity_total' AS a, 'dayofweek' AS b,
-           count(CASE WHEN electricity_total IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(electricity_total AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'electricity_total' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'tavg' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'tmax' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'tmin' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'prcp' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'wspd' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'pres' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'rhum' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'tsun' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'is_weekend' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'is_holiday' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'month' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tavg' AS a, 'dayofweek' AS b,
-           count(CASE WHEN tavg IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tavg AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'electricity_total' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'tavg' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'tmax' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'tmin' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'prcp' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'wspd' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'pres' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'rhum' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'tsun' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'is_weekend' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'is_holiday' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'month' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmax' AS a, 'dayofweek' AS b,
-           count(CASE WHEN tmax IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmax AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'electricity_total' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'tavg' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'tmax' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'tmin' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'prcp' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'wspd' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'pres' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'rhum' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'tsun' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'is_weekend' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'is_holiday' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'month' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tmin' AS a, 'dayofweek' AS b,
-           count(CASE WHEN tmin IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tmin AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'electricity_total' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'tavg' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'tmax' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'tmin' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'prcp' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'wspd' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'pres' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'rhum' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'tsun' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'is_weekend' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'is_holiday' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'month' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'prcp' AS a, 'dayofweek' AS b,
-           count(CASE WHEN prcp IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(prcp AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'electricity_total' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'tavg' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'tmax' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'tmin' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'prcp' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'wspd' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'pres' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'rhum' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'tsun' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'is_weekend' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'is_holiday' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'month' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'wspd' AS a, 'dayofweek' AS b,
-           count(CASE WHEN wspd IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(wspd AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'electricity_total' AS b,
-           count(CASE WHEN pres IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'tavg' AS b,
-           count(CASE WHEN pres IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'tmax' AS b,
-           count(CASE WHEN pres IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'tmin' AS b,
-           count(CASE WHEN pres IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'prcp' AS b,
-           count(CASE WHEN pres IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'wspd' AS b,
-           count(CASE WHEN pres IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'pres' AS b,
-           count(CASE WHEN pres IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'rhum' AS b,
-           count(CASE WHEN pres IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'tsun' AS b,
-           count(CASE WHEN pres IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'is_weekend' AS b,
-           count(CASE WHEN pres IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'is_holiday' AS b,
-           count(CASE WHEN pres IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'month' AS b,
-           count(CASE WHEN pres IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'pres' AS a, 'dayofweek' AS b,
-           count(CASE WHEN pres IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(pres AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'electricity_total' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'tavg' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'tmax' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'tmin' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'prcp' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'wspd' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'pres' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'rhum' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'tsun' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'is_weekend' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'is_holiday' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'month' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'rhum' AS a, 'dayofweek' AS b,
-           count(CASE WHEN rhum IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(rhum AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'electricity_total' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'tavg' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'tmax' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'tmin' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'prcp' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'wspd' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'pres' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'rhum' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'tsun' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'is_weekend' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'is_holiday' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'month' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'tsun' AS a, 'dayofweek' AS b,
-           count(CASE WHEN tsun IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(tsun AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'electricity_total' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'tavg' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'tmax' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'tmin' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'prcp' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'wspd' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'pres' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'rhum' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'tsun' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'is_weekend' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'is_holiday' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'month' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_weekend' AS a, 'dayofweek' AS b,
-           count(CASE WHEN is_weekend IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_weekend AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'electricity_total' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'tavg' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'tmax' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'tmin' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'prcp' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'wspd' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'pres' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'rhum' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'tsun' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'is_weekend' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'is_holiday' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'month' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'is_holiday' AS a, 'dayofweek' AS b,
-           count(CASE WHEN is_holiday IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(is_holiday AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'electricity_total' AS b,
-           count(CASE WHEN month IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'tavg' AS b,
-           count(CASE WHEN month IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'tmax' AS b,
-           count(CASE WHEN month IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'tmin' AS b,
-           count(CASE WHEN month IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'prcp' AS b,
-           count(CASE WHEN month IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'wspd' AS b,
-           count(CASE WHEN month IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'pres' AS b,
-           count(CASE WHEN month IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'rhum' AS b,
-           count(CASE WHEN month IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'tsun' AS b,
-           count(CASE WHEN month IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'is_weekend' AS b,
-           count(CASE WHEN month IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'is_holiday' AS b,
-           count(CASE WHEN month IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'month' AS b,
-           count(CASE WHEN month IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'month' AS a, 'dayofweek' AS b,
-           count(CASE WHEN month IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(month AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'electricity_total' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND electricity_total IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(electricity_total AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN electricity_total IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(electricity_total AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'tavg' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND tavg IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(tavg AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tavg IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(tavg AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'tmax' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND tmax IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(tmax AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmax IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(tmax AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'tmin' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND tmin IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(tmin AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tmin IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(tmin AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'prcp' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND prcp IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(prcp AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN prcp IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(prcp AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'wspd' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND wspd IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(wspd AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN wspd IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(wspd AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'pres' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND pres IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(pres AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN pres IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(pres AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'rhum' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND rhum IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(rhum AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN rhum IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(rhum AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'tsun' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND tsun IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(tsun AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN tsun IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(tsun AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'is_weekend' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND is_weekend IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(is_weekend AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_weekend IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(is_weekend AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'is_holiday' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND is_holiday IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(is_holiday AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN is_holiday IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(is_holiday AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'month' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND month IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(month AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN month IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(month AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
-    UNION ALL SELECT meter_id, 'dayofweek' AS a, 'dayofweek' AS b,
-           count(CASE WHEN dayofweek IS NOT NULL AND dayofweek IS NOT NULL THEN 1 END) AS n,
-           covar_pop(CAST(dayofweek AS DOUBLE), CAST(dayofweek AS DOUBLE)) AS cxy,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vx,
-           var_pop(CASE WHEN dayofweek IS NOT NULL THEN CAST(dayofweek AS DOUBLE) END) AS vy
-    FROM merged_daily_dataset GROUP BY 1
+WITH numbers AS (
+    SELECT meter_id, date, CAST(COLUMNS(* EXCLUDE (meter_id, date)) AS DOUBLE)
+    FROM (SELECT meter_id, date, electricity_total, tavg, tmax, tmin, prcp, wspd, pres, rhum, tsun, is_weekend, is_holiday,
+                 month, dayofweek FROM merged_daily_dataset)
+), long AS (
+    SELECT * FROM numbers UNPIVOT INCLUDE NULLS (v FOR name IN (
+        electricity_total, tavg, tmax, tmin, prcp, wspd, pres, rhum, tsun, is_weekend, is_holiday, month, dayofweek))
+), pairs AS (
+    SELECT x.meter_id, x.name AS a, y.name AS b, CASE WHEN y.v IS NOT NULL THEN x.v END AS v,
+           CASE WHEN x.v IS NOT NULL THEN y.v END AS w
+    FROM long AS x JOIN long AS y USING (meter_id, date)
 )
-SELECT meter_id, a, b, CAST(n AS BIGINT) AS n,
-       CASE WHEN n >= 2 AND vx > 0 AND vy > 0 THEN CASE WHEN a = b THEN 1.0 ELSE cxy / sqrt(vx * vy) END END AS r
-FROM m
+SELECT meter_id, a, b, count(v) AS n,
+       CASE WHEN count(v) >= 2 AND var_pop(v) > 0 AND var_pop(w) > 0
+            THEN CASE WHEN a = b THEN 1.0 ELSE covar_pop(v, w) / sqrt(var_pop(v) * var_pop(w)) END END AS r
+FROM pairs GROUP BY meter_id, a, b

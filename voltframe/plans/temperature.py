@@ -6,10 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from voltframe.operators import temperature as tm
 from voltframe.operators.merge import zone_rollup
-from voltframe.plans.daily import daily_load
-from voltframe.plans.ingest import meter_catalog, station_weather
+from voltframe.plans.daily import daily_load, daily_load_rollup
+from voltframe.plans.ingest import meter_catalog, station_weather, weather_gap_fill
 from voltframe.plans.merged import merged_daily_dataset
-from voltframe.plans.storage import store_for_job
+from voltframe.plans.storage import stage_table, store_for_job
+from voltframe.sources import tables
+
+
+def _stored_weather(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Station weather, stored for jobs that read it several times."""
+    return stage_table(spark, "station_weather", base_dir, ["weather_payloads"], lambda: station_weather(spark, base_dir))
 
 
 def temperature_linear_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -32,6 +38,19 @@ def zone_balance_point(spark: SparkSession, base_dir: str) -> DataFrame:
     return tm.zone_balance_point(zones, meters, station_weather(spark, base_dir))
 
 
+def weather_scenario_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each zone's total and peak load in the coming year under the weather of every past year."""
+    meters = meter_catalog(spark, base_dir)
+    return tm.scenario_loads(zone_rollup(daily_load_rollup(spark, base_dir), meters), meters, _stored_weather(spark, base_dir),
+                             weather_gap_fill(spark, base_dir))
+
+
+def weather_station_match(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weather station that explains each meter's load best, to fill or correct the catalog's references."""
+    return tm.match_stations(daily_load_rollup(spark, base_dir), _stored_weather(spark, base_dir),
+                             tables.meters(spark, base_dir))
+
+
 def weather_normalized_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Monthly load per meter restated for normal weather, so that months and years compare."""
     merged = merged_daily_dataset(spark, base_dir)

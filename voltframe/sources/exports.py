@@ -20,25 +20,26 @@ def latest_landings(exports: DataFrame) -> DataFrame:
     return exports.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
-def _lines(exports: DataFrame) -> DataFrame:
-    """Body split into lines without byte-order mark or carriage returns; empty lines dropped."""
-    body = F.regexp_replace(F.col("body"), "^﻿", "")
-    return (exports.select("export_id", "file_name", F.posexplode(F.split(body, "\n")).alias("_ln", "_line"))
-            .withColumn("_line", F.regexp_replace("_line", "\r$", ""))
-            .filter(F.length(F.trim("_line")) > 0))
+def _files(exports: DataFrame, meters: DataFrame) -> DataFrame:
+    """Each file's header, the meter that it names (null: none), and its other lines, each once.
 
-
-def _headers(lines: DataFrame, meters: DataFrame) -> DataFrame:
-    first = (lines.groupBy("export_id", "file_name")
-             .agg(F.min_by("_line", "_ln").alias("_header")))
+    Byte-order marks, carriage returns and empty lines are dropped.  A file is one row, so
+    all this happens in place.
+    """
+    body = F.regexp_replace(F.col("body"), "^\ufeff", "")
+    lines = F.filter(F.transform(F.split(body, "\n"), lambda line: F.regexp_replace(line, "\r$", "")),
+                     lambda line: F.length(F.trim(line)) > 0)
+    files = (exports.select("export_id", "file_name", lines.alias("_lines")).filter(F.size("_lines") > 0)
+             .select("export_id", "file_name", F.element_at("_lines", 1).alias("_header"),
+                     F.array_distinct(F.slice("_lines", 2, F.size("_lines"))).alias("_lines")))
     codes = meters.select("meter_id", normalised_code(F.col("meter_code")).alias("_code"))
-    return (first.withColumn("_code", normalised_code(F.regexp_extract("_header", HEADER_PATTERN, 1)))
+    return (files.withColumn("_code", normalised_code(F.regexp_extract("_header", HEADER_PATTERN, 1)))
             .join(codes, "_code", "left"))
 
 
 def export_quarantine(exports: DataFrame, meters: DataFrame) -> DataFrame:
     """Latest landed files whose header names no known meter."""
-    heads = _headers(_lines(latest_landings(exports)), meters)
+    heads = _files(latest_landings(exports), meters)
     return (heads.filter(F.col("meter_id").isNull())
             .select("export_id", "file_name", "_header",
                     F.lit("header_matches_no_meter").alias("reason"))
@@ -52,13 +53,8 @@ def parse_exports(exports: DataFrame, meters: DataFrame) -> DataFrame:
     timestamp and a load (empty or ``NaN`` gives null).  Identical lines of one
     file count once; line order does not matter.
     """
-    lines = _lines(latest_landings(exports))
-    heads = _headers(lines, meters).filter(F.col("meter_id").isNotNull()).select("export_id", "meter_id")
-    data = (lines.join(heads, "export_id")
-            .withColumn("_first", F.min("_ln").over(Window.partitionBy("export_id")))
-            .filter(F.col("_ln") > F.col("_first"))
-            .select("export_id", "file_name", "meter_id", "_line")
-            .dropDuplicates(["export_id", "_line"]))
+    data = (_files(latest_landings(exports), meters).filter(F.col("meter_id").isNotNull())
+            .select("export_id", "file_name", "meter_id", F.explode("_lines").alias("_line")))
     parts = F.split(F.col("_line"), ",", 2)
     raw_value = F.trim(F.try_element_at(parts, F.lit(2)))
     value = (F.when(raw_value.isNull() | (raw_value == "") | (F.lower(raw_value) == "nan"), None)
