@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voltframe.operators.readings import LOAD_COLUMNS
@@ -210,23 +210,19 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS,
     """
     keys = list(keys)
     present = [c for c in cols if c in df.columns]
-    values = [F.col(c).cast("double") for c in present]
-    pairs = [(i, j) for i in range(len(present)) for j in range(i, len(present))]
-
-    def moments(x: Column, y: Column) -> Column:
-        # The slopes of both lines have the correlation's sign and multiply to its square; a constant has none.
-        slope = F.regr_slope(x, y)
-        return F.struct(F.regr_count(x, y).alias("n"), (F.signum(slope) * F.sqrt(slope * F.regr_slope(y, x))).alias("r"))
-
-    g = df.groupBy(*keys).agg(*[moments(values[i], values[j]).alias(f"_{i}_{j}") for i, j in pairs])
-    cells = []
-    for i, a in enumerate(present):
-        for j, b in enumerate(present):
-            pair = F.col(f"_{min(i, j)}_{max(i, j)}")
-            # A column's correlation with itself is exact.
-            r = F.when(pair["n"] >= 2, F.when(pair["r"].isNotNull(), 1.0) if i == j else pair["r"])
-            cells.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), pair["n"].alias("n"), r.alias("r")))
-    return g.select(*keys, F.explode(F.array(*cells)).alias("_c")).select(*keys, "_c.*")
+    numbers = df.select(*keys, *[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(present)])
+    places = range(len(present))
+    # As SQL text, since hundreds of expressions take seconds to build one by one.  The slopes of both
+    # lines have the correlation's sign and multiply to its square; a constant has none.
+    g = numbers.groupBy(*keys).agg(*[
+        F.expr(f"named_struct('n', regr_count(_{i}, _{j}), 'a', regr_slope(_{i}, _{j}), 'b', regr_slope(_{j}, _{i})) AS _{i}_{j}")
+        for i in places for j in places if i <= j])
+    cells = ", ".join(f"struct({i + 1} AS a, {j + 1} AS b, _{min(i, j)}_{max(i, j)} AS m)" for i in places for j in places)
+    names, slope = F.array(*map(F.lit, present)), F.col("_c.m.a")
+    r = F.when(F.col("_c.a") == F.col("_c.b"), F.signum(slope)).otherwise(F.signum(slope) * F.sqrt(slope * F.col("_c.m.b")))
+    return g.select(*keys, F.expr(f"explode(array({cells})) AS _c")).select(
+        *keys, F.element_at(names, F.col("_c.a")).alias("a"), F.element_at(names, F.col("_c.b")).alias("b"), "_c.m.n",
+        F.when(F.col("_c.m.n") >= 2, r).alias("r"))
 
 
 def peak_valley_by_month(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
