@@ -105,6 +105,23 @@ def test_forest_finds_the_driver_and_does_not_depend_on_the_inputs_partitions(sp
     assert top.groupby("k")["rank"].apply(list).to_dict() == {1: [1], 2: [1, 2]}
 
 
+def test_forest_groups_of_trees_share_few_parts(spark, monkeypatch):
+    fits = []
+    fit = im.RandomForestRegressor.fit
+
+    def noted(self, rows):
+        fits.append((self.getNumTrees(), self.getSeed(), rows.rdd.getNumPartitions()))
+        return fit(self, rows)
+
+    monkeypatch.setattr(im.RandomForestRegressor, "fit", noted)
+    rows = [(i % 5, day(i), float(i % 7), float(i % 3), 2.0 * (i % 7)) for i in range(300)]
+    train = spark.createDataFrame(rows, "meter_id int, date date, tavg double, lag_1 double, target_scaled double")
+    found = by(im.forest_importance(spark, train.repartition(9), ["tavg", "lag_1"], trees=30, depth=3), "feature")
+    assert sorted(n for n, _, _ in fits) == [5, 25] and len({seed for _, seed, _ in fits}) == 2
+    assert {parts for _, _, parts in fits} == {2}  # each part sends figures of every tree node
+    assert found["tavg",]["rank"] == 1 and sum(r["importance"] for r in found.values()) == pytest.approx(1)
+
+
 def test_balance_point_with_two_temperatures_is_the_line(spark):
     rows = [(1, float(t), y) for t, y in [(10, 100.0), (10, 102.0), (20, 150.0), (20, 153.0)]]
     df = spark.createDataFrame(rows, "meter_id int, tavg double, electricity_total double")
