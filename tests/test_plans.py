@@ -2,6 +2,7 @@
 
 import pytest
 
+from voltframe.operators import profile
 from voltframe.plans import daily, ingest, merged, modelling, profiles, temperature
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -30,3 +31,10 @@ def test_parquet_scans_prune_columns_and_push_filters(spark, small_dir):
     assert "notes" not in plan
     plan = _plan(daily.daily_load(spark, small_dir, start="2010-01-01", end="2010-12-31"))
     assert "PushedFilters" in plan and "reading_ts" in plan.split("PushedFilters")[1][:300]
+
+
+def test_correlations_keep_a_short_aggregate(spark):
+    # One aggregate with figures for every pair of columns is too long for compiled code.
+    df = spark.createDataFrame([(1, 1.0, 2.0, 3.0, 4.0)], "meter_id int, a double, b double, c double, d double")
+    g = profile.correlation_matrix(df, ["a", "b", "c", "d"])._jdf.queryExecution().optimizedPlan().toString()
+    assert g.count("regr_slope(") == 2, g

@@ -205,24 +205,27 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] = CORRELATION_COLUMNS,
     """Pearson correlation per series for every ordered pair of the present columns,
     on pairwise-complete rows; null for fewer than two rows or a constant column.
 
-    One aggregate holds the moments of all pairs, so each row is read once, and tasks
-    send one partial row per series.
+    Each row is dealt out into its pairs of columns, whose moments are then added up by
+    series and pair: a short aggregate, quick on any number of rows.  Tasks send one
+    partial row per series and pair.
     """
     keys = list(keys)
     present = [c for c in cols if c in df.columns]
-    numbers = df.select(*keys, *[F.col(c).cast("double").alias(f"_{i}") for i, c in enumerate(present)])
-    places = range(len(present))
-    # As SQL text, since hundreds of expressions take seconds to build one by one.  The slopes of both
-    # lines have the correlation's sign and multiply to its square; a constant has none.
-    g = numbers.groupBy(*keys).agg(*[
-        F.expr(f"named_struct('n', regr_count(_{i}, _{j}), 'a', regr_slope(_{i}, _{j}), 'b', regr_slope(_{j}, _{i})) AS _{i}_{j}")
-        for i in places for j in places if i <= j])
-    cells = ", ".join(f"struct({i + 1} AS a, {j + 1} AS b, _{min(i, j)}_{max(i, j)} AS m)" for i in places for j in places)
-    names, slope = F.array(*map(F.lit, present)), F.col("_c.m.a")
-    r = F.when(F.col("_c.a") == F.col("_c.b"), F.signum(slope)).otherwise(F.signum(slope) * F.sqrt(slope * F.col("_c.m.b")))
-    return g.select(*keys, F.expr(f"explode(array({cells})) AS _c")).select(
-        *keys, F.element_at(names, F.col("_c.a")).alias("a"), F.element_at(names, F.col("_c.b")).alias("b"), "_c.m.n",
-        F.when(F.col("_c.m.n") >= 2, r).alias("r"))
+    last = F.lit(len(present) - 1)
+    pairs = (df.select(*keys, F.array(*[F.col(c).cast("double") for c in present]).alias("_v"))
+             .select("*", F.explode(F.sequence(F.lit(0), last)).alias("_a"))
+             .select("*", F.explode(F.sequence("_a", last)).alias("_b"))
+             .select(*keys, "_a", "_b", F.get("_v", "_a").alias("_x"), F.get("_v", "_b").alias("_y")))
+    # The slopes of both lines have the correlation's sign and multiply to its square; a constant has none.
+    g = pairs.groupBy(*keys, "_a", "_b").agg(
+        F.regr_count("_x", "_y").alias("n"), F.regr_slope("_x", "_y").alias("_s"), F.regr_slope("_y", "_x").alias("_t"))
+    slope, same = F.col("_s"), F.col("_a") == F.col("_b")
+    r = F.when(same, F.signum(slope)).otherwise(F.signum(slope) * F.sqrt(slope * F.col("_t")))
+    names, one = F.array(*map(F.lit, present)), F.struct(F.col("_a").alias("a"), F.col("_b").alias("b"))
+    both = F.array(one, F.struct(F.col("_b").alias("a"), F.col("_a").alias("b")))
+    return (g.select(*keys, "n", F.when(F.col("n") >= 2, r).alias("r"),
+                     F.explode(F.when(same, F.array(one)).otherwise(both)).alias("_c"))
+            .select(*keys, F.get(names, "_c.a").alias("a"), F.get(names, "_c.b").alias("b"), "n", "r"))
 
 
 def peak_valley_by_month(df: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
